@@ -149,19 +149,19 @@ def import_cards_job(spark: SparkSession, base: str, load_time=DEFAULT_LOAD_TIME
 def import_nas(landing: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Accepted devices from the device files, with identifiers numbered per shared IP.
 
-    A line equal (after MAC normalisation) to an earlier line is skipped; so
-    is a device already in ``existing`` (same five values). The n-th accepted
-    device on an IP (n > 1) gets the identifier NAS_n.
+    A line equal (after MAC normalisation) to an earlier line is skipped. The
+    n-th accepted device on an IP (n > 1) gets the identifier NAS_n. Numbering
+    runs over all landed lines in (file_name, line_no) order, so it is the same
+    on every run; devices already in ``existing`` (same final values) are then
+    left out, which makes a rerun add nothing.
     """
     rows = files.nas_rows(landing).withColumn("mac", files.normalize_nas_mac("mac"))
     value_cols = list(files.NAS_FILE_LAYOUT)
     first = rows.groupBy(*value_cols).agg(F.min(F.struct("file_name", "line_no")).alias("_at"))
-    if existing is not None:
-        first = first.join(existing.select(*value_cols), [first[c].eqNullSafe(existing[c]) for c in value_cols], "left_anti")
     first = first.withColumn("_ip", F.when(F.col("nas_ip") == "", F.lit("0.0.0.0")).otherwise(F.col("nas_ip")))
     ranked = rank_within(first, ["_ip"], ["_at"], rank_col="_n")
     ident = F.when(F.col("_n") > 1, F.concat(F.lit("NAS_"), F.col("_n").cast("string"))).otherwise(F.col("nas_identifier"))
-    return ranked.select(
+    accepted = ranked.select(
         F.col("_at.file_name").alias("file_name"),
         F.col("_at.line_no").alias("line_no"),
         "nas_name",
@@ -170,6 +170,10 @@ def import_nas(landing: DataFrame, existing: DataFrame | None = None) -> DataFra
         ident.alias("nas_identifier"),
         "nas_describe",
     )
+    if existing is not None:
+        present = existing.select(*value_cols)
+        accepted = accepted.join(present, [accepted[c].eqNullSafe(present[c]) for c in value_cols], "left_anti")
+    return accepted
 
 
 def import_nas_job(spark: SparkSession, base: str) -> DataFrame:
