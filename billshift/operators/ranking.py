@@ -15,6 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _q(name: str) -> str:
+    """A column name quoted so that dots are part of the name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
@@ -36,20 +41,20 @@ def rank_within(
     n = num_partitions or _shuffle_partitions(df)
     # An explicit count keeps adaptive execution from coalescing the ranges
     # differently in the two branches that read them.
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *[F.col(_q(k)) for k in keys], *order_cols).withColumn("_part", F.spark_partition_id())
 
-    local_w = Window.partitionBy("_part", *keys).orderBy(*order_cols)
+    local_w = Window.partitionBy("_part", *[_q(k) for k in keys]).orderBy(*order_cols)
     local = ranged.withColumn("_local", F.row_number().over(local_w))
 
-    counts = ranged.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", *[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)], F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    counts = ranged.groupBy("_part", *[F.col(_q(k)) for k in keys]).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*[_q(k) for k in keys]).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", *[F.col(_q(k)).alias(f"_k_{i}") for i, k in enumerate(keys)], F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
 
     cond = local["_part"] == offsets["_part"]
     for i, k in enumerate(keys):
-        cond = cond & local[k].eqNullSafe(offsets[f"_k_{i}"])
+        cond = cond & local[_q(k)].eqNullSafe(offsets[f"_k_{i}"])
     joined = local.join(offsets, cond, "inner")
-    return joined.select(*[local[c] for c in df.columns], (local["_local"] + offsets["_offset"]).cast("int").alias(rank_col))
+    return joined.select(*[local[_q(c)] for c in df.columns], (local["_local"] + offsets["_offset"]).cast("int").alias(rank_col))
 
 
 def ordinal(df: DataFrame, order: Sequence[str | Column], col: str = "ordinal") -> DataFrame:

@@ -198,3 +198,95 @@ def extract_nodeny(tables: Mapping[str, DataFrame], as_of, attributes: Mapping[i
         F.col("_ch_name").alias("13.TP_NAME"),
     )
 
+
+
+def extract_nodeny_extended(tables: Mapping[str, DataFrame], attributes: Mapping[int, str] = NODENY_EXTENDED_ATTRIBUTES) -> DataFrame:
+    """Second NoDeny site profile: other attribute ids plus switch, VLAN, region and IPTV device.
+
+    The raw balance is the sum; there are no ledger fields.
+    """
+    users = tables["users"]
+    wide = pivot_attributes(tables["dopvalues"], attributes)
+    groups = _names(tables["user_grp"], "grp_id", "grp_name", "_gid", "_grp_name")
+    iptv = _names(tables["plans3"], "id", "name", "_p3id", "_iptv_name")
+    vlans = tables["vlan2user"].select(F.col("id").alias("_vid"), "high_vlan", "low_vlan")
+    switches = tables["p_switch_f"].select(
+        F.col("switch").alias("_sw"), F.col("ip").alias("_sw_ip"), F.col("name").alias("_sw_name"), "bras", F.col("mac").alias("_sw_mac"), "serial"
+    )
+    regions = tables["regions"].select(F.col("id").alias("_rid"), F.col("name").alias("_region"))
+    streets = tables["p_street"].select(F.col("street").alias("_sid"), F.col("region").alias("_street_region"))
+    devices = tables["hlstv_device"].groupBy("mid").agg(F.min(F.struct("uuid", "url")).alias("_dev"))
+
+    u = users.join(groups, users["grp"] == groups["_gid"], "left").join(iptv, F.col("paket3") == F.col("_p3id"), "left")
+    u = u.join(wide, u["id"] == wide["parent_id"], "left")
+    u = u.join(vlans, u["id"] == vlans["_vid"], "left").join(switches, u["switch"] == switches["_sw"], "left")
+    street_field = attributes.get(21, "3.ADDRESS_STREET")
+    u = u.join(streets, street_id(F.col(f"`{street_field}`")) == streets["_sid"], "left").join(regions, F.col("_street_region") == F.col("_rid"), "left")
+    u = u.join(devices, u["id"] == devices["mid"], "left")
+    attr_cols = sorted(set(attributes.values()))
+    return u.select(
+        F.col("name").alias("login"),
+        F.col("passwd").alias("password"),
+        F.col("id").cast("string").alias("1.UID"),
+        F.col("grp").cast("string").alias("1.GID"),
+        F.col("_grp_name").alias("1.GID_NAME"),
+        F.col("discount").cast("string").alias("1.REDUCTION"),
+        epoch_to_iso_date("contract_date").alias("3.CONTRACT_DATE"),
+        F.col("contract").alias("3.CONTRACT_ID"),
+        F.col("fio").alias("3.FIO"),
+        F.col("comment").alias("3.COMMENTS"),
+        F.col("_region").alias("3._DISTRICT"),
+        *[F.col(f"`{c}`") for c in attr_cols],
+        int_to_ip("ip").alias("4.IP"),
+        F.col("high_vlan").cast("string").alias("4.SERVER_VLAN"),
+        F.col("low_vlan").cast("string").alias("4.VLAN"),
+        F.col("_sw_ip").alias("4.NAS_IP"),
+        F.col("_sw_name").alias("4.NAS_NAME"),
+        F.col("bras").alias("4.NAS_DESCRIBE"),
+        F.col("_sw_mac").alias("4.NAS_MAC"),
+        F.col("serial").alias("4.NAS_IDENTIFIER"),
+        F.col("balance").cast("string").alias("5.SUM"),
+        F.col("paket3").cast("string").alias("11.TP_ID"),
+        F.col("_iptv_name").alias("11.TP_NAME"),
+        F.col("_dev.uuid").alias("11.SUBSCRIBE_ID"),
+        F.col("_dev.url").alias("11.PLAYLIST"),
+    )
+
+
+def extract_nodeny_plus(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """NoDeny Plus users with service title, pool IP, flat address table and net balance.
+
+    Temporary credit counts every category 1000 ledger row (no type check).
+    The first service and pool address by id are taken when there are several.
+    """
+    users = tables["users"]
+    credit = temporary_credit(users, tables["pays"], require_type=False).select(F.col("id").alias("_cid"), "credit", "credit_date", "sum")
+    titles = tables["users_services"].join(tables["services"], "service_id", "left")
+    service = titles.groupBy("uid").agg(F.min(F.struct("service_id", "title")).alias("_svc"))
+    pool = tables["ip_pool"].groupBy(F.col("uid").alias("_pool_uid")).agg(F.min("ip").alias("_pool_ip"))
+    addr = tables["data0"].withColumnRenamed("uid", "_a_uid")
+    u = users.join(credit, users["id"] == credit["_cid"], "left").join(service, users["id"] == service["uid"], "left")
+    u = u.join(pool, u["id"] == pool["_pool_uid"], "left").join(addr, u["id"] == addr["_a_uid"], "left")
+    return u.select(
+        F.col("name").alias("login"),
+        F.col("passwd").alias("password"),
+        F.col("id").cast("string").alias("1.UID"),
+        F.col("grp").cast("string").alias("1.GID"),
+        F.col("discount").cast("string").alias("1.REDUCTION"),
+        F.col("credit").cast("string").alias("1.CREDIT"),
+        F.date_format("credit_date", "yyyy-MM-dd HH:mm:ss").alias("1.CREDIT_DATE"),
+        epoch_to_iso_date("contract_date").alias("3.CONTRACT_DATE"),
+        F.col("contract").alias("3.CONTRACT_ID"),
+        F.col("fio").alias("3.FIO"),
+        F.col("comment").alias("3.COMMENTS"),
+        F.col("balance").cast("string").alias("3._SUM1"),
+        F.col("credit").cast("string").alias("3._SUM2"),
+        F.col("_adr_city").alias("3.CITY"),
+        F.col("_adr_street").alias("3.ADDRESS_STREET"),
+        F.col("_adr_house").alias("3.ADDRESS_BUILD"),
+        F.col("_adr_room").alias("3.ADDRESS_FLAT"),
+        F.col("_adr_telefon").alias("3.PHONE"),
+        int_to_ip("_pool_ip").alias("4.IP"),
+        F.col("_svc.title").alias("4.TP_NAME"),
+        F.col("sum").cast("string").alias("5.SUM"),
+    )
