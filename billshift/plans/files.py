@@ -212,3 +212,41 @@ def mikrotik_secrets(landing: DataFrame) -> DataFrame:
 def mikrotik_secrets_job(spark: SparkSession, base: str) -> DataFrame:
     """PPP secrets from the router listings."""
     return mikrotik_secrets(_landing(spark, base))
+
+
+# Wire names of the cleaned file record columns in the import file.
+FILE_RECORD_FIELDS = {
+    "password": "PASSWORD",
+    "contract_id": "3.CONTRACT_ID",
+    "fio": "3.FIO",
+    "street": "3.ADDRESS_STREET",
+    "ip": "4.IP",
+    "netmask": "4.NETMASK",
+    "comments": "3.COMMENTS",
+    "sum": "5.SUM",
+    "tp_name": "4.TP_NAME",
+    "tp_num": "4.TP_NUM",
+    "phone": "3.PHONE",
+    "cel_phone": "3._CEL_PHONE",
+    "registration": "1.REGISTRATION",
+    "nas_port": "4.NAS_PORT",
+    "nas_ip": "4.NAS_IP",
+    "port": "4.PORT",
+}
+
+
+def file_accounts(landing: DataFrame, exchange_rate: float | None = None) -> DataFrame:
+    """Account frame (wire-named fields) from the subscriber import files."""
+    records = account_records(landing, exchange_rate)
+    cols = [F.col("login")]
+    for name, wire_name in FILE_RECORD_FIELDS.items():
+        target = "password" if wire_name == "PASSWORD" else wire_name
+        cols.append(F.col(name).cast("string").alias(target))
+    return records.select(*cols)
+
+
+def file_import_file_job(spark: SparkSession, base: str) -> DataFrame:
+    """Subscriber import files in, import lines for the target system out."""
+    from billshift.sinks.import_lines import to_import_lines
+
+    return to_import_lines(file_accounts(_landing(spark, base)), key="login")
