@@ -48,9 +48,11 @@ def rank_within(
 
     counts = ranged.groupBy("_part", *[F.col(_q(k)) for k in keys]).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*[_q(k) for k in keys]).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", *[F.col(_q(k)).alias(f"_k_{i}") for i, k in enumerate(keys)], F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = counts.select(
+        F.col("_part").alias("_opart"), *[F.col(_q(k)).alias(f"_k_{i}") for i, k in enumerate(keys)], F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
 
-    cond = local["_part"] == offsets["_part"]
+    cond = local["_part"] == offsets["_opart"]
     for i, k in enumerate(keys):
         cond = cond & local[_q(k)].eqNullSafe(offsets[f"_k_{i}"])
     joined = local.join(offsets, cond, "inner")

@@ -38,12 +38,16 @@ def escape_html(c: Column) -> Column:
     return c
 
 
-def _cell(name: str) -> Column:
-    v = F.coalesce(wire(name).cast("string"), F.lit(""))
-    if DATE_FIELD.search(name):
-        v = F.coalesce(export_date(v), F.lit(""))
-    v = remove_null_text(v)
-    return F.concat(F.lit("<td>"), escape_html(v), F.lit("</td>"))
+def _cells(names: list[str]) -> Column:
+    """One <td> per field; a single lambda over (is_date, value) pairs keeps the generated code small."""
+    fields = F.array(*[F.struct(F.lit(bool(DATE_FIELD.search(n))).alias("d"), wire(n).cast("string").alias("v")) for n in names])
+
+    def cell(f):
+        v = F.coalesce(f["v"], F.lit(""))
+        v = F.when(f["d"], F.coalesce(export_date(v), F.lit(""))).otherwise(v)
+        return F.concat(F.lit("<td>"), escape_html(remove_null_text(v)), F.lit("</td>"))
+
+    return F.array_join(F.transform(fields, cell), "")
 
 
 def to_html_rows(accounts: DataFrame, header: str = "", default_password: str = DEFAULT_PASSWORD, key: str = "login", skip=()) -> DataFrame:
@@ -59,7 +63,7 @@ def to_html_rows(accounts: DataFrame, header: str = "", default_password: str =
         F.lit("</td><td>"),
         escape_html(password),
         F.lit("</td>"),
-        *[_cell(n) for n in names],
+        _cells(names) if names else F.lit(""),
         F.lit("</tr>\n"),
     )
     body = rows.select(F.lit(1).alias("seq"), record_key.cast("string").alias("record_key"), row.alias("html"))

@@ -49,24 +49,40 @@ def _one_line(v: Column) -> Column:
     return F.regexp_replace(v, r"[\t\r\n]", " ")
 
 
-def export_value(name: str, raw: Column) -> Column:
-    """The value a field is written with, or NULL when the field is left out."""
+def field_kind(name: str) -> str:
+    """Which value rule a field follows: date, comments, money, flag or plain."""
+    if DATE_FIELD.search(name):
+        return "date"
+    if "COMMENTS" in name:
+        return "comments"
+    if name in ("1.CREDIT", "5.SUM"):
+        return "money"
+    if name == "1.DISABLE":
+        return "flag"
+    return "plain"
+
+
+def export_value(kind: Column | str, raw: Column) -> Column:
+    """The value a field is written with, or NULL when the field is left out.
+
+    ``kind`` may be a literal or a column, so one expression serves every field.
+    """
+    kind = F.lit(kind) if isinstance(kind, str) else kind
     v = raw.cast("string")
     present = truthy(v)
-    if DATE_FIELD.search(name):
-        v = export_date(v)
-    elif "COMMENTS" in name:
-        v = single_line(v)
-    elif name in ("1.CREDIT", "5.SUM"):
-        present = present & v.rlike("[0-9]")
-    elif name == "1.DISABLE":
-        present = present & v.rlike("^[0-9]+$")
-    v = remove_null_text(v)
-    return F.when(present & truthy(v), _one_line(v))
+    shaped = F.when(kind == "date", export_date(v)).when(kind == "comments", single_line(v)).otherwise(v)
+    checked = (
+        F.when(kind == "money", present & v.rlike("[0-9]"))
+        .when(kind == "flag", present & v.rlike("^[0-9]+$"))
+        .otherwise(present)
+    )
+    cleaned = remove_null_text(shaped)
+    return F.when(checked & truthy(cleaned), _one_line(cleaned))
 
 
-def _item(name: str, value: Column) -> Column:
-    return F.concat(F.lit(f'{name}="'), value, F.lit('"\t'))
+def _item(name: str | Column, value: Column) -> Column:
+    n = F.lit(name) if isinstance(name, str) else name
+    return F.concat(n, F.lit('="'), value, F.lit('"\t'))
 
 
 def _address_items(raw: Column, delimiter1: str, delimiter2: str) -> Column:
@@ -80,6 +96,29 @@ def _address_items(raw: Column, delimiter1: str, delimiter2: str) -> Column:
     return F.concat_ws("", _item("3.ADDRESS_STREET", street), build, flat)
 
 
+def render_fields(names: list[str], address_delimiters: tuple[str, str] | None = None) -> Column:
+    """All ``NAME="value"<TAB>`` items of a row, in the order of ``names``.
+
+    The fields travel as one array of (name, kind, value) and a single lambda
+    applies the rules, so the generated code does not grow with the number of
+    fields a source has.
+    """
+    fields = F.array(*[F.struct(F.lit(n).alias("n"), F.lit(field_kind(n)).alias("k"), wire(n).cast("string").alias("v")) for n in names])
+    items = F.transform(fields, lambda f: _item(f["n"], export_value(f["k"], f["v"])))
+    rendered = F.array_join(items, "")
+    if address_delimiters and "3.ADDRESS_FULL" in names:
+        # The full address expands into street, building and flat items in its own place.
+        full = export_value("plain", wire("3.ADDRESS_FULL"))
+        before = [n for n in names if wire_sort_key(n) < wire_sort_key("3.ADDRESS_FULL")]
+        after = [n for n in names if wire_sort_key(n) > wire_sort_key("3.ADDRESS_FULL")]
+        parts = [render_fields(before)] if before else []
+        parts.append(F.when(full.isNotNull(), _address_items(full, *address_delimiters)))
+        if after:
+            parts.append(render_fields(after))
+        return F.concat_ws("", *parts)
+    return rendered
+
+
 def to_import_lines(
     accounts: DataFrame,
     key: str = "login",
@@ -103,14 +142,7 @@ def to_import_lines(
     record_key = F.col(key) if key in df.columns else F.col("login")
     df = df.filter(truthy(record_key))
 
-    items = []
-    for name in field_columns(df, skip_fields):
-        raw = wire(name)
-        if name == "3.ADDRESS_FULL" and address_delimiters:
-            value = export_value(name, raw)
-            items.append(F.when(value.isNotNull(), _address_items(value, *address_delimiters)))
-        else:
-            items.append(_item(name, export_value(name, raw)))
+    names = field_columns(df, skip_fields)
     tail = ""
     if skip_errors:
         tail += SKIP_ERROR_FLAGS
@@ -122,7 +154,7 @@ def to_import_lines(
         F.lit("\t"),
         password,
         F.lit("\t"),
-        F.concat_ws("", *items) if items else F.lit(""),
+        render_fields(names, address_delimiters) if names else F.lit(""),
         F.lit(tail),
     )
     return df.select(record_key.alias("record_key"), line.alias("line"))
