@@ -38,6 +38,11 @@ def rank_within(
     """
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        # Both branches below must read one shuffle (one set of sampled range
+        # bounds); without exchange reuse, fall back to a plain window.
+        w = Window.partitionBy(*[_q(k) for k in keys]).orderBy(*order_cols)
+        return df.withColumn(rank_col, F.row_number().over(w).cast("int"))
     n = num_partitions or _shuffle_partitions(df)
     # An explicit count keeps adaptive execution from coalescing the ranges
     # differently in the two branches that read them.

@@ -182,3 +182,22 @@ def test_limit_accounts(spark, n):
 
     df = spark.createDataFrame([(i,) for i in (5, 1, 9, 2)], "id long")
     assert [r["id"] for r in limit_accounts(df, n).collect()] == sorted([5, 1, 9, 2])[:n]
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_rank_within_matches_window_on_sampled_ranges(spark, adaptive):
+    from pyspark.sql import Window
+
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        # 400k rows: a third on one key, the rest spread; too many for the range sampler to see all.
+        df = spark.range(400_000).select(
+            F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 5000).cast("string")).alias("k"),
+            (F.col("id") * 7919 % 400_003).alias("o"),
+        )
+        ours = rank_within(df, ["k"], ["o"], num_partitions=24)
+        plain = df.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy("o")).cast("int"))
+        assert ours.exceptAll(plain).count() == 0
+        assert ours.count() == df.count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
