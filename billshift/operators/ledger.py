@@ -89,3 +89,16 @@ def approx_monthly_payers(pays: DataFrame, relative_error: float = 0.01) -> Data
     payments = pays.filter((F.col("type") == 10) & (F.col("cash") > 0))
     month = F.substring(epoch_to_iso_date("time"), 1, 7)
     return payments.groupBy(month.alias("month")).agg(F.approx_count_distinct("mid", rsd=relative_error).cast("double").alias("payers"))
+
+
+def orphan_ledger_rows(users: DataFrame, pays: DataFrame) -> DataFrame:
+    """Ledger rows (each id once) whose subscriber does not exist: money a migration cannot place."""
+    rows = distinct_ledger(pays, ["mid", "cash", "type", "time"])
+    return rows.join(users.select(F.col("id").alias("_uid")), rows["mid"] == F.col("_uid"), "left_anti")
+
+
+def ledger_monthly_totals(pays: DataFrame) -> DataFrame:
+    """(month, type, rows, cash): ledger rows and cash per UTC month and type, each id once."""
+    rows = distinct_ledger(pays, ["cash", "type", "time"])
+    month = F.substring(epoch_to_iso_date("time"), 1, 7)
+    return rows.groupBy(month.alias("month"), "type").agg(F.count(F.lit(1)).alias("rows"), F.sum("cash").cast(MONEY).alias("cash"))

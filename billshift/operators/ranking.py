@@ -1,18 +1,36 @@
 """Numbering rows in order without sending a whole group to one task.
 
 ``row_number() OVER (PARTITION BY k ORDER BY o)`` places every row of a key in
-one task, so a key that holds a third of the data stalls the job. Here rows
-are range-partitioned on (k, o): a hot key spreads over many tasks, each task
-numbers its slice, and a per-(task, key) count table (at most tasks x keys
-rows, pre-aggregated) gives each slice the number of earlier rows of its key.
+one task, so a key that holds a third of the data stalls the job. Here:
+
+1. Rows are counted per key (pre-aggregated in each task). Keys with more
+   rows than the group limit are hot; there are at most ``MAX_BUCKETS`` of
+   them, because the limit grows with the total row count.
+2. For the hot keys a small sample of order values is collected once, and
+   split points are chosen so that each hot key falls into sub-buckets of
+   about the group limit. The split points become a small broadcast table.
+3. Each row's sub-bucket is the number of its key's split points not above
+   its order value: a pure function of the row, so every re-evaluation of
+   the plan (after a lost executor, or in two branches of one query) agrees.
+4. Rows are numbered within (key, sub-bucket), and a per-(key, sub-bucket)
+   count table gives each sub-bucket the number of earlier rows of its key.
+
+When no key is hot, this is a plain window.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+DEFAULT_GROUP_LIMIT = 1_000_000
+MAX_BUCKETS = 4096
+SAMPLES_PER_BUCKET = 64
+SAMPLE_SEED = 17
 
 
 def _q(name: str) -> str:
@@ -20,8 +38,11 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def _null_first(v):
+    """Sort key matching Spark's ascending order with NULLs first."""
+    if isinstance(v, tuple):
+        return tuple(_null_first(x) for x in v)
+    return (0,) if v is None else (1, v)
 
 
 def rank_within(
@@ -29,41 +50,85 @@ def rank_within(
     keys: Sequence[str],
     order: Sequence[str | Column],
     rank_col: str = "rank",
-    num_partitions: int | None = None,
+    group_limit: int = DEFAULT_GROUP_LIMIT,
 ) -> DataFrame:
     """Add ``rank_col`` = 1-based position of each row within its key by ``order``.
 
     ``order`` must be a total order within a key (ties get distinct numbers
-    in an arbitrary but fixed order). With ``keys=[]`` the numbering is global.
+    in an arbitrary order). With ``keys=[]`` the numbering is global. The
+    result does not depend on partitioning. Two small actions run when the
+    plan is built: the hot-key count and the split-point sample.
     """
     keys = list(keys)
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        # Both branches below must read one shuffle (one set of sampled range
-        # bounds); without exchange reuse, fall back to a plain window.
-        w = Window.partitionBy(*[_q(k) for k in keys]).orderBy(*order_cols)
+    key_cols = [F.col(_q(k)) for k in keys]
+    order_cols = [F.col(_q(o)) if isinstance(o, str) else o for o in order]
+    spark = df.sparkSession
+
+    counts = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    limit = max(group_limit, math.ceil(total / MAX_BUCKETS))
+    hot = counts.filter(F.col("_n") > limit).collect()
+    if not hot:
+        w = Window.partitionBy(*key_cols).orderBy(*order_cols)
         return df.withColumn(rank_col, F.row_number().over(w).cast("int"))
-    n = num_partitions or _shuffle_partitions(df)
-    # An explicit count keeps adaptive execution from coalescing the ranges
-    # differently in the two branches that read them.
-    ranged = df.repartitionByRange(n, *[F.col(_q(k)) for k in keys], *order_cols).withColumn("_part", F.spark_partition_id())
-
-    local_w = Window.partitionBy("_part", *[_q(k) for k in keys]).orderBy(*order_cols)
-    local = ranged.withColumn("_local", F.row_number().over(local_w))
-
-    counts = ranged.groupBy("_part", *[F.col(_q(k)) for k in keys]).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*[_q(k) for k in keys]).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        F.col("_part").alias("_opart"), *[F.col(_q(k)).alias(f"_k_{i}") for i, k in enumerate(keys)], F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
 
-    cond = local["_part"] == offsets["_opart"]
-    for i, k in enumerate(keys):
-        cond = cond & local[_q(k)].eqNullSafe(offsets[f"_k_{i}"])
-    joined = local.join(offsets, cond, "inner")
-    return joined.select(*[local[_q(c)] for c in df.columns], (local["_local"] + offsets["_offset"]).cast("int").alias(rank_col))
+    tagged = df.withColumn("_o", F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order_cols)]))
+    key_names = [f"_k{i}" for i in range(len(keys))]
+    key_schema = counts.select(*key_cols).schema
+    if keys:
+        hot_keys = F.broadcast(spark.createDataFrame([tuple(r[: len(keys)]) for r in hot], key_schema))
+        sample_src = tagged.join(hot_keys, [tagged[_q(k)].eqNullSafe(hot_keys[_q(k)]) for k in keys], "left_semi")
+    else:
+        sample_src = tagged
+    fraction = min(1.0, SAMPLES_PER_BUCKET / limit)
+    sample = sample_src.sample(False, fraction, seed=SAMPLE_SEED).select(*key_cols, "_o").collect()
+
+    by_key: dict[tuple, list] = {}
+    for r in sample:
+        by_key.setdefault(tuple(r[: len(keys)]), []).append(r["_o"])
+    split_rows = []
+    for r in hot:
+        key = tuple(r[: len(keys)])
+        values = sorted(by_key.get(key, []), key=lambda v: _null_first(tuple(v)))
+        buckets = math.ceil(r["_n"] / limit)
+        splits: list = []
+        for b in range(1, buckets):
+            if values:
+                v = values[min(len(values) - 1, (b * len(values)) // buckets)]
+                if not splits or tuple(v) != tuple(splits[-1]):
+                    splits.append(v)
+        split_rows.append((*key, splits))
+    order_type = tagged.schema["_o"].dataType
+    split_schema = T.StructType(
+        [T.StructField(n, f.dataType, True) for n, f in zip(key_names, key_schema.fields)] + [T.StructField("_splits", T.ArrayType(order_type), True)]
+    )
+    # At most MAX_BUCKETS keys, each with fewer split points than its sub-buckets.
+    splits_df = F.broadcast(spark.createDataFrame(split_rows, split_schema)) if keys else None
+
+    if keys:
+        cond = [tagged[_q(k)].eqNullSafe(splits_df[n]) for k, n in zip(keys, key_names)]
+        joined = tagged.join(splits_df, cond, "left").drop(*key_names)
+    else:
+        # One group: its split points go into the plan as a literal array.
+        fields = order_type.fields
+        points = [F.struct(*[F.lit(v[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)]) for v in split_rows[0][-1]]
+        joined = tagged.withColumn("_splits", F.array(*points) if points else F.array().cast(T.ArrayType(order_type)))
+    sub = F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(F.size(F.filter("_splits", lambda s: s <= F.col("_o"))))
+    bucketed = joined.withColumn("_sub", sub).drop("_splits", "_o")
+
+    local = bucketed.withColumn("_local", F.row_number().over(Window.partitionBy(*key_cols, "_sub").orderBy(*order_cols)))
+    sub_counts = bucketed.groupBy(*key_cols, "_sub").agg(F.count(F.lit(1)).alias("_m"))
+    before = Window.partitionBy(*key_cols).orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sub_counts.select(
+        *[F.col(_q(k)).alias(n) for k, n in zip(keys, key_names)],
+        F.col("_sub").alias("_osub"),
+        F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_offset"),
+    )
+    cond = [local["_sub"] == offsets["_osub"]] + [local[_q(k)].eqNullSafe(offsets[n]) for k, n in zip(keys, key_names)]
+    out = local.join(offsets, cond, "inner")
+    return out.select(*[local[_q(c)] for c in df.columns], (local["_local"] + offsets["_offset"]).cast("int").alias(rank_col))
 
 
-def ordinal(df: DataFrame, order: Sequence[str | Column], col: str = "ordinal") -> DataFrame:
-    """Global 1-based position of each row by ``order``, computed without a single-task window."""
-    return rank_within(df, [], order, rank_col=col)
+def ordinal(df: DataFrame, order: Sequence[str | Column], col: str = "ordinal", group_limit: int = DEFAULT_GROUP_LIMIT) -> DataFrame:
+    """Global 1-based position of each row by ``order``, split into ranges when the table is large."""
+    return rank_within(df, [], order, rank_col=col, group_limit=group_limit)

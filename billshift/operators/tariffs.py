@@ -122,3 +122,14 @@ def current_tariff_summary(users: DataFrame, history: DataFrame, tariffs: DataFr
     )
     counts = per.unionByName(zero).groupBy("tp_id").agg(F.max("tp_name").alias("tp_name"), F.sum("_c").cast("long").alias("subscribers"))
     return counts
+
+
+def tariff_history_conflicts(history: DataFrame) -> DataFrame:
+    """(account_id, datetime, n, tariffs): instants at which one account got several different tariffs.
+
+    Such ties make "the tariff at a time" depend on a tie-break rule.
+    """
+    per = history.groupBy("account_id", "datetime").agg(
+        F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_set("tarif_id")).alias("tariffs")
+    )
+    return per.filter(F.size("tariffs") > 1)

@@ -166,3 +166,36 @@ SELECT used.tp_id, p.name AS tp_name, used.subscribers, g.new AS new_tp_id, g.ne
 FROM used LEFT JOIN plans2 p ON p.id = used.tp_id LEFT JOIN g ON g.old = used.tp_id::VARCHAR
 """
 )
+
+
+def orphan_ledger_rows_job(spark: SparkSession, base: str) -> DataFrame:
+    """Ledger rows whose subscriber is missing, which no payment migration can place."""
+    return ledger.orphan_ledger_rows(table(spark, base, "users"), table(spark, base, "pays"))
+
+
+ORPHAN_LEDGER_ROWS_SQL = """
+SELECT DISTINCT p.id, p.mid, p.cash, p.type, p.time FROM pays p WHERE p.mid NOT IN (SELECT id FROM users WHERE id IS NOT NULL)
+"""
+
+
+def ledger_monthly_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Ledger rows and cash per month and type, to reconcile source and target month by month."""
+    return ledger.ledger_monthly_totals(table(spark, base, "pays"))
+
+
+LEDGER_MONTHLY_TOTALS_SQL = """
+WITH p AS (SELECT DISTINCT id, cash, type, time FROM pays)
+SELECT strftime(to_timestamp(time) AT TIME ZONE 'UTC', '%Y-%m') AS month, type, count(*) AS rows, CAST(sum(cash) AS DECIMAL(20,6)) AS cash
+FROM p GROUP BY 1, 2
+"""
+
+
+def tariff_history_conflicts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts that got different tariffs at the same instant."""
+    return tariffs.tariff_history_conflicts(table(spark, base, "tariff_log"))
+
+
+TARIFF_HISTORY_CONFLICTS_SQL = """
+SELECT account_id, datetime, count(*) AS n, list_sort(list(DISTINCT tarif_id)) AS tariffs
+FROM tariff_log GROUP BY account_id, datetime HAVING count(DISTINCT tarif_id) > 1
+"""

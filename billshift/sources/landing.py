@@ -11,16 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billshift.functions.encoding import detect_encoding, utf8_or_cp1251
 from billshift.functions.text import cut_quotes, strip_trailing_cr
+from billshift.operators.ranking import DEFAULT_GROUP_LIMIT, rank_within
 
 LINE_KEY = ("file_name", "line_no")
 
 
-def read_landing_files(spark: SparkSession, paths: str | Sequence[str], kind: str) -> DataFrame:
+def read_landing_files(spark: SparkSession, paths: str | Sequence[str], kind: str, group_limit: int = DEFAULT_GROUP_LIMIT) -> DataFrame:
     """Load text files into landing rows (file_name, line_no, kind, line).
 
     Lines are split at LF only (a lone CR stays inside the line, a CR before
@@ -34,8 +35,9 @@ def read_landing_files(spark: SparkSession, paths: str | Sequence[str], kind: st
         F.monotonically_increasing_id().alias("_seq"),
         F.encode("value", "UTF-8").alias("line"),
     )
-    w = Window.partitionBy("file_name").orderBy("_block", "_seq")
-    return raw.select("file_name", F.row_number().over(w).cast("long").alias("line_no"), F.lit(kind).alias("kind"), "line")
+    # A very large file is split across tasks instead of numbered in one.
+    numbered = rank_within(raw, ["file_name"], ["_block", "_seq"], rank_col="line_no", group_limit=group_limit)
+    return numbered.select("file_name", F.col("line_no").cast("long"), F.lit(kind).alias("kind"), "line")
 
 
 def lines_of_kind(landing: DataFrame, kind: str, decode: str = "utf-8") -> DataFrame:

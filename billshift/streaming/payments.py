@@ -23,14 +23,28 @@ from billshift.plans.payments import EXT_ID_PREFIX
 PAYS_SCHEMA = "id bigint, mid bigint, cash decimal(20,6), type int, category int, time bigint, reason string, admin_id int"
 
 
-def payment_stream(ledger: DataFrame, users: DataFrame, target_users: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def payment_stream(
+    ledger: DataFrame,
+    users: DataFrame,
+    target_users: DataFrame,
+    existing: DataFrame | None = None,
+    redelivery_delay: str | None = None,
+) -> DataFrame:
     """Streaming target payments from a streaming ledger and fixed subscriber tables.
 
     ``existing`` holds ext_ids already in the target from other loads; they
-    are skipped.
+    are skipped. Without ``redelivery_delay`` every ledger id seen is kept in
+    the state store, which is exact for any delivery order. When the source
+    guarantees that a copy arrives within ``redelivery_delay`` (e.g. '7 days')
+    of the original's event time, state older than that is dropped.
     """
     owners = resolve_logins(users, target_users).select(F.col("id").alias("_mid"), "target_uid", "bill_id", "matched")
-    rows = payment_rows(ledger.dropDuplicates(["id"]))
+    if redelivery_delay:
+        timed = ledger.withColumn("_event", F.timestamp_seconds("time")).withWatermark("_event", redelivery_delay)
+        unique = timed.dropDuplicatesWithinWatermark(["id"]).drop("_event")
+    else:
+        unique = ledger.dropDuplicates(["id"])
+    rows = payment_rows(unique)
     joined = rows.join(owners, rows["mid"] == owners["_mid"], "inner")
     out = joined.select(
         F.concat(F.lit(EXT_ID_PREFIX), F.col("id").cast("string")).alias("ext_id"),
@@ -63,6 +77,7 @@ def start_payment_load(
     max_files_per_trigger: int | None = None,
     existing: DataFrame | None = None,
     available_now: bool = True,
+    redelivery_delay: str | None = None,
 ) -> StreamingQuery:
     """Start the load from ledger files under ``ledger_path`` into ``target``.
 
@@ -76,7 +91,7 @@ def start_payment_load(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     ledger = reader.parquet(ledger_path)
-    stream = payment_stream(ledger, users, target_users, existing)
+    stream = payment_stream(ledger, users, target_users, existing, redelivery_delay)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_write_batch(target))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -119,12 +119,12 @@ def test_rank_within_splits_hot_key(spark):
     # One key holds most rows, as a skewed login or shared IP would.
     rows = [("hot", i) for i in range(500)] + [("cold", i) for i in range(7)] + [(None, 1), (None, 2)]
     df = spark.createDataFrame(rows, "k string, o int")
-    got = {(r["k"], r["o"]): r["rank"] for r in rank_within(df, ["k"], ["o"], num_partitions=16).collect()}
+    got = {(r["k"], r["o"]): r["rank"] for r in rank_within(df, ["k"], ["o"], group_limit=40).collect()}
     assert all(got[("hot", i)] == i + 1 for i in range(500))
     assert all(got[("cold", i)] == i + 1 for i in range(7))
     assert got[(None, 1)] == 1 and got[(None, 2)] == 2
-    numbered = ordinal(spark.range(1000).withColumn("o", -F.col("id")), ["o"], col="n").collect()
-    assert sorted((r["o"], r["n"]) for r in numbered)[0] == (-999, 1)
+    numbered = ordinal(spark.range(1000).withColumn("o", -F.col("id")), ["o"], col="n", group_limit=64).collect()
+    assert sorted((r["o"], r["n"]) for r in numbered) == [(-999 + i, i + 1) for i in range(1000)]
 
 
 def test_primary_group(spark):
@@ -190,12 +190,12 @@ def test_rank_within_matches_window_on_sampled_ranges(spark, adaptive):
 
     spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     try:
-        # 400k rows: a third on one key, the rest spread; too many for the range sampler to see all.
+        # 400k rows: a third on one key, the rest spread; the hot key is split into sub-buckets.
         df = spark.range(400_000).select(
             F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 5000).cast("string")).alias("k"),
             (F.col("id") * 7919 % 400_003).alias("o"),
         )
-        ours = rank_within(df, ["k"], ["o"], num_partitions=24)
+        ours = rank_within(df, ["k"], ["o"], group_limit=5000)
         plain = df.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy("o")).cast("int"))
         assert ours.exceptAll(plain).count() == 0
         assert ours.count() == df.count()

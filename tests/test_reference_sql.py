@@ -47,6 +47,9 @@ CASES = {
     "migration_money_check": (payments.migration_money_check_job, payments.MIGRATION_MONEY_CHECK_SQL),
     "opening_payments": (payments.opening_payments_job, payments.OPENING_PAYMENTS_SQL),
     "ip_conflicts": (checks.ip_conflicts_job, checks.IP_CONFLICTS_SQL),
+    "orphan_ledger_rows": (ledger.orphan_ledger_rows_job, ledger.ORPHAN_LEDGER_ROWS_SQL),
+    "ledger_monthly_totals": (ledger.ledger_monthly_totals_job, ledger.LEDGER_MONTHLY_TOTALS_SQL),
+    "tariff_history_conflicts": (ledger.tariff_history_conflicts_job, ledger.TARIFF_HISTORY_CONFLICTS_SQL),
 }
 
 

@@ -56,3 +56,32 @@ def test_attribute_upsert_ignores_late_rows(spark, sf001, tmp_path):
     got = read_latest_attributes(spark, table)
     want = latest_attribute_version(spark.read.parquet(f"{sf001}/dopvalues.parquet")).select("parent_id", "dopfield_id", "line_id", "field_value")
     assert rows(got) == rows(want)
+
+
+def test_read_landing_files_keeps_line_order(spark, tmp_path):
+    from billshift.sources.landing import read_landing_files
+
+    folder = tmp_path / "files"
+    folder.mkdir()
+    # Made-up subscriber lines, one with a CR before LF and one with a lone CR inside.
+    (folder / "a.tsv").write_bytes(b"x1\tA\r\nx2\tB\nx3\rC\n")
+    (folder / "b.tsv").write_bytes(b"".join(f"b{i}\n".encode() for i in range(2000)))
+    got = read_landing_files(spark, str(folder), "accounts", group_limit=100).collect()
+    a = sorted((r["line_no"], bytes(r["line"])) for r in got if r["file_name"].endswith("a.tsv"))
+    assert a == [(1, b"x1\tA\r"), (2, b"x2\tB"), (3, b"x3\rC")]
+    b = sorted((r["line_no"], bytes(r["line"])) for r in got if r["file_name"].endswith("b.tsv"))
+    assert b == [(i + 1, f"b{i}".encode()) for i in range(2000)]
+
+
+def test_payments_load_with_bounded_redelivery(spark, sf001, tmp_path):
+    pays = pq.read_table(f"{sf001}/pays.parquet")
+    src = tmp_path / "ledger"
+    src.mkdir()
+    pq.write_table(pays, src / "part-0.parquet")
+    users = spark.read.parquet(f"{sf001}/users.parquet")
+    targets = spark.read.parquet(f"{sf001}/target_users.parquet")
+    out, ckpt = str(tmp_path / "payments"), str(tmp_path / "ckpt")
+    start_payment_load(spark, str(src), users, targets, out, ckpt, redelivery_delay="400 days").awaitTermination()
+    loaded = read_loaded_payments(spark, out)
+    expected = migrate_payments(spark.read.parquet(f"{sf001}/pays.parquet"), users, targets)
+    assert rows(loaded) == rows(expected)
