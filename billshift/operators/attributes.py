@@ -54,7 +54,8 @@ def pivot_attributes(
     by_name: dict[str, list[int]] = {}
     for attr_id, name in mapping.items():
         by_name.setdefault(name, []).append(attr_id)
-    cols = [F.max(F.when(F.col(attr).isin(ids), F.col(value))).alias(name) for name, ids in by_name.items()]
+    # One SQL expression per column keeps plan construction cheap for wide maps.
+    cols = [F.expr(f"max(CASE WHEN `{attr}` IN ({', '.join(str(int(i)) for i in ids)}) THEN `{value}` END)").alias(name) for name, ids in by_name.items()]
     return latest.groupBy(owner).agg(*cols)
 
 

@@ -35,6 +35,14 @@ def wire(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def wire_sort_key(name: str) -> bytes:
     return name.encode("utf-8")
 
@@ -103,7 +111,7 @@ def render_fields(names: list[str], address_delimiters: tuple[str, str] | None =
     applies the rules, so the generated code does not grow with the number of
     fields a source has.
     """
-    fields = F.array(*[F.struct(F.lit(n).alias("n"), F.lit(field_kind(n)).alias("k"), wire(n).cast("string").alias("v")) for n in names])
+    fields = F.expr("array(" + ", ".join(f"named_struct('n', {_sql_text(n)}, 'k', '{field_kind(n)}', 'v', CAST({_sql_name(n)} AS STRING))" for n in names) + ")")
     items = F.transform(fields, lambda f: _item(f["n"], export_value(f["k"], f["v"])))
     rendered = F.array_join(items, "")
     if address_delimiters and "3.ADDRESS_FULL" in names:
