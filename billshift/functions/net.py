@@ -94,3 +94,26 @@ def normalize_mac(c: Column | str) -> Column:
 def is_canonical_mac(c: Column | str) -> Column:
     """Six two-hex-digit pairs joined by ':'."""
     return col_(c).rlike(r"^[0-9a-fA-F]{2}(:[0-9a-fA-F]{2}){5}$")
+
+
+CIDR = f"({DOTTED_QUAD})/([0-9]+)"
+
+
+def cidr_ip(c: Column | str) -> Column:
+    """The address of 'a.b.c.d/n' text, else the first dotted quad in the text, else NULL."""
+    s = col_(c)
+    return F.when(s.rlike(CIDR), F.regexp_extract(s, CIDR, 1)).otherwise(first_dotted_quad(s))
+
+
+def cidr_netmask(c: Column | str) -> Column:
+    """The netmask of 'a.b.c.d/n' text as a dotted quad; NULL without a prefix."""
+    s = col_(c)
+    return F.when(s.rlike(CIDR), prefix_to_netmask(F.regexp_extract(s, CIDR, 6)))
+
+
+def nas_port_parts(c: Column | str) -> tuple[Column, Column]:
+    """(NAS IP, port) of 'ip#port' text; both NULL without '#'."""
+    s = col_(c)
+    parts = F.split(s, "#", -1)
+    has = F.instr(s, "#") > 0
+    return F.when(has, F.get(parts, 0)), F.when(has, F.get(parts, 1))

@@ -89,3 +89,12 @@ def digits_to_long(c: Column | str) -> Column:
     """Trimmed text of digits 0-9 as a long; NULL for anything else."""
     t = trim_white_space(c)
     return F.when(is_digits(t), t.try_cast("long"))
+
+
+def phone_parts(c: Column | str) -> tuple[Column, Column]:
+    """(phone, cell phone): text after the first '_' (when non-empty) is the cell phone; commas leave the phone."""
+    v = col_(c)
+    tail = F.regexp_extract(v, "_(.+)$", 1)
+    has = tail != ""
+    head = F.when(has, F.regexp_replace(v, "_(.+)$", "")).otherwise(v)
+    return F.replace(head, F.lit(","), F.lit("")), F.when(has, tail)

@@ -74,6 +74,17 @@ def drop_invalid_logins(df: DataFrame, login_col: str = "login", strict: bool =
     return out
 
 
+def drop_blank_values(df: DataFrame, cols, nul_led: bool = True) -> DataFrame:
+    """Null values in ``cols`` that carry no letter, digit or underscore (and, with ``nul_led``, NUL-led ones)."""
+    from billshift.functions.text import blank_to_null, has_word_character
+
+    out = {}
+    for c in cols:
+        v = F.col(f"`{c}`")
+        out[c] = blank_to_null(v) if nul_led else F.when(has_word_character(v), v)
+    return df.withColumns(out)
+
+
 def fill_password(c, default: str = DEFAULT_PASSWORD, all_nul: bool = False):
     """The password, or ``default`` when falsy (and, with ``all_nul``, when made only of NUL)."""
     c = F.col(c) if isinstance(c, str) else c

@@ -133,3 +133,17 @@ def tariff_history_conflicts(history: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_set("tarif_id")).alias("tariffs")
     )
     return per.filter(F.size("tariffs") > 1)
+
+
+def active_subscription(users: DataFrame, plans: DataFrame, subscriptions: DataFrame, as_of, plan_col: str = "paket3") -> DataFrame:
+    """(id, tp_name): the IPTV plan name, or else the name of a subscription that has not expired at ``as_of``.
+
+    ``subscriptions`` has (mid, name, date_k) with date_k in epoch seconds; of
+    several live ones the latest-expiring wins.
+    """
+    names = plans.select(F.col("id").alias("_plan"), F.col("name").alias("_plan_name"))
+    live = subscriptions.filter(F.timestamp_seconds("date_k") > as_of_literal(as_of))
+    live = live.groupBy("mid").agg(F.max_by("name", F.struct("date_k", "name")).alias("_sub_name"))
+    u = users.select("id", plan_col).join(names, F.col(plan_col) == F.col("_plan"), "left")
+    u = u.join(live, u["id"] == live["mid"], "left")
+    return u.select("id", F.coalesce(F.nullif("_plan_name", F.lit("")), F.col("_sub_name")).alias("tp_name"))

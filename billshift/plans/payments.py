@@ -16,17 +16,19 @@ MIGRATION_NOTE = "Migration"
 EXT_ID_PREFIX = "migrate: "
 
 
-def migrate_payments(pays: DataFrame, users: DataFrame, target_users: DataFrame) -> DataFrame:
+def migrate_payments(pays: DataFrame, users: DataFrame, target_users: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """(ext_id, uid, bill_id, sum, date, matched) for each real payment of a known subscriber.
 
     The subscriber side is resolved to (id, uid, bill_id) first, so the ledger
     joins a table with one row per subscriber; a subscriber owning a large
     share of the ledger is split across tasks by adaptive skew-join handling.
+    With ``existing`` (target payments with an ext_id column), payments
+    already loaded are left out, so a rerun adds nothing.
     """
     owners = resolve_logins(users, target_users).select(F.col("id").alias("_mid"), "target_uid", "bill_id", "matched")
     rows = distinct_ledger(payment_rows(pays), ["mid", "cash", "time"])
     joined = rows.join(owners, rows["mid"] == owners["_mid"], "inner")
-    return joined.select(
+    out = joined.select(
         F.concat(F.lit(EXT_ID_PREFIX), F.col("id").cast("string")).alias("ext_id"),
         F.col("target_uid").alias("uid"),
         "bill_id",
@@ -34,6 +36,9 @@ def migrate_payments(pays: DataFrame, users: DataFrame, target_users: DataFrame)
         F.timestamp_seconds("time").alias("date"),
         "matched",
     )
+    if existing is not None:
+        out = out.join(existing.select("ext_id").distinct(), "ext_id", "left_anti")
+    return out
 
 
 def migrate_payments_job(spark: SparkSession, base: str) -> DataFrame:

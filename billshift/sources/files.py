@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from billshift.functions.dates import file_date
 from billshift.functions.money import parse_decimal
-from billshift.functions.net import DOTTED_QUAD, first_dotted_quad, normalize_mac, prefix_to_netmask
-from billshift.functions.text import strip_white_space, truthy
+from billshift.functions.net import cidr_ip, cidr_netmask, nas_port_parts, normalize_mac
+from billshift.functions.text import phone_parts, strip_white_space, truthy
 from billshift.sources.landing import bind_cells, cell, lines_of_kind, split_cells
 
 # Cell layout of the subscriber import files, in file order.
@@ -42,11 +42,6 @@ def account_file_cells(landing: DataFrame, layout=ACCOUNT_FILE_LAYOUT) -> DataFr
     return bind_cells(lines, list(layout), delimiter="\t", strip_quotes=True)
 
 
-def _cidr(ip_cell):
-    pat = f"({DOTTED_QUAD})/([0-9]+)"
-    return pat, ip_cell.rlike(pat)
-
-
 def clean_account_cells(cells: DataFrame, exchange_rate: float | None = None) -> DataFrame:
     """Field rules of the subscriber import file, one row per line (lines without login kept).
 
@@ -58,13 +53,8 @@ def clean_account_cells(cells: DataFrame, exchange_rate: float | None = None) ->
     named = [c for c in ACCOUNT_FILE_LAYOUT if c in cells.columns]
     df = cells.withColumns({c: file_date(F.col(c)) for c in named})
 
-    ip = F.col("ip")
-    pat, is_cidr = _cidr(ip)
-    phone_tail = F.regexp_extract(F.col("phone"), "_(.+)$", 1)
-    has_tail = phone_tail != ""
-    nas = F.col("nas_port")
-    has_hash = F.instr(nas, "#") > 0
-    nas_parts = F.split(nas, "#", -1)
+    phone, cel_phone = phone_parts("phone")
+    nas_ip, port = nas_port_parts("nas_port")
     value = parse_decimal("sum")
     if exchange_rate and exchange_rate > 0:
         value = (value * F.lit(exchange_rate).cast("decimal(20,6)")).cast("decimal(20,6)")
@@ -73,14 +63,12 @@ def clean_account_cells(cells: DataFrame, exchange_rate: float | None = None) ->
             "login": strip_white_space(F.col("login")),
             "contract_id": F.replace(F.col("contract_id"), F.lit("-"), F.lit("")),
             "sum": value,
-            "netmask": F.when(is_cidr, prefix_to_netmask(F.regexp_extract(ip, pat, 6))),
-            "ip": F.when(is_cidr, F.regexp_extract(ip, pat, 1)).otherwise(first_dotted_quad(ip)),
-            "cel_phone": F.when(has_tail, phone_tail),
-            "phone": F.when(has_tail, F.replace(F.regexp_replace(F.col("phone"), "_(.+)$", ""), F.lit(","), F.lit(""))).otherwise(
-                F.replace(F.col("phone"), F.lit(","), F.lit(""))
-            ),
-            "nas_ip": F.when(has_hash, F.get(nas_parts, 0)),
-            "port": F.when(has_hash, F.get(nas_parts, 1)),
+            "netmask": cidr_netmask("ip"),
+            "ip": cidr_ip("ip"),
+            "cel_phone": cel_phone,
+            "phone": phone,
+            "nas_ip": nas_ip,
+            "port": port,
             "tp_name": F.col("tp"),
         }
     )

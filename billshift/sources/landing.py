@@ -115,3 +115,21 @@ def read_tariff_map(landing: DataFrame) -> DataFrame:
         F.struct("file_name", "line_no").alias("_at"),
     )
     return pairs.groupBy("old").agg(F.max_by("new", "_at").alias("new"))
+
+
+def read_delimited(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    fields: Sequence[str | None],
+    delimiter: str = "\t",
+    kind: str = "delimited",
+    strip_quotes: bool = True,
+) -> DataFrame:
+    """Read delimited text files and bind cells to ``fields`` by position.
+
+    Lines split at LF; each line is decoded as UTF-8 or, when invalid,
+    Windows-1251, and one trailing CR is removed. Quotes do not protect
+    delimiters. The result keeps (file_name, line_no) for line order.
+    """
+    landing = read_landing_files(spark, paths, kind)
+    return bind_cells(lines_of_kind(landing, kind, decode="auto"), fields, delimiter=delimiter, strip_quotes=strip_quotes)

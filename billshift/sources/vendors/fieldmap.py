@@ -112,3 +112,16 @@ def key_records(df: DataFrame, order=None) -> DataFrame:
     ranked = rank_within(rows, ["login"], order_cols, rank_col="_n")
     key = F.when(F.col("_n") == 1, F.col("login")).otherwise(F.concat(F.col("login"), F.lit("__"), F.col("_n").cast("string")))
     return ranked.withColumn("record_key", key).drop("_n")
+
+
+def enrich(df: DataFrame, lookups) -> DataFrame:
+    """A chain of left joins: each lookup is (table, left key, right key, live filter or None).
+
+    The live filter (a soft-delete condition) applies to the lookup before the
+    join, so an account survives when its lookup row is deleted.
+    """
+    out = df
+    for table, left_key, right_key, live in lookups:
+        right = table.filter(live) if live is not None else table
+        out = out.join(right, out[left_key] == right[right_key], "left")
+    return out

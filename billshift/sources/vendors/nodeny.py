@@ -19,7 +19,7 @@ from billshift.functions.net import int_to_ip
 from billshift.operators.address import split_city_street, street_id
 from billshift.operators.attributes import pivot_attributes
 from billshift.operators.ledger import temporary_credit
-from billshift.operators.tariffs import scheduled_tariff_change
+from billshift.operators.tariffs import active_subscription, scheduled_tariff_change
 
 # Attribute id -> target field, classic NoDeny site profile.
 NODENY_ATTRIBUTES = {
@@ -200,10 +200,12 @@ def extract_nodeny(tables: Mapping[str, DataFrame], as_of, attributes: Mapping[i
 
 
 
-def extract_nodeny_extended(tables: Mapping[str, DataFrame], attributes: Mapping[int, str] = NODENY_EXTENDED_ATTRIBUTES) -> DataFrame:
+def extract_nodeny_extended(tables: Mapping[str, DataFrame], as_of=None, attributes: Mapping[int, str] = NODENY_EXTENDED_ATTRIBUTES) -> DataFrame:
     """Second NoDeny site profile: other attribute ids plus switch, VLAN, region and IPTV device.
 
-    The raw balance is the sum; there are no ledger fields.
+    The raw balance is the sum; there are no ledger fields. With ``as_of`` and
+    a ``usrvs`` table, a subscriber without an IPTV plan gets the name of a
+    subscription that has not expired.
     """
     users = tables["users"]
     wide = pivot_attributes(tables["dopvalues"], attributes)
@@ -223,6 +225,9 @@ def extract_nodeny_extended(tables: Mapping[str, DataFrame], attributes: Mapping
     street_field = attributes.get(21, "3.ADDRESS_STREET")
     u = u.join(streets, street_id(F.col(f"`{street_field}`")) == streets["_sid"], "left").join(regions, F.col("_street_region") == F.col("_rid"), "left")
     u = u.join(devices, u["id"] == devices["mid"], "left")
+    if as_of is not None and "usrvs" in tables:
+        tv = active_subscription(users, tables["plans3"], tables["usrvs"], as_of).select(F.col("id").alias("_tv_id"), F.col("tp_name").alias("_tv_name"))
+        u = u.join(tv, u["id"] == tv["_tv_id"], "left").withColumn("_iptv_name", F.col("_tv_name"))
     attr_cols = sorted(set(attributes.values()))
     return u.select(
         F.col("name").alias("login"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
 
 import pytest
@@ -201,3 +202,40 @@ def test_rank_within_matches_window_on_sampled_ranges(spark, adaptive):
         assert ours.count() == df.count()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_cidr_phone_and_nas_port_parts(spark):
+    df = spark.createDataFrame([("10.0.0.5/24", "111,222_333", "10.1.1.1#7"), ("ip 10.0.0.5 x", "abc_", ""), (None, None, "x")], "ip string, ph string, nas string")
+    phone, cel = text.phone_parts("ph")
+    nas_ip, port = net.nas_port_parts("nas")
+    got = [tuple(r) for r in df.select(net.cidr_ip("ip"), net.cidr_netmask("ip"), phone, cel, nas_ip, port).collect()]
+    assert got == [
+        ("10.0.0.5", "255.255.255.0", "111222", "333", "10.1.1.1", "7"),
+        ("10.0.0.5", None, "abc_", None, None, None),
+        (None, None, None, None, None, None),
+    ]
+
+
+def test_active_subscription_and_enrich(spark):
+    from billshift.operators.tariffs import active_subscription
+    from billshift.sources.vendors.fieldmap import enrich
+
+    users = spark.createDataFrame([(1, 5), (2, 0), (3, 0)], "id long, paket3 long")
+    plans = spark.createDataFrame([(5, "TV Basic")], "id long, name string")
+    subs = spark.createDataFrame([(2, "megogo", 2_000_000_000), (3, "old", 1_000)], "mid long, name string, date_k long")
+    got = {r["id"]: r["tp_name"] for r in active_subscription(users, plans, subs, dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)).collect()}
+    assert got == {1: "TV Basic", 2: "megogo", 3: None}
+    streets = spark.createDataFrame([(5, "Main", 0), (6, "Gone", 1)], "sid long, sname string, deleted int")
+    accounts = spark.createDataFrame([(1, 5), (2, 6)], "uid long, street long")
+    out = {r["uid"]: r["sname"] for r in enrich(accounts, [(streets, "street", "sid", F.col("deleted") == 0)]).collect()}
+    assert out == {1: "Main", 2: None}
+
+
+def test_migrate_payments_rerun_adds_nothing(spark, sf001):
+    from billshift.plans.payments import migrate_payments
+
+    pays = spark.read.parquet(f"{sf001}/pays.parquet")
+    users = spark.read.parquet(f"{sf001}/users.parquet")
+    targets = spark.read.parquet(f"{sf001}/target_users.parquet")
+    first = migrate_payments(pays, users, targets)
+    assert migrate_payments(pays, users, targets, existing=first).count() == 0
