@@ -41,3 +41,13 @@ def utf8_or_cp1251(b: Column | str) -> Column:
 def repair_mislabelled(c: Column | str) -> Column:
     """Text that was Windows-1251 bytes stored in a column read as Latin-1."""
     return F.translate(col_(c), _LATIN1_UPPER, _CP1251_UPPER)
+
+
+# Characters Windows-1251 can hold: ASCII and the upper half (without the unassigned byte).
+_CP1251_CLASS = "\\x00-\\x7F" + "".join(ch for ch in _CP1251_UPPER if ch != "\ufffd").replace("\\", "\\\\").replace("]", "\\]").replace("^", "\\^").replace("-", "\\-")
+
+
+def text_to_cp1251(c: Column | str) -> Column:
+    """Encode text as Windows-1251 bytes; characters it cannot hold become '?'."""
+    s = F.regexp_replace(col_(c), f"[^{_CP1251_CLASS}]", "?")
+    return F.encode(F.translate(s, _CP1251_UPPER.replace("\ufffd", ""), _LATIN1_UPPER.replace("\x98", "")), "ISO-8859-1")

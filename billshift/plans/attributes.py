@@ -201,3 +201,13 @@ def address_dimensions_job(spark: SparkSession, base: str) -> DataFrame:
     """Street and building dimension rows with new ids, from resolved addresses."""
     addr = address.resolve_address(table(spark, base, "users"), _eav(spark, base), table(spark, base, "p_street"))
     return address.address_dimensions(addr.select("street", "build"))
+
+
+NORMALIZE_SPEEDS_SQL = r"""
+WITH l AS (SELECT parent_id, dopfield_id, arg_max(field_value, line_id) AS v FROM dopvalues WHERE dopfield_id IN (1, 2, 38) GROUP BY parent_id, dopfield_id),
+t AS (SELECT *, regexp_replace(v, '^\s+|\s+$', '', 'g') AS tv FROM l)
+SELECT parent_id, dopfield_id, v AS value,
+  CASE WHEN dopfield_id IN (1, 2) AND regexp_full_match(tv, '[0-9]+') AND TRY_CAST(tv AS BIGINT) > 0 THEN TRY_CAST(tv AS BIGINT) / 1024.0 END AS speed,
+  CASE WHEN dopfield_id = 38 THEN replace(replace(split_part(v, ' ', 1), ',', '.'), '-', '') END AS speed_text
+FROM t
+"""

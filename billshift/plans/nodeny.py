@@ -38,3 +38,39 @@ def nodeny_import_file_job(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF)
 def html_review_job(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Review page of the NoDeny export, as ordered HTML pieces."""
     return to_html_rows(keyed_accounts(spark, base, as_of), key="record_key")
+
+
+NODENY_ACCOUNT_RECORDS_SQL = r"""
+WITH l AS (
+  SELECT parent_id, dopfield_id, arg_max(field_value, line_id) AS v FROM dopvalues
+  WHERE dopfield_id IN (4, 5, 6, 8, 9, 19) GROUP BY parent_id, dopfield_id),
+w AS (
+  SELECT parent_id,
+    max(v) FILTER (WHERE dopfield_id = 4) AS cid, max(v) FILTER (WHERE dopfield_id = 5) AS s5,
+    max(v) FILTER (WHERE dopfield_id = 6) AS build, max(v) FILTER (WHERE dopfield_id = 8) AS flat,
+    max(v) FILTER (WHERE dopfield_id = 9) AS phone, max(v) FILTER (WHERE dopfield_id = 19) AS email
+  FROM l GROUP BY parent_id),
+c AS (
+  SELECT mid, sum(cash) AS credit, max(time) AS last
+  FROM (SELECT DISTINCT id, mid, cash, time FROM pays WHERE type = 20 AND category = 1000) GROUP BY mid)
+SELECT u.id AS uid, u.name AS login, u.passwd AS password, u.grp AS gid, g.grp_name AS gid_name, u.discount AS reduction,
+  u.contract AS contract_id, strftime(DATE '1970-01-01' + to_days(CAST(floor(u.contract_date / 86400) AS INTEGER)), '%Y-%m-%d') AS contract_date,
+  u.fio, u.comment AS comments,
+  CASE WHEN u.ip IS NULL THEN NULL ELSE
+    concat_ws('.', ((u.ip % 4294967296 + 4294967296) % 4294967296 // 16777216)::VARCHAR,
+                   ((u.ip % 4294967296 + 4294967296) % 4294967296 // 65536 % 256)::VARCHAR,
+                   ((u.ip % 4294967296 + 4294967296) % 4294967296 // 256 % 256)::VARCHAR,
+                   ((u.ip % 4294967296 + 4294967296) % 4294967296 % 256)::VARCHAR) END AS ip,
+  p2.name AS tp_name, p3.name AS iptv_tp_name,
+  CAST(coalesce(c.credit, 0) AS DECIMAL(20,6)) AS credit, to_timestamp(c.last) AS credit_date,
+  CAST(u.balance - coalesce(c.credit, 0) AS DECIMAL(20,6)) AS sum, u.balance AS sum1,
+  w.cid, s.name_street AS street, w.build, w.flat, w.phone, w.email
+FROM users u
+LEFT JOIN user_grp g ON g.grp_id = u.grp
+LEFT JOIN plans2 p2 ON p2.id = u.paket
+LEFT JOIN plans3 p3 ON p3.id = u.paket3
+LEFT JOIN c ON c.mid = u.id
+LEFT JOIN w ON w.parent_id = u.id
+LEFT JOIN p_street s ON s.street = CASE WHEN regexp_full_match(regexp_replace(w.s5, '^\s+|\s+$', '', 'g'), '[0-9]+')
+                                        THEN TRY_CAST(regexp_replace(w.s5, '^\s+|\s+$', '', 'g') AS BIGINT) END
+"""

@@ -239,3 +239,11 @@ def test_migrate_payments_rerun_adds_nothing(spark, sf001):
     targets = spark.read.parquet(f"{sf001}/target_users.parquet")
     first = migrate_payments(pays, users, targets)
     assert migrate_payments(pays, users, targets, existing=first).count() == 0
+
+
+def test_cp1251_round_trip(spark):
+    values = ["Привіт, Їжак Ґанок", "plain", "emoji \U0001f600", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = df.select(encoding.text_to_cp1251("v").alias("b")).select(encoding.cp1251_to_text("b"), "b").collect()
+    assert [r[0] for r in got] == ["Привіт, Їжак Ґанок", "plain", "emoji ?", None]
+    assert bytes(got[0][1]) == "Привіт, Їжак Ґанок".encode("cp1251")
