@@ -56,8 +56,9 @@ def rank_within(
 
     ``order`` must be a total order within a key (ties get distinct numbers
     in an arbitrary order). With ``keys=[]`` the numbering is global. The
-    result does not depend on partitioning. Two small actions run when the
-    plan is built: the hot-key count and the split-point sample.
+    result does not depend on partitioning. One aggregation runs when the plan
+    is built (group sizes); only when a group is hot do two more run (the hot
+    keys and the split-point sample).
     """
     keys = list(keys)
     key_cols = [F.col(_q(k)) for k in keys]
@@ -65,9 +66,10 @@ def rank_within(
     spark = df.sparkSession
 
     counts = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
+    stats = counts.agg(F.sum("_n").alias("total"), F.max("_n").alias("largest")).first()
+    total, largest = stats["total"] or 0, stats["largest"] or 0
     limit = max(group_limit, math.ceil(total / MAX_BUCKETS))
-    hot = counts.filter(F.col("_n") > limit).collect()
+    hot = counts.filter(F.col("_n") > limit).collect() if largest > limit else []
     if not hot:
         w = Window.partitionBy(*key_cols).orderBy(*order_cols)
         return df.withColumn(rank_col, F.row_number().over(w).cast("int"))
