@@ -63,3 +63,25 @@ def test_jdbc_round_trip_in_process(spark, tmp_path):
     out = str(tmp_path / "tables")
     write_tables({"users": df}, out, mode="overwrite")
     assert spark.read.parquet(f"{out}/users").count() == 1000
+
+
+def test_loads_are_rerun_safe(spark, sf001, tmp_path):
+    from billshift.plans.files import import_cards, import_nas, sync_deposits
+    from billshift.sinks.loads import append_new, write_snapshot
+
+    landing = spark.read.parquet(f"{sf001}/landing_lines.parquet")
+    cards = str(tmp_path / "cards")
+    first = append_new(import_cards(landing), cards, ["file_name", "line_no"]).count()
+    append_new(import_cards(landing), cards, ["file_name", "line_no"])
+    assert spark.read.parquet(cards).count() == first > 0
+
+    devices = str(tmp_path / "nas")
+    append_new(import_nas(landing), devices, ["nas_name", "nas_ip", "mac", "nas_identifier", "nas_describe"])
+    again = import_nas(landing, existing=spark.read.parquet(devices))
+    assert again.count() == 0
+
+    bills, changes = sync_deposits(landing, spark.read.parquet(f"{sf001}/target_users.parquet"), spark.read.parquet(f"{sf001}/target_bills.parquet"))
+    path = write_snapshot(bills, str(tmp_path / "bills"), "1")
+    write_snapshot(bills, str(tmp_path / "bills"), "1")
+    assert spark.read.parquet(path).count() == spark.read.parquet(f"{sf001}/target_bills.parquet").count()
+    assert changes.count() > 0
