@@ -170,8 +170,11 @@ def extract_ebs(tables: Mapping[str, DataFrame], as_of, excluded_tariff: int = 2
 UTM5_ZERO_DATE = "0000-00-00"
 
 
-def _period_date(c: str) -> object:
-    return lambda: F.coalesce(F.when(F.col(c) != 0, epoch_to_iso_date(c)), F.lit(UTM5_ZERO_DATE))
+def _period_date(c: str, zero_is_missing: bool = True) -> object:
+    """Billing-period date: NULL gives the zero date; so does 0 on MySQL, where it means 'unset'."""
+    if zero_is_missing:
+        return lambda: F.coalesce(F.when(F.col(c) != 0, epoch_to_iso_date(c)), F.lit(UTM5_ZERO_DATE))
+    return lambda: F.coalesce(epoch_to_iso_date(c), F.lit(UTM5_ZERO_DATE))
 
 
 def extract_utm5(tables: Mapping[str, DataFrame], postgres: bool = False, country_id: int = 804) -> DataFrame:
@@ -202,8 +205,8 @@ def extract_utm5(tables: Mapping[str, DataFrame], postgres: bool = False, countr
     fields = {
         "LOGIN": "login",
         "PASSWORD": "password",
-        "1.ACTIVATE": _period_date("_t_start_date"),
-        "1.EXPIRE": _period_date("_t_end_date"),
+        "1.ACTIVATE": _period_date("_t_start_date", zero_is_missing=not postgres),
+        "1.EXPIRE": _period_date("_t_end_date", zero_is_missing=not postgres),
         "1.CREDIT": "_a_credit",
         "1.GID": lambda: F.coalesce(F.col("_g_group_id"), F.lit(0)),
         "1.REGISTRATION": lambda: epoch_to_iso_date("create_date"),

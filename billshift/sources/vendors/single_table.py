@@ -178,12 +178,18 @@ def extract_bbilling(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _keyed(map_fields(tables["data"], BBILLING_FIELDS))
 
 
-def extract_easyhotspot(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Hotspot vouchers with the plan id looked up by plan name."""
+def _name_key(c, loose: bool):
+    """Plan names compare exactly, or (``loose``) ignoring case and trailing spaces as the source database does."""
+    col = F.col(c)
+    return F.lower(F.rtrim(col)) if loose else col
+
+
+def extract_easyhotspot(tables: Mapping[str, DataFrame], loose_names: bool = False) -> DataFrame:
+    """Hotspot vouchers with the plan id looked up by plan name (the lowest id for a repeated name)."""
     vouchers, plans = tables["voucher"], tables["billingplan"]
     # Plans are few; the join is left to the optimizer's size-checked broadcast.
-    plan_ids = plans.groupBy("name").agg(F.min("id").alias("_plan_id"))
-    joined = vouchers.join(plan_ids, vouchers["billingplan"] == plan_ids["name"], "left")
+    plan_ids = plans.groupBy(_name_key("name", loose_names).alias("_plan_name")).agg(F.min("id").alias("_plan_id"))
+    joined = vouchers.join(plan_ids, _name_key("billingplan", loose_names) == plan_ids["_plan_name"], "left")
     return _keyed(map_fields(joined, {"LOGIN": "username", "PASSWORD": "password", "4.TP_ID": "_plan_id"}))
 
 

@@ -156,3 +156,21 @@ def test_loads(spark):
     sectors = spark.createDataFrame([(7, "s7", "255.255.255.0", "10.1.2.0", "8.8.8.8", "10.1.2.1", 12, "eth0")], "sectorid long, sector string, mask string, subnet string, dns_serv string, routers string, vlanid int, iface string")
     pool = migrate_ip_pools(sectors).collect()[0]
     assert (pool["netmask"], pool["ip"], pool["gateway"], pool["comments"], pool["counts"]) == (4294967040, 167838208, 167838209, "eth0/7", 253)
+
+
+def test_easyhotspot_loose_plan_names(spark):
+    vouchers = spark.createDataFrame([("v1", "p", "day "), ("v2", "p", "DAY")], "username string, password string, billingplan string")
+    plans = spark.createDataFrame([(7, "Day"), (9, "Week")], "id long, name string")
+    exact = by_key(single_table.extract_easyhotspot({"voucher": vouchers, "billingplan": plans}))
+    loose = by_key(single_table.extract_easyhotspot({"voucher": vouchers, "billingplan": plans}, loose_names=True))
+    assert exact["v1"]["4.TP_ID"] is None and loose["v1"]["4.TP_ID"] == "7" and loose["v2"]["4.TP_ID"] == "7"
+
+
+def test_utm5_period_zero_dates(spark):
+    from billshift.sources.vendors.joined import _period_date
+
+    df = spark.createDataFrame([(0,), (None,), (86400,)], "d long")
+    mysql = [r[0] for r in df.select(_period_date("d")()).collect()]
+    pg = [r[0] for r in df.select(_period_date("d", zero_is_missing=False)()).collect()]
+    assert mysql == ["0000-00-00", "0000-00-00", "1970-01-02"]
+    assert pg == ["1970-01-01", "0000-00-00", "1970-01-02"]
