@@ -85,6 +85,30 @@ def drop_blank_values(df: DataFrame, cols, nul_led: bool = True) -> DataFrame:
     return df.withColumns(out)
 
 
+def clean_identifiers(
+    df: DataFrame,
+    logins: Sequence[str] = (),
+    contracts: Sequence[str] = (),
+    ips: Sequence[str] = (),
+    lower_logins: bool = False,
+    max_lengths: dict[str, int] | None = None,
+) -> DataFrame:
+    """White space out of logins (optionally lower-cased), '-' out of contract ids, ';' out of IPs,
+    and values cut to the target's column lengths (e.g. login 20, name 120, tariff name 60)."""
+    out = {}
+    for c in logins:
+        v = strip_white_space(F.col(f"`{c}`"))
+        out[c] = F.lower(v) if lower_logins else v
+    for c in contracts:
+        out[c] = F.replace(F.col(f"`{c}`"), F.lit("-"), F.lit(""))
+    for c in ips:
+        out[c] = F.replace(F.col(f"`{c}`"), F.lit(";"), F.lit(""))
+    df = df.withColumns(out) if out else df
+    if max_lengths:
+        df = df.withColumns({c: F.left(F.col(f"`{c}`"), F.lit(n)) for c, n in max_lengths.items()})
+    return df
+
+
 def fill_password(c, default: str = DEFAULT_PASSWORD, all_nul: bool = False):
     """The password, or ``default`` when falsy (and, with ``all_nul``, when made only of NUL)."""
     c = F.col(c) if isinstance(c, str) else c

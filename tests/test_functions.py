@@ -247,3 +247,11 @@ def test_cp1251_round_trip(spark):
     got = df.select(encoding.text_to_cp1251("v").alias("b")).select(encoding.cp1251_to_text("b"), "b").collect()
     assert [r[0] for r in got] == ["Привіт, Їжак Ґанок", "plain", "emoji ?", None]
     assert bytes(got[0][1]) == "Привіт, Їжак Ґанок".encode("cp1251")
+
+
+def test_clean_identifiers(spark):
+    from billshift.operators.accounts import clean_identifiers
+
+    df = spark.createDataFrame([(" Ab C ", "12-3-4", "10.0.0.1;", "x" * 30)], "login string, c string, ip string, name string")
+    got = clean_identifiers(df, logins=["login"], contracts=["c"], ips=["ip"], lower_logins=True, max_lengths={"name": 20}).first()
+    assert (got["login"], got["c"], got["ip"], got["name"]) == ("abc", "1234", "10.0.0.1", "x" * 20)
