@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from billshift.functions.net import ZERO_MAC, int_to_ip, is_canonical_mac, normalize_mac
 from billshift.functions.text import truthy
-from billshift.operators.accounts import duplicate_logins, exportable, holders, login_of
+from billshift.operators.accounts import duplicate_logins, holders, login_of
 from billshift.operators.address import ATTR_MAC, resolve_address
 from billshift.operators.attributes import latest_attribute_version
 
@@ -64,5 +64,3 @@ def account_quality_report(users: DataFrame, eav: DataFrame, streets: DataFrame)
     stacked = counts.select(F.explode(F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).cast("long").alias("subscribers")) for n in QUALITY_CHECKS])).alias("_c"))
     return stacked.select("_c.*")
 
-
-__all__ = ["ip_conflicts", "mac_conflicts", "account_quality_report", "latest_macs", "subscriber_ips", "exportable"]
