@@ -79,9 +79,24 @@ def first_dmy_date(c: Column | str) -> Column:
     )
 
 
+def utc_date(ts: Column | str, days_offset: int = 0) -> Column:
+    """'yyyy-mm-dd' of the UTC day of a timestamp (plus ``days_offset`` days), whatever the session zone."""
+    secs = F.unix_timestamp(col_(ts)) + F.lit(days_offset * 86400)
+    return epoch_to_iso_date(secs)
+
+
+def utc_datetime(ts: Column | str) -> Column:
+    """'yyyy-mm-dd hh:mm:ss' of a timestamp in UTC, whatever the session zone."""
+    secs = F.unix_timestamp(col_(ts))
+    of_day = F.pmod(secs, F.lit(86400))
+    parts = [F.lpad((of_day / 3600).cast("int").cast("string"), 2, "0"), F.lpad((of_day % 3600 / 60).cast("int").cast("string"), 2, "0"), F.lpad((of_day % 60).cast("string"), 2, "0")]
+    return F.concat(epoch_to_iso_date(secs), F.lit(" "), F.concat_ws(":", *parts))
+
+
 def first_of_next_month(ts: Column | str) -> Column:
-    """'yyyy-mm-01' of the month after a timestamp or date."""
-    return F.date_format(F.add_months(F.trunc(col_(ts).cast("date"), "MM"), 1), "yyyy-MM-dd")
+    """'yyyy-mm-01' of the UTC month after a timestamp."""
+    day = utc_date(ts).cast("date")
+    return F.add_months(F.trunc(day, "MM"), 1).cast("string")
 
 
 def stop_date(c: Column | str) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billshift.functions.dates import legacy_date
+from billshift.functions.dates import legacy_date, utc_date
 from billshift.functions.encoding import cp1251_to_text
 from billshift.functions.money import scale_fixed_point
 from billshift.functions.net import int_to_ip
@@ -122,10 +122,10 @@ def extract_carbon5(tables: Mapping[str, DataFrame], as_of, default_password: st
     fields = {
         "LOGIN": lambda: login,
         "PASSWORD": lambda: password,
-        "1.ACTIVATE": lambda: F.date_format(F.date_sub(F.col("_next_charge").cast("date"), ACTIVATION_LEAD_DAYS), "yyyy-MM-dd"),
+        "1.ACTIVATE": lambda: utc_date("_next_charge", -ACTIVATION_LEAD_DAYS),
         "1.REDUCTION": "_loy_name",
         "3.CONTRACT_ID": "CONTRACT_NUMBER",
-        "3.CONTRACT_DATE": lambda: F.date_format("CREATE_DATE", "yyyy-MM-dd"),
+        "3.CONTRACT_DATE": lambda: utc_date("CREATE_DATE"),
         "3.FIO": "NAME",
         "3._COUNTRY": "COUNTRY",
         "3._REGION": "REGION",

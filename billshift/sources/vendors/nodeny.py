@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billshift.functions.dates import epoch_to_iso_date
+from billshift.functions.dates import epoch_to_iso_date, utc_datetime
 from billshift.functions.masks import set_bit_positions
 from billshift.functions.net import int_to_ip
 from billshift.operators.address import split_city_street, street_id
@@ -175,7 +175,7 @@ def extract_nodeny(tables: Mapping[str, DataFrame], as_of, attributes: Mapping[i
         F.col("grp").cast("string").alias("1.GID"),
         F.col("discount").cast("string").alias("1.REDUCTION"),
         F.col("credit").cast("string").alias("1.CREDIT"),
-        F.date_format(F.col("credit_date"), "yyyy-MM-dd HH:mm:ss").alias("1.CREDIT_DATE"),
+        utc_datetime("credit_date").alias("1.CREDIT_DATE"),
         epoch_to_iso_date("contract_date").alias("3.CONTRACT_DATE"),
         F.col("contract").alias("3.CONTRACT_ID"),
         F.col("fio").alias("3.FIO"),
@@ -279,7 +279,7 @@ def extract_nodeny_plus(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.col("grp").cast("string").alias("1.GID"),
         F.col("discount").cast("string").alias("1.REDUCTION"),
         F.col("credit").cast("string").alias("1.CREDIT"),
-        F.date_format("credit_date", "yyyy-MM-dd HH:mm:ss").alias("1.CREDIT_DATE"),
+        utc_datetime("credit_date").alias("1.CREDIT_DATE"),
         epoch_to_iso_date("contract_date").alias("3.CONTRACT_DATE"),
         F.col("contract").alias("3.CONTRACT_ID"),
         F.col("fio").alias("3.FIO"),

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billshift.functions.dates import epoch_to_iso_date
+from billshift.functions.dates import epoch_to_iso_date, utc_date
 from billshift.operators.address import mailbox_name
 from billshift.sources.vendors.fieldmap import Const, key_records, map_fields
 
@@ -49,7 +49,7 @@ FREENIBS_FIELDS = {
 UNISYS_FIELDS = {
     "LOGIN": "name",
     "PASSWORD": Const("-"),
-    "1.ACTIVATE": lambda: F.date_format("allowsince", "yyyy-MM-dd"),
+    "1.ACTIVATE": lambda: utc_date("allowsince"),
     "1.REGISTRATION": "since",
     "3.ADDRESS_STREET": "address",
     "3.COMMENTS": "rem",

@@ -255,3 +255,18 @@ def test_clean_identifiers(spark):
     df = spark.createDataFrame([(" Ab C ", "12-3-4", "10.0.0.1;", "x" * 30)], "login string, c string, ip string, name string")
     got = clean_identifiers(df, logins=["login"], contracts=["c"], ips=["ip"], lower_logins=True, max_lengths={"name": 20}).first()
     assert (got["login"], got["c"], got["ip"], got["name"]) == ("abc", "1234", "10.0.0.1", "x" * 20)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Tokyo"])
+def test_utc_formatting_ignores_session_zone(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([(1700000000,), (86399,), (None,)], "s long").select(F.timestamp_seconds("s").alias("t"))
+        got = [tuple(r) for r in df.select(dates.utc_date("t"), dates.utc_datetime("t"), dates.utc_date("t", -30), dates.first_of_next_month("t")).collect()]
+        assert got == [
+            ("2023-11-14", "2023-11-14 22:13:20", "2023-10-15", "2023-12-01"),
+            ("1970-01-01", "1970-01-01 23:59:59", "1969-12-02", "1970-02-01"),
+            (None, None, None, None),
+        ]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -85,3 +85,29 @@ def test_loads_are_rerun_safe(spark, sf001, tmp_path):
     write_snapshot(bills, str(tmp_path / "bills"), "1")
     assert spark.read.parquet(path).count() == spark.read.parquet(f"{sf001}/target_bills.parquet").count()
     assert changes.count() > 0
+
+
+def test_jobs_do_not_depend_on_session_zone(spark, sf001):
+    from billshift.plans import ledger as ledger_jobs
+    from billshift.plans import nodeny, payments
+
+    jobs = [
+        subscribers.epoch_to_dates_job,
+        ledger_jobs.temporary_credit_job,
+        ledger_jobs.current_tariff_job,
+        ledger_jobs.next_tariff_job,
+        ledger_jobs.scheduled_tariff_change_job,
+        ledger_jobs.approx_monthly_payers_job,
+        ledger_jobs.ledger_monthly_totals_job,
+        payments.migrate_payments_job,
+        nodeny.nodeny_account_records_job,
+        nodeny.nodeny_import_file_job,
+    ]
+    utc = [rows(job(spark, sf001)) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        other = [rows(job(spark, sf001)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for job, a, b in zip(jobs, utc, other):
+        assert a == b, job.__name__
