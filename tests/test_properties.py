@@ -111,3 +111,17 @@ def test_jobs_do_not_depend_on_session_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     for job, a, b in zip(jobs, utc, other):
         assert a == b, job.__name__
+
+
+def test_jobs_do_not_depend_on_ansi_mode(spark, odd):
+    from billshift.plans import attributes, nodeny
+
+    jobs = [files.file_account_records_job, files.import_cards_job, files.ips_to_ints_job, attributes.resolve_address_job, subscribers.ints_to_ips_job, nodeny.nodeny_import_file_job]
+    ansi = [rows(job(spark, odd)) for job in jobs]
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        legacy = [rows(job(spark, odd)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    for job, a, b in zip(jobs, ansi, legacy):
+        assert a == b, job.__name__
