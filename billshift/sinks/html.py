@@ -74,5 +74,7 @@ def to_html_rows(accounts: DataFrame, header: str = "", default_password: str =
 
 def write_html(pieces: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the page range-partitioned in order: concatenating the part files in name order gives the page."""
-    pieces.orderBy("seq", "record_key").select("html").write.mode(mode).option("lineSep", "").text(path)
+    # Each piece ends with a line break, which the text writer adds back.
+    body = F.regexp_replace("html", "\n$", "").alias("html")
+    pieces.orderBy("seq", "record_key").select(body).write.mode(mode).text(path)
 

@@ -270,3 +270,23 @@ def test_utc_formatting_ignores_session_zone(spark, zone):
         ]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_written_files_keep_order(spark, tmp_path):
+    import glob
+
+    from billshift.sinks.html import write_html
+    from billshift.sinks.import_lines import write_import_file
+
+    # Made-up logins, including ones whose byte order differs from numeric order.
+    logins = ["10", "9", "b", "A", "ж", "a"]
+    df = spark.createDataFrame([(lg, "p", "x") for lg in logins], "login string, password string, `3.FIO` string").repartition(3)
+    out = str(tmp_path / "import")
+    write_import_file(to_import_lines(df), out)
+    lines = [line for f in sorted(glob.glob(f"{out}/part-*")) for line in open(f, encoding="utf-8").read().splitlines()]
+    assert [line.split("\t")[0] for line in lines] == sorted(logins, key=lambda s: s.encode())
+    page = str(tmp_path / "page")
+    write_html(to_html_rows(df), page)
+    text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{page}/part-*")))
+    assert text.startswith("<table border=1>") and text.endswith("</table>\n")
+    assert text.index("<td>10</td>") < text.index("<td>9</td>") < text.index("<td>A</td>")
