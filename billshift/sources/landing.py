@@ -33,7 +33,7 @@ def read_landing_files(spark: SparkSession, paths: str | Sequence[str], kind: st
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
-        F.encode("value", "UTF-8").alias("line"),
+        F.col("value").cast("binary").alias("line"),
     )
     # A very large file is split across tasks instead of numbered in one.
     numbered = rank_within(raw, ["file_name"], ["_block", "_seq"], rank_col="line_no", group_limit=group_limit)

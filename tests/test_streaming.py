@@ -85,3 +85,15 @@ def test_payments_load_with_bounded_redelivery(spark, sf001, tmp_path):
     loaded = read_loaded_payments(spark, out)
     expected = migrate_payments(spark.read.parquet(f"{sf001}/pays.parquet"), users, targets)
     assert rows(loaded) == rows(expected)
+
+
+def test_read_delimited_mixed_encodings(spark, tmp_path):
+    from billshift.sources.landing import read_delimited
+
+    folder = tmp_path / "subs"
+    folder.mkdir()
+    # Made-up subscriber lines: UTF-8, Windows-1251, quoted cells, CRLF, a surplus and a missing cell.
+    data = "u1\t\"Іван\"\t10\r\n".encode() + "u2\tПетро\t20\textra\n".encode("cp1251") + b"u3\t'x'\n"
+    (folder / "s.tsv").write_bytes(data)
+    got = sorted(tuple(r) for r in read_delimited(spark, str(folder), ["login", "fio", "sum"]).select("line_no", "login", "fio", "sum").collect())
+    assert got == [(1, "u1", "Іван", "10"), (2, "u2", "Петро", "20"), (3, "u3", "x", None)]
