@@ -216,3 +216,9 @@ def login_match_report(users: DataFrame, target_users: DataFrame) -> DataFrame:
     spark = users.sparkSession
     labels = spark.createDataFrame([(o,) for o in LOGIN_OUTCOMES], "outcome string")
     return labels.join(counted, "outcome", "left").select("outcome", F.coalesce("subscribers", F.lit(0)).cast("long").alias("subscribers"))
+
+
+def target_users_without_source(users: DataFrame, target_users: DataFrame) -> DataFrame:
+    """Target users whose login no source subscriber holds exactly (candidates for clean-up before loading)."""
+    names = users.select(F.col("name").alias("_name")).filter(F.col("_name").isNotNull()).distinct()
+    return target_users.join(names, target_users["id"] == names["_name"], "left_anti").select("uid", "id", "bill_id")

@@ -250,3 +250,26 @@ def file_import_file_job(spark: SparkSession, base: str) -> DataFrame:
     from billshift.sinks.import_lines import to_import_lines
 
     return to_import_lines(file_accounts(_landing(spark, base)), key="login")
+
+
+def deposit_sync_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each bill a deposit sync changes: login, uid, bill id and the new deposit."""
+    _, changes = sync_deposits(_landing(spark, base), table(spark, base, "target_users"), table(spark, base, "target_bills"))
+    return changes
+
+
+DEPOSIT_SYNC_REPORT_SQL = r"""
+WITH l AS (
+  SELECT file_name, line_no, regexp_replace(decode(line), '\r$', '') AS t FROM landing_lines WHERE kind = 'deposits'),
+c AS (
+  SELECT file_name, line_no, regexp_replace(split_part(t, chr(9), 1), '\s', '', 'g') AS login,
+         CASE WHEN strpos(t, chr(9)) > 0 THEN split_part(t, chr(9), 2) END AS raw FROM l),
+w AS (
+  SELECT login, arg_max(raw, (file_name, line_no)) AS raw FROM c WHERE login <> '' GROUP BY login),
+v AS (
+  SELECT login, CASE WHEN regexp_full_match(replace(raw, ',', '.'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                     THEN CAST(replace(raw, ',', '.') AS DECIMAL(20,6)) END AS deposit FROM w)
+SELECT v.login, u.uid, b.id AS bill_id, v.deposit
+FROM v JOIN target_users u ON u.id = v.login JOIN target_bills b ON b.uid = u.uid
+WHERE v.deposit IS NOT NULL
+"""

@@ -202,3 +202,13 @@ WITH o AS (
 labels(outcome) AS (VALUES ('no_login'), ('exact'), ('after_cleaning'), ('none'))
 SELECT l.outcome, count(o.outcome) AS subscribers FROM labels l LEFT JOIN o ON o.outcome = l.outcome GROUP BY l.outcome
 """
+
+
+def target_users_without_source_job(spark: SparkSession, base: str) -> DataFrame:
+    """Target users that no source subscriber maps to by exact login."""
+    return accounts.target_users_without_source(_users(spark, base), table(spark, base, "target_users"))
+
+
+TARGET_USERS_WITHOUT_SOURCE_SQL = """
+SELECT t.uid, t.id, t.bill_id FROM target_users t WHERE NOT EXISTS (SELECT 1 FROM users u WHERE u.name = t.id)
+"""

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from util import rows, same
 
-from billshift.plans import attributes, checks, ledger, nodeny, payments, subscribers
+from billshift.plans import attributes, checks, files, ledger, nodeny, payments, subscribers
 
 TABLES = ("users", "dopvalues", "pays", "tariff_log", "plans2", "plans3", "user_grp", "p_street", "landing_lines", "target_users", "target_bills")
 
@@ -47,6 +47,8 @@ CASES = {
     "migration_money_check": (payments.migration_money_check_job, payments.MIGRATION_MONEY_CHECK_SQL),
     "opening_payments": (payments.opening_payments_job, payments.OPENING_PAYMENTS_SQL),
     "ip_conflicts": (checks.ip_conflicts_job, checks.IP_CONFLICTS_SQL),
+    "deposit_sync_report": (files.deposit_sync_report_job, files.DEPOSIT_SYNC_REPORT_SQL),
+    "target_users_without_source": (subscribers.target_users_without_source_job, subscribers.TARGET_USERS_WITHOUT_SOURCE_SQL),
     "mac_conflicts": (checks.mac_conflicts_job, checks.MAC_CONFLICTS_SQL),
     "account_quality_report": (checks.account_quality_report_job, checks.ACCOUNT_QUALITY_REPORT_SQL),
     "nodeny_account_records": (nodeny.nodeny_account_records_job, nodeny.NODENY_ACCOUNT_RECORDS_SQL),
