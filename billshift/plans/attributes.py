@@ -211,3 +211,16 @@ SELECT parent_id, dopfield_id, v AS value,
   CASE WHEN dopfield_id = 38 THEN replace(replace(split_part(v, ' ', 1), ',', '.'), '-', '') END AS speed_text
 FROM t
 """
+
+
+SPLIT_FULL_ADDRESS_SQL = (
+    "WITH l AS ("
+    + LATEST_SQL
+    + r""")
+SELECT parent_id, field_value AS address,
+  CASE WHEN regexp_matches(field_value, '(.+) (.+)/(.{0,10})') THEN regexp_extract(field_value, '(.+) (.+)/(.{0,10})', 1) ELSE field_value END AS street,
+  CASE WHEN regexp_matches(field_value, '(.+) (.+)/(.{0,10})') THEN regexp_extract(field_value, '(.+) (.+)/(.{0,10})', 2) END AS build,
+  CASE WHEN regexp_matches(field_value, '(.+) (.+)/(.{0,10})') THEN NULLIF(regexp_extract(field_value, '(.+) (.+)/(.{0,10})', 3), '') END AS flat
+FROM l WHERE dopfield_id = 17
+"""
+)

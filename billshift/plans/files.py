@@ -273,3 +273,56 @@ SELECT v.login, u.uid, b.id AS bill_id, v.deposit
 FROM v JOIN target_users u ON u.id = v.login JOIN target_bills b ON b.uid = u.uid
 WHERE v.deposit IS NOT NULL
 """
+
+
+_UTF8_LINES_SQL = r"""
+SELECT file_name, line_no, regexp_replace(decode(line), '\r$', '') AS t FROM landing_lines WHERE kind = '{kind}'
+"""
+
+IMPORT_CARDS_SQL = (
+    "WITH l AS ("
+    + _UTF8_LINES_SQL.format(kind="cards")
+    + r"""),
+c AS (SELECT file_name, line_no, string_split(t, ',') AS s FROM l WHERE line_no > 1 AND t <> ''),
+d AS (SELECT *, coalesce(s[4], '') AS c3, coalesce(s[6], '') AS c5, coalesce(s[8], '') AS c7 FROM c)
+SELECT file_name, line_no, coalesce(s[1], '') AS number, '' AS serial, 1::INTEGER AS aid,
+  CASE WHEN regexp_matches(c5, '[0-9]{2}\.[0-9]{2}\.[0-9]{4}')
+       THEN regexp_extract(c5, '([0-9]{2})\.([0-9]{2})\.([0-9]{4})', 3) || '-' || regexp_extract(c5, '([0-9]{2})\.([0-9]{2})\.([0-9]{4})', 2)
+            || '-' || regexp_extract(c5, '([0-9]{2})\.([0-9]{2})\.([0-9]{4})', 1)
+       ELSE '0000-00-00' END AS expire,
+  CASE WHEN regexp_full_match(c3, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(c3 AS DECIMAL(20,6)) END AS sum,
+  coalesce(s[3], '') AS pin, TIMESTAMPTZ '2026-10-01 00:00:00+00' AS created,
+  CASE WHEN strlen(c7) > 6 THEN 1 ELSE 0 END::INTEGER AS status
+FROM d
+"""
+)
+
+IPS_TO_INTS_SQL = (
+    "WITH l AS ("
+    + _UTF8_LINES_SQL.format(kind="nas")
+    + r"""),
+c AS (SELECT file_name, line_no, string_split(t, chr(9))[2] AS nas_ip FROM l WHERE t <> ''),
+p AS (SELECT *, CASE WHEN regexp_full_match(nas_ip, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')
+                     THEN list_transform(string_split(nas_ip, '.'), lambda x: CAST(x AS BIGINT)) END AS o FROM c)
+SELECT file_name, line_no, nas_ip,
+  CASE WHEN o IS NOT NULL AND list_max(o) <= 255 THEN o[1] * 16777216 + o[2] * 65536 + o[3] * 256 + o[4] END AS ip_int
+FROM p
+"""
+)
+
+MIKROTIK_SECRETS_SQL = (
+    "WITH l AS ("
+    + _UTF8_LINES_SQL.format(kind="ppp_secrets")
+    + r"""),
+c AS (
+  SELECT file_name, line_no, CAST(regexp_extract(t, '^\s{0,2}([0-9]+)\s+;;;\s+(.+)$', 1) AS INTEGER) AS number,
+         regexp_replace(regexp_extract(t, '^\s{0,2}([0-9]+)\s+;;;\s+(.+)$', 2), '\s+$', '') AS comment
+  FROM l WHERE regexp_matches(t, '^\s{0,2}([0-9]+)\s+;;;\s+(.+)$')),
+s AS (
+  SELECT file_name, line_no, regexp_extract(t, '^\s+(\w+)\s+(\w+)\s+(.+)\s+(\w+)\s+([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})\s*$',
+         ['login', 'service', 'password', 'profile', 'ip']) AS g
+  FROM l WHERE regexp_matches(t, '^\s+(\w+)\s+(\w+)\s+(.+)\s+(\w+)\s+([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})\s*$'))
+SELECT c.file_name, c.number, c.comment, s.g.login, s.g.service, s.g.password, s.g.profile, s.g.ip
+FROM c JOIN s ON s.file_name = c.file_name AND s.line_no = c.line_no + 1
+"""
+)

@@ -48,6 +48,10 @@ CASES = {
     "opening_payments": (payments.opening_payments_job, payments.OPENING_PAYMENTS_SQL),
     "ip_conflicts": (checks.ip_conflicts_job, checks.IP_CONFLICTS_SQL),
     "deposit_sync_report": (files.deposit_sync_report_job, files.DEPOSIT_SYNC_REPORT_SQL),
+    "import_cards": (files.import_cards_job, files.IMPORT_CARDS_SQL),
+    "ips_to_ints": (files.ips_to_ints_job, files.IPS_TO_INTS_SQL),
+    "mikrotik_secrets": (files.mikrotik_secrets_job, files.MIKROTIK_SECRETS_SQL),
+    "split_full_address": (attributes.split_full_address_job, attributes.SPLIT_FULL_ADDRESS_SQL),
     "target_users_without_source": (subscribers.target_users_without_source_job, subscribers.TARGET_USERS_WITHOUT_SOURCE_SQL),
     "mac_conflicts": (checks.mac_conflicts_job, checks.MAC_CONFLICTS_SQL),
     "account_quality_report": (checks.account_quality_report_job, checks.ACCOUNT_QUALITY_REPORT_SQL),
