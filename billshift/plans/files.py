@@ -326,3 +326,11 @@ SELECT c.file_name, c.number, c.comment, s.g.login, s.g.service, s.g.password, s
 FROM c JOIN s ON s.file_name = c.file_name AND s.line_no = c.line_no + 1
 """
 )
+
+SYNC_DEPOSITS_SQL = (
+    DEPOSIT_SYNC_REPORT_SQL.split("SELECT v.login, u.uid")[0]
+    + r"""SELECT b.id, b.uid, CAST(coalesce(p.deposit, b.deposit) AS DECIMAL(20,6)) AS deposit, b.registration, p.uid IS NOT NULL AS changed
+FROM target_bills b LEFT JOIN (
+  SELECT u.uid, v.deposit FROM v JOIN target_users u ON u.id = v.login WHERE v.deposit IS NOT NULL) p ON p.uid = b.uid
+"""
+)

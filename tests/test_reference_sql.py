@@ -49,6 +49,7 @@ CASES = {
     "ip_conflicts": (checks.ip_conflicts_job, checks.IP_CONFLICTS_SQL),
     "deposit_sync_report": (files.deposit_sync_report_job, files.DEPOSIT_SYNC_REPORT_SQL),
     "import_cards": (files.import_cards_job, files.IMPORT_CARDS_SQL),
+    "sync_deposits": (files.sync_deposits_job, files.SYNC_DEPOSITS_SQL),
     "ips_to_ints": (files.ips_to_ints_job, files.IPS_TO_INTS_SQL),
     "mikrotik_secrets": (files.mikrotik_secrets_job, files.MIKROTIK_SECRETS_SQL),
     "split_full_address": (attributes.split_full_address_job, attributes.SPLIT_FULL_ADDRESS_SQL),
