@@ -212,3 +212,10 @@ def target_users_without_source_job(spark: SparkSession, base: str) -> DataFrame
 TARGET_USERS_WITHOUT_SOURCE_SQL = """
 SELECT t.uid, t.id, t.bill_id FROM target_users t WHERE NOT EXISTS (SELECT 1 FROM users u WHERE u.name = t.id)
 """
+
+
+USED_FIELDS_SQL = """
+WITH c AS (SELECT count(COLUMNS(*)) FROM users),
+u AS (UNPIVOT c ON COLUMNS(*) INTO NAME field VALUE n)
+SELECT field, (row_number() OVER (ORDER BY field))::INTEGER AS position FROM u WHERE n > 0
+"""

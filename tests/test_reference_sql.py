@@ -23,6 +23,7 @@ CASES = {
     "suffix_duplicate_logins": (subscribers.suffix_duplicate_logins_job, subscribers.SUFFIX_DUPLICATE_LOGINS_SQL),
     "limit_accounts": (subscribers.limit_accounts_job, subscribers.LIMIT_ACCOUNTS_SQL),
     "export_summary": (subscribers.export_summary_job, subscribers.EXPORT_SUMMARY_SQL),
+    "used_fields": (subscribers.used_fields_job, subscribers.USED_FIELDS_SQL),
     "resolve_logins": (subscribers.resolve_logins_job, subscribers.RESOLVE_LOGINS_SQL),
     "login_match_report": (subscribers.login_match_report_job, subscribers.LOGIN_MATCH_REPORT_SQL),
     "latest_attribute_version": (attributes.latest_attribute_version_job, attributes.LATEST_ATTRIBUTE_VERSION_SQL),
