@@ -6,18 +6,22 @@ saved in the checkpoint). In update mode each micro-batch emits only the keys
 it touched, with their current latest value; these are written to their own
 folder ``batch_id=<n>`` with overwrite, so a replayed batch replaces its own
 output. A late row with a smaller line_id leaves the state as it was, so the
-emitted value is unchanged. Reading the table reduces the change folders to
-the latest row per key; :func:`compact_latest_attributes` folds them into one
-snapshot.
+emitted value is unchanged. Every ``compact_every`` batches the table so far
+is folded into ``_snapshots/upto=<batch>``; reading takes the newest snapshot
+plus only the change folders written after it (pruned by batch id), so reads
+stay bounded however long the stream runs.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billshift.operators.attributes import latest_attribute_version
+from billshift.sinks.loads import read_if_present
 
 DOPVALUES_SCHEMA = "line_id bigint, parent_id bigint, dopfield_id int, field_value string"
 
@@ -36,6 +40,7 @@ def start_attribute_upsert(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start maintaining the latest-value table at ``table`` from attribute files under ``source_path``."""
     reader = spark.readStream.schema(DOPVALUES_SCHEMA)
@@ -47,16 +52,43 @@ def start_attribute_upsert(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            # A replayed batch rewrites the same snapshot from the same inputs.
+            read_latest_attributes(spark, table, upto=batch_id).write.mode("overwrite").parquet(f"{table}/_snapshots/upto={batch_id}")
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_latest_attributes(spark: SparkSession, table: str) -> DataFrame:
-    """The maintained table: one row per (parent_id, dopfield_id) with the greatest line_id."""
-    changes = spark.read.parquet(table).drop("batch_id")
-    return latest_attribute_version(changes).select("parent_id", "dopfield_id", "line_id", "field_value")
+COLUMNS = ("parent_id", "dopfield_id", "line_id", "field_value")
+
+
+def _latest_snapshot(spark: SparkSession, table: str, upto: int | None) -> int | None:
+    """Batch id of the newest complete snapshot at or before ``upto`` (from the snapshot folder names)."""
+    snapshots = read_if_present(spark, f"{table}/_snapshots")
+    if snapshots is None:
+        return None
+    found = [int(m.group(1)) for f in snapshots.inputFiles() if (m := re.search(r"/upto=(\d+)/", f))]
+    found = [b for b in found if upto is None or b <= upto]
+    return max(found) if found else None
+
+
+def read_latest_attributes(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """The maintained table: one row per (parent_id, dopfield_id) with the greatest line_id.
+
+    ``upto`` limits the read to batches up to that id.
+    """
+    snap = _latest_snapshot(spark, table, upto)
+    changes = spark.read.parquet(table)
+    if snap is not None:
+        changes = changes.filter(F.col("batch_id") > snap)
+    if upto is not None:
+        changes = changes.filter(F.col("batch_id") <= upto)
+    rows = changes.select(*COLUMNS)
+    if snap is not None:
+        rows = rows.unionByName(spark.read.parquet(f"{table}/_snapshots/upto={snap}").select(*COLUMNS))
+    return latest_attribute_version(rows).select(*COLUMNS)
 
 
 def compact_latest_attributes(spark: SparkSession, table: str, out: str) -> None:

@@ -52,10 +52,12 @@ def test_attribute_upsert_ignores_late_rows(spark, sf001, tmp_path):
     start_attribute_upsert(spark, str(src), table, ckpt).awaitTermination()
     for i in range(1, len(chunks)):
         pq.write_table(chunks[i], src / f"part-{i}.parquet")
-    start_attribute_upsert(spark, str(src), table, ckpt, max_files_per_trigger=1).awaitTermination()
+    start_attribute_upsert(spark, str(src), table, ckpt, max_files_per_trigger=1, compact_every=2).awaitTermination()
     got = read_latest_attributes(spark, table)
     want = latest_attribute_version(spark.read.parquet(f"{sf001}/dopvalues.parquet")).select("parent_id", "dopfield_id", "line_id", "field_value")
     assert rows(got) == rows(want)
+    # Reads after a snapshot combine it with later batches only; earlier states stay readable.
+    assert rows(read_latest_attributes(spark, table, upto=0)) == rows(latest_attribute_version(spark.read.parquet(str(src / "part-0.parquet"))).select("parent_id", "dopfield_id", "line_id", "field_value"))
 
 
 def test_read_landing_files_keeps_line_order(spark, tmp_path):
