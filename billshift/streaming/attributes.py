@@ -55,6 +55,9 @@ def start_attribute_upsert(
         if compact_every and (batch_id + 1) % compact_every == 0:
             # A replayed batch rewrites the same snapshot from the same inputs.
             read_latest_attributes(spark, table, upto=batch_id).write.mode("overwrite").parquet(f"{table}/_snapshots/upto={batch_id}")
+            # The marker is written only after the snapshot's job has committed.
+            marker = spark.range(1).select(F.lit(batch_id).cast("long").alias("upto"))
+            marker.write.mode("overwrite").parquet(f"{table}/_snapshots_done/upto={batch_id}")
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -65,11 +68,11 @@ COLUMNS = ("parent_id", "dopfield_id", "line_id", "field_value")
 
 
 def _latest_snapshot(spark: SparkSession, table: str, upto: int | None) -> int | None:
-    """Batch id of the newest complete snapshot at or before ``upto`` (from the snapshot folder names)."""
-    snapshots = read_if_present(spark, f"{table}/_snapshots")
-    if snapshots is None:
+    """Batch id of the newest snapshot at or before ``upto`` whose completion marker exists."""
+    markers = read_if_present(spark, f"{table}/_snapshots_done")
+    if markers is None:
         return None
-    found = [int(m.group(1)) for f in snapshots.inputFiles() if (m := re.search(r"/upto=(\d+)/", f))]
+    found = [int(m.group(1)) for f in markers.inputFiles() if (m := re.search(r"/upto=(\d+)/", f))]
     found = [b for b in found if upto is None or b <= upto]
     return max(found) if found else None
 
