@@ -4,8 +4,7 @@ Every used field (present in some account) gets a column; every account gets
 a row with a cell per used field, empty where absent. Dates are normalised and
 the text NULL removed, but the numeric checks and tariff remapping of the
 import file are not applied, so whoever checks the page sees the values as
-extracted. Values
-are HTML-escaped.
+extracted. Values are HTML-escaped.
 """
 
 from __future__ import annotations
