@@ -334,3 +334,67 @@ FROM target_bills b LEFT JOIN (
   SELECT u.uid, v.deposit FROM v JOIN target_users u ON u.id = v.login WHERE v.deposit IS NOT NULL) p ON p.uid = b.uid
 """
 )
+
+
+# Code points of the Windows-1251 characters for bytes 0x80..0xFF, from Python's codec.
+_CP1251_POINTS = [ord(c) for c in bytes(range(0x80, 0x100)).decode("cp1251", errors="replace")]
+_BYTE_AT = "CAST('0x' || substr(hx, 2 * i + 1, 2) AS INTEGER)"
+
+DECODED_LINES_SQL = f"""
+SELECT file_name, line_no, kind,
+  CASE WHEN u IS NOT NULL THEN 'utf-8' ELSE 'windows-1251' END AS encoding,
+  regexp_replace(coalesce(u, list_aggregate(list_transform(range(0, octet_length(line)),
+      lambda i: chr(CASE WHEN {_BYTE_AT} < 128 THEN {_BYTE_AT} ELSE {_CP1251_POINTS}[{_BYTE_AT} - 127] END)), 'string_agg', '')), '\\r$', '') AS text
+FROM (SELECT file_name, line_no, kind, line, try(decode(line)) AS u, hex(line) AS hx FROM landing_lines)
+"""
+
+REPAIR_ENCODING_SQL = DECODED_LINES_SQL
+
+_ACCOUNT_CELL_SQL = (
+    "WITH d AS ("
+    + DECODED_LINES_SQL
+    + r"""),
+c AS (SELECT file_name, line_no, string_split(text, chr(9)) AS s FROM d WHERE kind = 'accounts'),
+q AS (SELECT file_name, line_no,
+        regexp_replace(regexp_replace(s[11], '^[''"]', ''), '[''"]$', '') AS registration,
+        regexp_replace(regexp_replace(s[8], '^[''"]', ''), '[''"]$', '') AS sum
+      FROM c)
+"""
+)
+
+LEGACY_DATES_SQL = (
+    _ACCOUNT_CELL_SQL
+    + r"""SELECT file_name, line_no, registration,
+  CASE WHEN regexp_full_match(registration, '[0-9]{2}\.[0-9]{2}\.[0-9]{4}')
+         THEN substr(registration, 7, 4) || '-' || substr(registration, 4, 2) || '-' || substr(registration, 1, 2)
+       WHEN regexp_full_match(registration, '[0-9]{2}\.[0-9]{2}\.[0-9]{2}')
+         THEN CASE WHEN CAST(substr(registration, 7, 2) AS INTEGER) > 30 THEN '19' ELSE '20' END
+              || substr(registration, 7, 2) || '-' || substr(registration, 4, 2) || '-' || substr(registration, 1, 2)
+       ELSE registration END AS iso
+FROM q
+"""
+)
+
+EXPORT_DATES_SQL = (
+    _ACCOUNT_CELL_SQL
+    + r"""SELECT file_name, line_no, registration,
+  CASE WHEN registration IS NULL OR registration = '' OR registration = '0' THEN NULL
+       WHEN regexp_matches(registration, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN substr(registration, 1, 10)
+       WHEN regexp_matches(registration, '^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+         THEN regexp_extract(registration, '^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})', 3) || '-'
+              || lpad(regexp_extract(registration, '^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})', 2), 2, '0') || '-'
+              || lpad(regexp_extract(registration, '^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})', 1), 2, '0')
+       ELSE registration END AS export
+FROM q
+"""
+)
+
+EXPORT_VALUES_SQL = (
+    _ACCOUNT_CELL_SQL
+    + r"""SELECT file_name, line_no, sum,
+  CASE WHEN sum IS NULL OR sum = '' OR sum = '0' OR NOT regexp_matches(sum, '[0-9]') THEN NULL
+       WHEN replace(sum, 'NULL', '') IN ('', '0') THEN NULL
+       ELSE replace(sum, 'NULL', '') END AS export
+FROM q
+"""
+)

@@ -50,6 +50,10 @@ CASES = {
     "ip_conflicts": (checks.ip_conflicts_job, checks.IP_CONFLICTS_SQL),
     "deposit_sync_report": (files.deposit_sync_report_job, files.DEPOSIT_SYNC_REPORT_SQL),
     "import_cards": (files.import_cards_job, files.IMPORT_CARDS_SQL),
+    "repair_encoding": (files.repair_encoding_job, files.REPAIR_ENCODING_SQL),
+    "legacy_dates": (files.legacy_dates_job, files.LEGACY_DATES_SQL),
+    "export_dates": (files.export_dates_job, files.EXPORT_DATES_SQL),
+    "export_values": (files.export_values_job, files.EXPORT_VALUES_SQL),
     "sync_deposits": (files.sync_deposits_job, files.SYNC_DEPOSITS_SQL),
     "ips_to_ints": (files.ips_to_ints_job, files.IPS_TO_INTS_SQL),
     "mikrotik_secrets": (files.mikrotik_secrets_job, files.MIKROTIK_SECRETS_SQL),
