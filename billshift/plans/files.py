@@ -398,3 +398,44 @@ EXPORT_VALUES_SQL = (
 FROM q
 """
 )
+
+
+def _file_cell_sql(i: int) -> str:
+    """A cell of an account line: quotes cut, then a whole dd.mm.yyyy or dd-mm-yyyy turned into ISO."""
+    cut = f"regexp_replace(regexp_replace(s[{i}], '^[''\"]', ''), '[''\"]$', '')"
+    iso = f"substr({cut}, 7, 4) || '-' || substr({cut}, 4, 2) || '-' || substr({cut}, 1, 2)"
+    return (
+        f"CASE WHEN regexp_full_match({cut}, '[0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{4}}') OR regexp_full_match({cut}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') "
+        f"THEN {iso} ELSE {cut} END"
+    )
+
+
+_QUAD = r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
+_MASK = "(4294967296 - CAST(pow(2, 32 - n) AS BIGINT))"
+
+FILE_ACCOUNT_RECORDS_SQL = (
+    "WITH d AS ("
+    + DECODED_LINES_SQL
+    + "), c AS (SELECT file_name, line_no, string_split(text, chr(9)) AS s FROM d WHERE kind = 'accounts'), q AS (SELECT file_name, line_no, "
+    + ", ".join(f"{_file_cell_sql(i + 1)} AS {name}" for i, name in enumerate(("contract_id", "fio", "login", "password", "street", "ip", "comments", "sum", "tp", "phone", "registration", "nas_port")))
+    + " FROM c), "
+    + rf"""t AS (SELECT tp, (row_number() OVER (ORDER BY min(file_name), arg_min(line_no, (file_name, line_no))) * 10)::INTEGER AS tp_num
+      FROM q WHERE tp IS NOT NULL GROUP BY tp),
+r AS (
+  SELECT regexp_replace(login, '\s', '', 'g') AS login, password, replace(contract_id, '-', '') AS contract_id, fio, street, comments,
+    CASE WHEN regexp_full_match(replace(sum, ',', '.'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(replace(sum, ',', '.') AS DECIMAL(20,6)) END AS sum,
+    CASE WHEN regexp_matches(ip, '({_QUAD})/([0-9]+)') THEN regexp_extract(ip, '({_QUAD})/([0-9]+)', 1) ELSE NULLIF(regexp_extract(ip, '{_QUAD}'), '') END AS ip_addr,
+    CASE WHEN regexp_matches(ip, '({_QUAD})/([0-9]+)') THEN TRY_CAST(regexp_extract(ip, '({_QUAD})/([0-9]+)', 2) AS INTEGER) END AS n,
+    tp AS tp_name, NULLIF(regexp_extract(phone, '_(.+)$', 1), '') AS cel_phone,
+    replace(CASE WHEN regexp_extract(phone, '_(.+)$', 1) <> '' THEN regexp_replace(phone, '_(.+)$', '') ELSE phone END, ',', '') AS phone,
+    registration, nas_port,
+    CASE WHEN strpos(nas_port, '#') > 0 THEN string_split(nas_port, '#')[1] END AS nas_ip,
+    CASE WHEN strpos(nas_port, '#') > 0 THEN string_split(nas_port, '#')[2] END AS port,
+    row_number() OVER (PARTITION BY regexp_replace(login, '\s', '', 'g') ORDER BY file_name DESC, line_no DESC) AS rn
+  FROM q WHERE login IS NOT NULL AND regexp_replace(login, '\s', '', 'g') <> '')
+SELECT r.login, r.password, r.contract_id, r.fio, r.street, r.ip_addr AS ip,
+  CASE WHEN n BETWEEN 0 AND 32 THEN concat_ws('.', ({_MASK} // 16777216)::VARCHAR, ({_MASK} // 65536 % 256)::VARCHAR, ({_MASK} // 256 % 256)::VARCHAR, ({_MASK} % 256)::VARCHAR) END AS netmask,
+  r.comments, r.sum, r.tp_name, t.tp_num, r.phone, r.cel_phone, r.registration, r.nas_port, r.nas_ip, r.port
+FROM r LEFT JOIN t ON t.tp = r.tp_name WHERE rn = 1
+"""
+)

@@ -51,6 +51,7 @@ CASES = {
     "deposit_sync_report": (files.deposit_sync_report_job, files.DEPOSIT_SYNC_REPORT_SQL),
     "import_cards": (files.import_cards_job, files.IMPORT_CARDS_SQL),
     "repair_encoding": (files.repair_encoding_job, files.REPAIR_ENCODING_SQL),
+    "file_account_records": (files.file_account_records_job, files.FILE_ACCOUNT_RECORDS_SQL),
     "legacy_dates": (files.legacy_dates_job, files.LEGACY_DATES_SQL),
     "export_dates": (files.export_dates_job, files.EXPORT_DATES_SQL),
     "export_values": (files.export_values_job, files.EXPORT_VALUES_SQL),
