@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from billshift.llm.arrays import run_hashes, sliding_min, text_chunks, window_hashes
 from billshift.llm.storage import stored
 
-#: Symbols of the segments that one shard indexes. An anchor with more is split by whole windows.
-SHARD_SYMBOLS = 1_500_000
+#: Tasks that shards are dealt to at most; each takes one shard after another.
+SHARD_TASKS = 10_000
 _POSITION_BITS = np.uint64(28)
 
 
@@ -34,7 +34,8 @@ class Repeats:
     hashes otherwise. ``find`` takes a shard: all symbols, the position of every
     window's first symbol, the number of its copies and its place in corpus
     order; it tells which windows are repeated. With ``keep_first`` the first
-    occurrence of a passage doesn't count as repeated.
+    occurrence of a passage doesn't count as repeated. A shard has about
+    ``shard_symbols`` symbols; an anchor with more is split by whole windows.
     """
 
     symbols: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -42,6 +43,7 @@ class Repeats:
     window: int
     gram: int
     keep_first: bool
+    shard_symbols: int
     by_byte: bool = False
 
 
@@ -152,13 +154,14 @@ def repeated_windows(documents: DataFrame, kind: Repeats) -> DataFrame:
     shared = groups.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"), F.sum(F.col("windows") + kind.window - 1).alias("symbols")).filter("contents > 1")
     wanted = stored(groups.join(shared, "anchor").select("anchor", "first.*", "copies", "windows", "symbols"), "segments")
 
-    shards = (wanted.agg(F.sum(F.col("windows") + kind.window - 1)).first()[0] or 0) // SHARD_SYMBOLS + 1
-    shard = F.when(F.col("symbols") > SHARD_SYMBOLS, F.lit(-1)).otherwise(F.pmod("anchor", F.lit(shards))).cast("long")
+    shards = (wanted.agg(F.sum(F.col("windows") + kind.window - 1)).first()[0] or 0) // kind.shard_symbols + 1
+    shard = F.when(F.col("symbols") > kind.shard_symbols, F.lit(-1)).otherwise(F.pmod("anchor", F.lit(shards))).cast("long")
     lists = wanted.groupBy("doc", F.col("place").bitwiseAND(F.lit(2**31 - 1)).alias("mark")).agg(F.collect_list(F.struct(shard.alias("shard"), "place", "windows", "copies")).alias("wanted"))
     pieces = documents.join(lists, ["doc", "mark"]).mapInArrow(_cut_segments(kind), "shard long, doc long, place long, copies long, piece binary, hash long")
-    found = pieces.filter("shard >= 0").groupBy("shard").applyInArrow(_search_shard(kind), "doc long, place long, windows long")
+    whole = pieces.filter("shard >= 0").repartition(min(shards, SHARD_TASKS), "shard")
+    found = whole.groupBy("shard").applyInArrow(_search_shard(kind), "doc long, place long, windows long")
 
-    if wanted.filter(F.col("symbols") > SHARD_SYMBOLS).limit(1).count():
+    if wanted.filter(F.col("symbols") > kind.shard_symbols).limit(1).count():
         single = stored(pieces.filter("shard < 0").select("hash", "doc", "place", "copies"), "split")
         totals = single.groupBy("hash").agg(F.sum("copies").alias("total"), F.min(F.struct("doc", "place")).alias("first")).filter("total > 1")
         again = single.join(totals, "hash").filter(F.struct("doc", "place") != F.col("first") if kind.keep_first else F.lit(True))

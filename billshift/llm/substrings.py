@@ -60,12 +60,14 @@ class FMIndex:
         return position
 
     def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The interval of suffixes that begin with each row of ``patterns``."""
+        """The interval of suffixes that begin with each row of ``patterns``; it may be cut short where one or none is left."""
         last = patterns[:, -1]
         low, high = self.first[last], self.first[last + 1]
-        for value in patterns[:, -2::-1].T:
+        for column in range(patterns.shape[1] - 2, -1, -1):
+            open_rows = np.flatnonzero(high - low > 1)
+            value = patterns[open_rows, column]
             start = self.first[value] - self.base[value]
-            low, high = start + self._follow(value, low), start + self._follow(value, high)
+            low[open_rows], high[open_rows] = start + self._follow(value, low[open_rows]), start + self._follow(value, high[open_rows])
         return low, high
 
 
@@ -78,6 +80,9 @@ def _find(symbols: np.ndarray, at: np.ndarray, copies: np.ndarray, order: np.nda
     earlier = np.zeros(len(at), bool)
     for part in np.array_split(np.arange(len(at)), len(at) // 200_000 + 1):
         low, high = index.search(values[at[part, None] + np.arange(WORDS)])
+        part, low, high = (x[high - low > 1] for x in (part, low, high))
+        if not len(part):
+            continue
         lows, which = np.unique(low, return_inverse=True)
         highs = np.zeros(len(lows), np.int64)
         highs[which] = high
@@ -86,7 +91,7 @@ def _find(symbols: np.ndarray, at: np.ndarray, copies: np.ndarray, order: np.nda
     return earlier
 
 
-REPEATS = Repeats(word_hashes, _find, window=WORDS, gram=4, keep_first=True)
+REPEATS = Repeats(word_hashes, _find, window=WORDS, gram=4, keep_first=True, shard_symbols=200_000)
 
 
 def without_earlier_passages(documents: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def _symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return byte_symbols(data), offsets
 
 
-REPEATS = Repeats(_symbols, _find, window=BYTES, gram=32, keep_first=False, by_byte=True)
+REPEATS = Repeats(_symbols, _find, window=BYTES, gram=32, keep_first=False, shard_symbols=1_000_000, by_byte=True)
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
