@@ -28,7 +28,7 @@ def epoch_to_timestamp(c: Column | str) -> Column:
 def file_date(c: Column | str) -> Column:
     """A cell that is exactly dd.mm.yyyy or dd-mm-yyyy becomes yyyy-mm-dd."""
     s = col_(c)
-    return F.regexp_replace(s, r"^([0-9]{2})([.-])([0-9]{2})\2([0-9]{4})$", "$4-$3-$1")
+    return F.regexp_replace(s, r"^([0-9]{2})([.-])([0-9]{2})\2([0-9]{4})\z", "$4-$3-$1")
 
 
 def legacy_date(c: Column | str, pivot_year: int = 30) -> Column:
@@ -37,8 +37,8 @@ def legacy_date(c: Column | str, pivot_year: int = 30) -> Column:
     yyyy-mm-dd and every other text are returned unchanged.
     """
     s = col_(c)
-    long_form = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4})$"
-    short_form = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{2})$"
+    long_form = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4})\z"
+    short_form = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{2})\z"
     yy = F.regexp_extract(s, short_form, 3)
     century = F.when(yy.try_cast("int") > F.lit(pivot_year), F.lit("19")).otherwise(F.lit("20"))
     return (

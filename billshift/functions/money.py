@@ -9,7 +9,7 @@ from billshift.functions.text import col_
 
 MONEY = "decimal(20,6)"
 
-SIGNED_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+SIGNED_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def parse_decimal(c: Column | str, comma_decimal: bool = True) -> Column:
@@ -21,11 +21,11 @@ def parse_decimal(c: Column | str, comma_decimal: bool = True) -> Column:
 
 
 def normalize_money(c: Column | str, exchange_rate: float | None = None, suffix: str | None = None) -> Column:
-    """Remove a currency suffix, read a decimal comma as a point, and convert by a positive rate."""
+    """Remove a currency suffix and blanks between digits, read a decimal comma as a point, and convert by a positive rate."""
     s = col_(c)
     if suffix:
         s = F.regexp_replace(s, rf"\s*{suffix}\s*$", "")
-    value = parse_decimal(s)
+    value = parse_decimal(F.regexp_replace(s, r"(?<=[0-9])[\s\u00a0\u202f]+(?=[0-9])", ""))
     if exchange_rate and exchange_rate > 0:
         value = (value * F.lit(exchange_rate).cast("decimal(20,6)")).cast(MONEY)
     return value

@@ -35,8 +35,8 @@ def int_to_ip(c: Column | str) -> Column:
 def ip_to_int(c: Column | str) -> Column:
     """Unsigned integer of text that is exactly a dotted quad with octets <= 255."""
     s = col_(c)
-    parts = [F.regexp_extract(s, f"^{DOTTED_QUAD}$", i).try_cast("long") for i in (1, 2, 3, 4)]
-    ok = s.rlike(f"^{DOTTED_QUAD}$")
+    parts = [F.regexp_extract(s, rf"^{DOTTED_QUAD}\z", i).try_cast("long") for i in (1, 2, 3, 4)]
+    ok = s.rlike(rf"^{DOTTED_QUAD}\z")
     for p in parts:
         ok = ok & (p <= F.lit(255))
     value = parts[0] * F.lit(1 << 24) + parts[1] * F.lit(1 << 16) + parts[2] * F.lit(1 << 8) + parts[3]
@@ -51,7 +51,7 @@ def first_dotted_quad(c: Column | str) -> Column:
 
 def prefix_to_netmask(n: Column | str) -> Column:
     """Netmask 2^32 - 2^(32-n) of a prefix length 0..32, as a dotted quad."""
-    n = col_(n).cast("int")
+    n = col_(n).try_cast("int")
     ok = (n >= 0) & (n <= 32)
     # Powers of two up to 2^32 are exact in a double.
     mask = F.lit(TWO_32) - F.pow(F.lit(2.0), F.lit(32) - n).cast("long")
@@ -85,7 +85,7 @@ def normalize_mac(c: Column | str) -> Column:
     return (
         F.when(s.isNull() | (s == "") | (s == "0"), F.lit(ZERO_MAC))
         .when(dotted != "", _pairs(F.replace(dotted, F.lit("."), F.lit(""))))
-        .when(s.rlike(f"^{h}{{10}}$"), F.concat(F.lit("00:"), F.concat_ws(":", *[F.substring(s, i, 2) for i in range(1, 11, 2)])))
+        .when(s.rlike(rf"^{h}{{10}}\z"), F.concat(F.lit("00:"), F.concat_ws(":", *[F.substring(s, i, 2) for i in range(1, 11, 2)])))
         .when(run12 != "", _pairs(run12))
         .otherwise(F.translate(s, ".-", "::"))
     )
@@ -93,7 +93,7 @@ def normalize_mac(c: Column | str) -> Column:
 
 def is_canonical_mac(c: Column | str) -> Column:
     """Six two-hex-digit pairs joined by ':'."""
-    return col_(c).rlike(r"^[0-9a-fA-F]{2}(:[0-9a-fA-F]{2}){5}$")
+    return col_(c).rlike(r"^[0-9a-fA-F]{2}(:[0-9a-fA-F]{2}){5}\z")
 
 
 CIDR = f"({DOTTED_QUAD})/([0-9]+)"

@@ -47,12 +47,12 @@ def nullif_empty(c: Column | str) -> Column:
 
 def cut_quotes(c: Column | str) -> Column:
     """Cut one leading and one trailing quote character (' or ") from a cell."""
-    return F.regexp_replace(F.regexp_replace(col_(c), r"^['\"]", ""), r"['\"]$", "")
+    return F.regexp_replace(F.regexp_replace(col_(c), r"^['\"]", ""), r"['\"]\z", "")
 
 
 def strip_trailing_cr(c: Column | str) -> Column:
     """Drop one carriage return at the end of a line read with LF line breaks."""
-    return F.regexp_replace(col_(c), "\r$", "")
+    return F.regexp_replace(col_(c), r"\r\z", "")
 
 
 def single_line(c: Column | str) -> Column:
@@ -82,7 +82,7 @@ def first_word(c: Column | str) -> Column:
 
 
 def is_digits(c: Column | str) -> Column:
-    return col_(c).rlike(r"^[0-9]+$")
+    return col_(c).rlike(r"^[0-9]+\z")
 
 
 def digits_to_long(c: Column | str) -> Column:

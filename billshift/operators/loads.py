@@ -23,8 +23,6 @@ FALLBACK_TARIFF = 111
 MODEM_UID = 2
 MODEM_TARIFF = 1
 MODEM_PREFIX = "172.17."
-# Periodic tariffs moved by default.
-PERIODIC_TARIFF_IDS = (183, 182, 165, 164, 163, 157, 156, 155, 154)
 POOL_SIZE = 253
 MAIN_DISTRICT = "Main District"
 
@@ -77,17 +75,25 @@ def opening_deposit_payments(abon: DataFrame, load_time) -> DataFrame:
     )
 
 
-def internet_services(computers: DataFrame, modems: DataFrame) -> DataFrame:
-    """Computers (uid, integer IP, MAC, port) plus modems in 172.17.*, which get uid 2 and tariff 1."""
-    comp = computers.select(F.col("user").alias("uid"), ip_to_int("ip").alias("ip"), F.col("mac").alias("cid"), F.col("port").cast("string").alias("port"))
-    mod = modems.filter(F.col("ip").startswith(MODEM_PREFIX)).select(
+def computer_services(computers: DataFrame) -> DataFrame:
+    """Subscribers' computers: uid, integer IP, MAC and port."""
+    return computers.select(F.col("user").alias("uid"), ip_to_int("ip").alias("ip"), F.col("mac").alias("cid"), F.col("port").cast("string").alias("port"))
+
+
+def modem_services(modems: DataFrame) -> DataFrame:
+    """Modems in 172.17.*, which all belong to uid 2 and have tariff 1."""
+    return modems.filter(F.col("ip").startswith(MODEM_PREFIX)).select(
         F.lit(MODEM_UID).cast("long").alias("uid"),
         ip_to_int("ip").alias("ip"),
         F.col("mac").alias("cid"),
         F.lit(MODEM_TARIFF).cast("long").alias("tp_id"),
         F.concat(F.col("name_m"), F.col("type")).alias("comments"),
     )
-    return comp.unionByName(mod, allowMissingColumns=True)
+
+
+def internet_services(computers: DataFrame, modems: DataFrame) -> DataFrame:
+    """The services of computers and modems in one table."""
+    return computer_services(computers).unionByName(modem_services(modems), allowMissingColumns=True)
 
 
 def assign_service_tariffs(services: DataFrame, abon: DataFrame, plans: DataFrame, fallback: int = FALLBACK_TARIFF) -> DataFrame:
@@ -102,10 +108,11 @@ def assign_service_tariffs(services: DataFrame, abon: DataFrame, plans: DataFram
     return out.withColumn("tp_id", F.coalesce(F.col("_new_tp"), F.col("tp_id"))).drop("_ab", "_new_tp")
 
 
-def migrate_periodic_tariffs(tariffs: DataFrame, ids: Sequence[int] = PERIODIC_TARIFF_IDS) -> DataFrame:
-    """Daily tariffs get period 0 and the day cost; others period 1 and the full cost."""
+def migrate_periodic_tariffs(tariffs: DataFrame, ids: Sequence[int] | None = None) -> DataFrame:
+    """Daily tariffs get period 0 and the day cost; others period 1 and the full cost. ``ids`` picks some of them."""
     daily = F.col("dayORmonth") == "day"
-    return tariffs.filter(F.col("id").isin(list(ids))).select(
+    chosen = tariffs if ids is None else tariffs.filter(F.col("id").isin(list(ids)))
+    return chosen.select(
         "id",
         "name",
         F.when(daily, 0).otherwise(1).alias("period"),
@@ -185,8 +192,9 @@ def nika_migration(tables: Mapping[str, DataFrame], load_time) -> dict[str, Data
     abon = tables["abon"]
     out = migrate_core_tables(abon, tables["groups"])
     out["payments"] = opening_deposit_payments(abon, load_time)
-    services = internet_services(tables["comp"], tables["modem"])
-    out["internet_main"] = assign_service_tariffs(services, abon, tables["tarif_plans"])
+    # Modems keep their own tariff, so subscribers' tariffs are set before they join.
+    computers = assign_service_tariffs(computer_services(tables["comp"]), abon, tables["tarif_plans"])
+    out["internet_main"] = computers.unionByName(modem_services(tables["modem"]), allowMissingColumns=True)
     out["abon_tariffs"] = migrate_periodic_tariffs(tables["new_tarif"])
     people = migrate_personal_info(abon, tables["streets"])
     dims = build_address_dimensions(people)

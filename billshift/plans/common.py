@@ -20,8 +20,6 @@ DEFAULT_AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 DEFAULT_LOAD_TIME = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
 # Size of a trial migration batch.
 DEFAULT_TRIAL_SIZE = 100
-# Groups that hold no real subscribers and are left out of the default batch.
-DEFAULT_EXCLUDED_GROUPS = (99, 999)
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:

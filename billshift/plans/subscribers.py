@@ -9,7 +9,7 @@ from billshift.functions.masks import set_bit_positions
 from billshift.functions.net import int_to_ip
 from billshift.functions.text import single_line
 from billshift.operators import accounts
-from billshift.plans.common import DEFAULT_EXCLUDED_GROUPS, DEFAULT_TRIAL_SIZE, table
+from billshift.plans.common import DEFAULT_TRIAL_SIZE, table
 
 
 def _users(spark: SparkSession, base: str) -> DataFrame:
@@ -71,14 +71,12 @@ SELECT id, comment, regexp_replace(comment, '[\r\n]+', ' ', 'g') AS clean FROM u
 
 
 def select_migration_batch_job(spark: SparkSession, base: str, **selectors) -> DataFrame:
-    """Subscribers of one migration batch (by default: everyone outside the placeholder groups)."""
-    if not selectors:
-        selectors = {"exclude_groups": DEFAULT_EXCLUDED_GROUPS}
+    """Subscribers of one migration batch; without a selector, everyone."""
     return accounts.select_accounts(_users(spark, base), **selectors)
 
 
 SELECT_MIGRATION_BATCH_SQL = """
-SELECT * FROM users WHERE grp NOT IN (99, 999)
+SELECT * FROM users
 """
 
 

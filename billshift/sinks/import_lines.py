@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billshift.functions.dates import export_date
-from billshift.functions.text import remove_null_text, single_line, strip_white_space, truthy
+from billshift.functions.text import is_digits, remove_null_text, single_line, strip_white_space, truthy
 
 DEFAULT_PASSWORD = "-"
 DATE_FIELD = re.compile(r"CONTRACT_DATE|REGISTRATION|PASPORT_DATE|DATE")
@@ -96,7 +96,7 @@ def _item(name: str | Column, value: Column) -> Column:
 def _address_items(raw: Column, delimiter1: str, delimiter2: str) -> Column:
     d1 = re.escape(delimiter1)
     d2 = re.escape(delimiter2 or "")
-    pat = f"(.+){d1}(.+){d2}(.{{0,10}})"
+    pat = f"(.+){d1}(.+){d2}(.{{0,10}})\\z"
     g = [F.regexp_extract(raw, pat, i) for i in (1, 2, 3)]
     street = F.when(g[0] != "", g[0]).otherwise(raw)
     build = F.when(g[1] != "", _item("3.ADDRESS_BUILD", g[1]))
@@ -146,7 +146,7 @@ def to_import_lines(
         df = df.withColumn("4.TP_ID", F.coalesce(F.col("_new"), wire("4.TP_ID").cast("string"))).drop("_old", "_new")
     if login_to_uid:
         uid = wire("1.UID") if "1.UID" in df.columns else F.lit(None).cast("string")
-        df = df.withColumn("1.UID", F.when(truthy(uid), uid.cast("string")).otherwise(F.col("login")))
+        df = df.withColumn("1.UID", F.when(truthy(uid), uid.cast("string")).when(is_digits("login"), F.col("login")))
     record_key = F.col(key) if key in df.columns else F.col("login")
     df = df.filter(truthy(record_key))
 

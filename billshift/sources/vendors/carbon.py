@@ -134,7 +134,7 @@ def extract_carbon5(tables: Mapping[str, DataFrame], as_of, default_password: st
         "3.ADDRESS_BUILD": "S_NUMBER",
         "3.PHONE": "SMS",
         "3.EMAIL": "EMAIL",
-        "3.PASPORT_NUM": lambda: F.concat_ws(" ", F.col("_pasport_series"), F.col("_pasport_number")),
+        "3.PASPORT_NUM": lambda: F.concat("_pasport_series", "_pasport_number"),
         "3.PASPORT_GRANT": "`3.PASPORT_GRANT`",
         "3.PASPORT_DATE": "`3.PASPORT_DATE`",
         "4.LOGIN": lambda: login,

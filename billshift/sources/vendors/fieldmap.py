@@ -61,11 +61,11 @@ def skip_fields(df: DataFrame, fields) -> DataFrame:
 
 
 def login_to_uid(df: DataFrame) -> DataFrame:
-    """Use the login as 1.UID where that field is falsy."""
-    from billshift.functions.text import truthy
+    """Use a login of digits as 1.UID where that field is falsy."""
+    from billshift.functions.text import is_digits, truthy
 
     uid = F.col("`1.UID`") if "1.UID" in df.columns else F.lit(None).cast("string")
-    return df.withColumn("1.UID", F.when(truthy(uid), uid).otherwise(F.col("login")))
+    return df.withColumn("1.UID", F.when(truthy(uid), uid).when(is_digits("login"), F.col("login")))
 
 
 def first_present(*cols) -> Column:
@@ -94,14 +94,16 @@ def one_row_per_key(df: DataFrame, key: str | list[str], order) -> DataFrame:
 def key_records(df: DataFrame, order=None) -> DataFrame:
     """Give every account with a truthy login a record key, keeping repeated logins whole.
 
+    White space in logins goes first, as in the written lines, so logins that
+    differ only by it count as repeated and blank ones are dropped.
     The first holder of a login by ``order`` keeps the login as its key; later
     ones get login__2, login__3... Numbering is split across tasks, so a login
     repeated very often is no hot spot.
     """
-    from billshift.functions.text import truthy
+    from billshift.functions.text import strip_white_space, truthy
     from billshift.operators.ranking import rank_within
 
-    rows = df.filter(truthy("login"))
+    rows = df.withColumn("login", strip_white_space("login")).filter(truthy("login"))
     others = [c for c in rows.columns if c != "login"]
     if order is None:
         order_cols = [F.struct(*[F.col(f"`{c}`") for c in others])]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from billshift.functions.dates import epoch_to_iso_date
 from billshift.functions.net import int_to_ip
 from billshift.operators.ledger import ledger_sums
-from billshift.sources.vendors.fieldmap import Const, key_records, map_fields
+from billshift.sources.vendors.fieldmap import Const, key_records, map_fields, one_row_per_key
 
 MIGRATION_NOTE = "Migration"
 
@@ -31,7 +31,7 @@ def _first_per(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str
 # ---------------------------------------------------------------- target-kind
 
 
-def extract_abills(tables: Mapping[str, DataFrame]) -> DataFrame:
+def extract_target_kind(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Accounts of a source with the target's own schema: users, personal data, service, balance.
 
     The deposit is the company's when the user's company exists, else the
@@ -39,7 +39,7 @@ def extract_abills(tables: Mapping[str, DataFrame]) -> DataFrame:
     the user's own credit is 0.
     """
     users, bills, companies = tables["users"], tables["bills"], tables["companies"]
-    pi, service = tables["users_pi"], tables["dv_main"]
+    pi, service = (one_row_per_key(tables[name], "uid", None) for name in ("users_pi", "dv_main"))
     own = bills.select(F.col("id").alias("_ub_id"), F.col("deposit").alias("_user_deposit"))
     comp = companies.select(F.col("id").alias("_c_id"), F.col("bill_id").alias("_cb"), F.col("credit").alias("_c_credit"))
     comp_bill = bills.select(F.col("id").alias("_cb_id"), F.col("deposit").alias("_company_deposit"))
@@ -90,8 +90,8 @@ def extract_abills(tables: Mapping[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- ExpertBilling
 
 
-def extract_ebs(tables: Mapping[str, DataFrame], as_of, excluded_tariff: int = 28) -> DataFrame:
-    """Undeleted accounts with status 1 or 4 that once had a tariff other than ``excluded_tariff``.
+def extract_ebs(tables: Mapping[str, DataFrame], as_of, excluded_tariff: int | None = None) -> DataFrame:
+    """Undeleted accounts with status 1 or 4 that once had a tariff (other than ``excluded_tariff``).
 
     Adds the current tariff (latest assignment before ``as_of`` whose tariff
     exists), the next one (earliest after it), the sub-account credentials and
@@ -101,7 +101,8 @@ def extract_ebs(tables: Mapping[str, DataFrame], as_of, excluded_tariff: int = 2
 
     acc, hist, tariffs = tables["account"], tables["accounttarif"], tables["tariff"]
     t = as_of_literal(as_of)
-    eligible = hist.filter((F.col("datetime") < t) & (F.col("tarif_id") != excluded_tariff)).select(F.col("account_id").alias("_eid")).distinct()
+    counted = F.lit(True) if excluded_tariff is None else F.col("tarif_id") != excluded_tariff
+    eligible = hist.filter((F.col("datetime") < t) & counted).select(F.col("account_id").alias("_eid")).distinct()
     accounts = acc.filter(F.col("deleted").isNull() & F.col("status").isin(1, 4))
     accounts = accounts.join(eligible, accounts["id"] == eligible["_eid"], "left_semi")
 
@@ -338,9 +339,7 @@ def extract_traffpro(tables: Mapping[str, DataFrame]) -> DataFrame:
     c = tables["clients"]
     money = tables["clients_traff_check_money"]
     plans = tables["bus_tarif_plane"].select(F.col("id").alias("_plan_id"), "discount", "speed")
-    addr = tables["clients_addr"]
-    vpn = tables["clients_vpn"]
-    contacts = tables["contacts"]
+    addr, vpn, contacts = (one_row_per_key(tables[name], "id", None) for name in ("clients_addr", "clients_vpn", "contacts"))
     caddr = tables["contacts_addr"].select(F.col("id").alias("_ca_id"), F.col("street").alias("_ca_street"), "house", "apartment", F.col("comment").alias("_ca_comment"))
     street = tables["street"].select(F.col("id").alias("_st_id"), F.col("name").alias("_street_name"), "city_id")
     city = tables["city"].select(F.col("city").alias("_city_id"), F.col("name").alias("_city_name"))

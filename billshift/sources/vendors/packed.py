@@ -135,7 +135,7 @@ def extract_lanbilling(
 
     agreement_date = F.coalesce(F.col("_ag.date").cast("string"), F.lit("0000-00-00"))
     fields = {
-        "LOGIN": lambda: F.when(company, F.col("_v_login")).otherwise(F.lower(F.left(F.coalesce(F.col("login"), F.lit("")), F.lit(20)))),
+        "LOGIN": lambda: F.when(company, F.col("_v_login")).otherwise(F.lower(F.coalesce(F.col("login"), F.lit("")))),
         "PASSWORD": lambda: F.when(company, F.col("_v_pass")).otherwise(F.coalesce(F.col("pass"), F.lit(DEFAULT_LANBILLING_PASSWORD))),
         "1.ACTIVATE": lambda: agreement_date,
         "1.REGISTRATION": lambda: agreement_date,
@@ -163,7 +163,7 @@ def extract_lanbilling(
         "3.CONTRACT_DATE": lambda: agreement_date,
         "3._CODE": lambda: F.coalesce(F.col("_ag.code"), F.lit("")),
         "3.EMAIL": "email",
-        "3.FIO": lambda: F.left(F.col("name"), F.lit(120)),
+        "3.FIO": "name",
         "3.PHONE": lambda: F.coalesce(F.col("phone"), F.lit("")),
         "3._MOBILE_PHONE": "mobile",
         "3._GIDS": lambda: F.coalesce(F.col("_gids"), F.lit("0")),
@@ -174,7 +174,7 @@ def extract_lanbilling(
         "3.TAX_NUMBER": lambda: F.coalesce(F.col("inn"), F.lit("")),
         "4.IP": lambda: binary_to_ip(F.col("_st.segment")),
         "4.NETMASK": lambda: binary_to_ip(F.col("_st.mask")),
-        "4.TP_NAME": lambda: F.left(F.col("_t_descr"), F.lit(60)),
+        "4.TP_NAME": "_t_descr",
         "4.PORT": lambda: F.col("_po.name"),
         "4.COMMENTS": lambda: F.col("_po.comment"),
         "4.NAS_NAME": lambda: F.col("_po.device_id"),

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from billshift.functions import crypto, dates, encoding, masks, money, net, text
 from billshift.operators.address import mailbox_name, split_city_street, split_full_address
 from billshift.operators.ranking import ordinal, rank_within
+from billshift.plans.files import mikrotik_secrets
 from billshift.sinks.html import to_html_rows
 from billshift.sinks.import_lines import to_import_lines
+from billshift.sources.vendors.fieldmap import key_records
 from billshift.sources.vendors.packed import primary_group
 
 
@@ -290,3 +292,21 @@ def test_written_files_keep_order(spark, tmp_path):
     text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{page}/part-*")))
     assert text.startswith("<table border=1>") and text.endswith("</table>\n")
     assert text.index("<td>10</td>") < text.index("<td>9</td>") < text.index("<td>A</td>")
+
+
+def test_final_line_breaks_and_oversized_cells(spark):
+    # Made-up cells: a final line break is part of the value, and no cell ends a job.
+    row = spark.createDataFrame([("a\r\r", "bbccddeeff\n", "1.2.3.4\r", "10.0.0.1/99999999999", "1 234,50 Грн.")], "cr string, mac string, ip string, cidr string, money string")
+    got = row.select(text.strip_trailing_cr("cr"), net.normalize_mac("mac"), net.ip_to_int("ip"), net.cidr_netmask("cidr"), money.normalize_money("money", suffix="Грн\\.")).first()
+    assert (got[0], got[1], got[2], got[3], str(got[4])) == ("a\r", "bbccddeeff\n", None, None, "1234.500000")
+
+
+def test_record_keys_come_from_cleaned_logins(spark):
+    df = spark.createDataFrame([("ab c", 10), ("abc", 9), (" ", 1), (" abc", 11)], "login string, id long")
+    assert {(r.id, r.login, r.record_key) for r in key_records(df, "id").collect()} == {(9, "abc", "abc"), (10, "abc", "abc__2"), (11, "abc", "abc__3")}
+
+
+def test_router_passwords_have_no_padding(spark):
+    lines = ["  1   ;;; Made-up entry", "    user1   pppoe   pass word     home   10.0.0.1  "]
+    landing = spark.createDataFrame([("r", i + 1, "ppp_secrets", line.encode()) for i, line in enumerate(lines)], "file_name string, line_no long, kind string, line binary")
+    assert [r.password for r in mikrotik_secrets(landing).collect()] == ["pass word"]

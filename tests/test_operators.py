@@ -58,7 +58,8 @@ def test_temporary_credit_without_type_rule(spark):
 def test_field_helpers(spark):
     df = spark.createDataFrame([("a", "p", None, "x"), ("b", "q", "7", "y"), ("a", "r", "1", "z")], "login string, password string, `1.UID` string, `3.FIO` string")
     got = {r["login"]: r["1.UID"] for r in login_to_uid(df).collect() if r["password"] != "r"}
-    assert got == {"a": "a", "b": "7"}
+    assert got == {"a": None, "b": "7"}  # only a login of digits can be a uid
+    assert login_to_uid(spark.createDataFrame([("15", None)], "login string, `1.UID` string")).first()["1.UID"] == "15"
     assert with_static_fields(df, {"3.FIO": "same", "4.TP_ID": 5}).select("`3.FIO`", "`4.TP_ID`").distinct().collect()[0][:] == ("same", "5")
     assert skip_fields(df, ["3.FIO", "login"]).columns == ["login", "password", "1.UID"]
     last = {r["login"]: (r["password"], r["3.FIO"]) for r in one_row_per_key(df, "login", "password").collect()}

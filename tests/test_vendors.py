@@ -72,7 +72,7 @@ def test_mikrobill_unpacks_packed_columns(spark):
     assert got["3.ADDRESS_FULL"] == "Main St 5/7" and got["4.CID"] == "aabb.ccdd.eeff" and got["1.CREDIT"] == "150"
     assert got["1.EXPIRE"] == "2024-12-31" and got["4.IP"] == "10.0.0.1" and got["4.SPEED"] == "2.50"
     assert got["3.PASPORT_NUM"] == "AB 12 3456" and got["1.COMPANY_ID"] == "77" and got["3.COMMENTS"] == "c1\n\nc3"
-    assert got["5.SUM"] is None
+    assert str(got["5.SUM"]) == "1234.500000"
     line = to_import_lines(packed.extract_mikrobill({"stat": df}), key="record_key", address_delimiters=(" ", "/")).collect()[0]["line"]
     assert '3.ADDRESS_STREET="Main St"\t3.ADDRESS_BUILD="5"\t3.ADDRESS_FLAT="7"' in line
 
@@ -131,8 +131,8 @@ def test_lanbilling_company_and_person(spark):
         "devices_options": spark.createDataFrame([(3, "IP", "10.1.1.1"), (3, "Community", "public")], "device_id long, name string, value string"),
     }
     got = by_key(packed.extract_lanbilling(tables))
-    assert set(got) == {"svc1", "svc2", "person_with_a_very_l"}
-    person = got["person_with_a_very_l"]
+    assert set(got) == {"svc1", "svc2", "person_with_a_very_long_login"}
+    person = got["person_with_a_very_long_login"]
     assert person["password"] == "lanbill_password" and person["1.UID"] == "2" and person["3.COMMENTS"] == "persdescr"
     assert person["1.GID"] == "7" and person["1.GID_NAME"] == "seven" and person["3._GIDS"] == "5,7"
     assert person["4.IP"] == "192.168.1.1" and person["4.NETMASK"] == "255.255.255.0" and person["4.NAS_IP"] == "10.1.1.1"
@@ -152,7 +152,7 @@ def test_loads(spark):
     assert got == [(2, 2886795521, 1, "Zyxel-adsl"), (5, 167772161, None, None)]
     tariffs = spark.createDataFrame([(154, "d", "day", "1.5", "45"), (155, "m", "month", "1", "30"), (1, "x", "day", "1", "1")], "id long, name string, dayORmonth string, cost_day string, cost string")
     periodic = {r["id"]: (r["period"], str(r["price"])) for r in migrate_periodic_tariffs(tariffs).collect()}
-    assert periodic == {154: (0, "1.500000"), 155: (1, "30.000000")}
+    assert periodic == {154: (0, "1.500000"), 155: (1, "30.000000"), 1: (0, "1.000000")}
     sectors = spark.createDataFrame([(7, "s7", "255.255.255.0", "10.1.2.0", "8.8.8.8", "10.1.2.1", 12, "eth0")], "sectorid long, sector string, mask string, subnet string, dns_serv string, routers string, vlanid int, iface string")
     pool = migrate_ip_pools(sectors).collect()[0]
     assert (pool["netmask"], pool["ip"], pool["gateway"], pool["comments"], pool["counts"]) == (4294967040, 167838208, 167838209, "eth0/7", 253)
