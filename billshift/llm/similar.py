@@ -5,6 +5,11 @@ which of the others may be similar, and a token-group matrix decides within
 each proposed set: similar documents form groups, each group keeps the union
 of its members' tokens, and a document is compared only with members of
 groups whose union covers enough of it.
+
+A proposed set too large for one task is dealt to blocks. Some documents,
+the pivots, go to every block, so that a large class of near copies comes out
+as one class although its members never all meet. Only documents that may
+still be linked to another class are then compared across blocks.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +30,10 @@ WORDS = 5
 PERCENT = 75
 #: A pair of similarity 0.75 shares no band with probability (1 - 0.75^3)^40, 3e-10.
 BANDS, BAND_ROWS = 40, 3
-#: Shingles that one task compares; a larger set of candidates is compared block against block.
+#: Shingles in a block of candidates; one task compares at most two blocks.
 BLOCK_SHINGLES = 2_000_000
+#: One in so many members of a block is a pivot, so pivots add that share to the work, however many blocks there are.
+PIVOT_SHARE = 8
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -69,8 +77,8 @@ def signatures(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(run, "doc_id long, n_shingles long, node long, bands array<long>")
 
 
-def link_sets(values: np.ndarray, first: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect all sets of similarity PERCENT or more, at most one fewer than sets."""
+def link_sets(values: np.ndarray, first: np.ndarray, label: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all sets of similarity PERCENT or more; sets with one ``label`` are connected already."""
     size = np.diff(first)
     n = len(size)
     tokens, values = np.unique(values, return_inverse=True)
@@ -83,7 +91,7 @@ def link_sets(values: np.ndarray, first: np.ndarray) -> list[tuple[int, int]]:
     starts = np.searchsorted(union_token, np.arange(len(tokens) + 1))
     members = np.argsort(group, kind="stable")
     member_first = np.searchsorted(group[members], np.arange(group.max() + 2))
-    label, links, mine = np.arange(n), [], np.zeros(len(tokens), bool)
+    label, links, mine = label.copy(), [], np.zeros(len(tokens), bool)
     for a in range(n):
         own = values[first[a] : first[a + 1]]
         count = starts[own + 1] - starts[own]
@@ -109,17 +117,56 @@ def link_sets(values: np.ndarray, first: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _links_of_block(table: pa.Table) -> pa.Table:
-    parts = [(part.column("node").to_numpy(), *shingle_sets(data, offsets)) for part, data, offsets in text_chunks(iter(table.combine_chunks().to_batches()), "text")]
-    nodes, sets = [], []
-    for node, values, first in parts:
-        # A repeated doc_id may bring a text that isn't the one the node stands for.
-        for i in np.flatnonzero(set_hashes(values, first) == node):
-            nodes.append(int(node[i]))
-            sets.append(values[first[i] : first[i + 1]])
-    nodes, at = np.unique(np.array(nodes, np.int64), return_index=True)
-    sets = [sets[i] for i in at]
-    found = link_sets(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])])) if len(sets) > 1 else []
-    return pa.table({"node": pa.array([int(nodes[a]) for a, _ in found], pa.int64()), "near": pa.array([int(nodes[b]) for _, b in found], pa.int64())})
+    """Links between the classes of a block's documents."""
+    nodes, sets, labels = [], [], []
+    if pc.count_distinct(table.column("class")).as_py() > 1:
+        for part, data, offsets in text_chunks(iter(table.combine_chunks().to_batches()), "text"):
+            values, first = shingle_sets(data, offsets)
+            node, label = part.column("node").to_numpy(), part.column("class").to_numpy()
+            # A repeated doc_id may bring a text that isn't the one the node stands for.
+            for i in np.flatnonzero(set_hashes(values, first) == node):
+                nodes.append(node[i])
+                sets.append(values[first[i] : first[i + 1]])
+                labels.append(label[i])
+    at = np.unique(np.array(nodes, np.int64), return_index=True)[1]
+    sets, labels = [sets[i] for i in at], np.array(labels, np.int64)[at]
+    found = link_sets(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]), labels) if len(sets) > 1 else []
+    return pa.table({name: pa.array([int(labels[pair[i]]) for pair in found], pa.int64()) for i, name in enumerate(("node", "near"))})
+
+
+def _classes_in_blocks(documents: DataFrame, placed: DataFrame) -> DataFrame:
+    """(class, merged) for every class linked to another one in a block; ``placed`` has doc_id, node, class, component, low and high."""
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(placed, "doc_id")
+    links = texts.groupBy("component", "low", "high").applyInArrow(_links_of_block, "node long, near long")
+    return components(links).toDF("class", "merged")
+
+
+def _with_class(nodes: DataFrame, classes: DataFrame) -> DataFrame:
+    """Set column class of ``nodes`` to what ``classes`` (class, merged) makes of it."""
+    return nodes.join(classes, "class", "left").withColumn("class", F.coalesce("merged", "class")).drop("merged")
+
+
+def _across_blocks(members: DataFrame, keys: DataFrame) -> DataFrame:
+    """Place documents that may be linked to another class of their component, so that all such pairs meet.
+
+    Similar documents share a band key, so only keys with several classes
+    matter. The largest class of a component needs no comparison with itself:
+    its blocks meet those of the rest only.
+    """
+    shared = keys.join(members.select("node", "class"), "node")
+    mixed = shared.groupBy("band", "key").agg(F.min("class").alias("least"), F.max("class").alias("most")).filter("least <> most")
+    members = stored(members.join(shared.join(mixed, ["band", "key"]).select("node").distinct(), "node"), "open")
+    sizes = members.groupBy("component", "class").agg(F.sum("n_shingles").alias("shingles"))
+    sizes = sizes.groupBy("component").agg(F.max(F.struct("shingles", "class")).alias("largest"), F.sum("shingles").alias("total"))
+    blocks = lambda shingles: F.ceil(shingles / BLOCK_SHINGLES).cast("int")
+    sizes = sizes.filter("total > largest.shingles").select(
+        "component", F.col("largest.class").alias("largest"), blocks(F.col("total") - F.col("largest.shingles")).alias("rest"), blocks(F.col("largest.shingles")).alias("inner")
+    )
+    inside, part = F.col("class") == F.col("largest"), F.xxhash64("node")
+    own = F.when(inside, F.col("rest") + F.pmod(part, "inner")).otherwise(F.pmod(part, "rest")).cast("int")
+    last = F.when(inside, F.col("rest")).otherwise(F.col("rest") + F.col("inner")) - 1
+    placed = members.join(sizes, "component").select("doc_id", "node", "class", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    return placed.select("doc_id", "node", "class", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
@@ -135,24 +182,20 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     sets = found.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
     keys = sets.select("node", F.posexplode("bands").alias("band", "key"))
     hubs = keys.groupBy("band", "key").agg(F.min("node").alias("near"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    candidates = stored(components(keys.join(hubs, ["band", "key"]).select("node", "near")), "candidates")
-
-    members = candidates.join(sets.drop("bands"), "node")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = members.join(blocks, "component").select(
-        "doc_id", "node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    )
-    placed = placed.select("doc_id", "node", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(placed, "doc_id")
-    links = texts.groupBy("component", "low", "high").applyInArrow(_links_of_block, "node long, near long")
-
-    linked = components(links)
-    least = linked.join(sets.select("node", "doc_id"), "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    classes = sets.select("node", "doc_id").join(linked, "node", "left").join(least, "component", "left")
-    classes = classes.select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
+    candidates = components(keys.join(hubs, ["band", "key"]).select("node", "near"))
+
+    members = stored(candidates.join(sets.drop("bands"), "node").withColumn("class", F.col("node")), "members")
+    members = members.join(members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")), "component")
+    pivot = F.pmod(F.xxhash64("node", F.lit("pivot")), F.col("blocks") * PIVOT_SHARE) == 0
+    own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    places = F.explode(F.when(pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own))
+    within = _classes_in_blocks(documents, members.select("doc_id", "node", "class", "component", places.alias("low"), F.lit(0).alias("high")))
+    across = _classes_in_blocks(documents, _across_blocks(_with_class(members.filter("blocks > 1"), within), keys))
+
+    classes = _with_class(_with_class(sets.select("node", "doc_id", F.col("node").alias("class")), within), across)
+    least = classes.groupBy("class").agg(F.min("doc_id").alias("component_id"))
     own_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.drop("bands").join(classes, "node", "left").select("doc_id", "n_shingles", own_id.alias("component_id"))
+    return found.drop("bands").join(classes.join(least, "class").select("node", "component_id"), "node", "left").select("doc_id", "n_shingles", own_id.alias("component_id"))
 
 
 def document_classes(spark: SparkSession, base: str) -> DataFrame:
