@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -253,6 +256,36 @@ def file_import_file_job(spark: SparkSession, base: str) -> DataFrame:
     return to_import_lines(file_accounts(_landing(spark, base)), key="login")
 
 
+def import_file_with_options_job(
+    spark: SparkSession,
+    base: str,
+    static_fields: Mapping[str, object] = MappingProxyType({"4.TP_ID": 3, "5.DESCRIBE": "Migration"}),
+    skip_fields: Sequence[str] = ("3.COMMENTS", "4.TP"),
+    login_to_uid: bool = True,
+    skip_errors: bool = True,
+    add_params: str = "1.GID=1000,5.STATUS=5",
+) -> DataFrame:
+    """Import lines with a site's export options: fixed and skipped fields, login as uid, tariff map, flags and extra parameters.
+
+    Without fixed and skipped fields, switches and ``add_params`` (separated
+    by commas) the lines are those of :func:`file_import_file_job`.
+    """
+    from billshift.sinks.import_lines import to_import_lines
+    from billshift.sources.landing import read_tariff_map
+    from billshift.sources.vendors.fieldmap import with_static_fields
+
+    landing = _landing(spark, base)
+    lines = to_import_lines(
+        with_static_fields(file_accounts(landing), static_fields),
+        skip_fields=skip_fields,
+        tariff_map=read_tariff_map(landing),
+        skip_errors=skip_errors,
+        add_params=add_params.split(",") if add_params else (),
+        login_to_uid=login_to_uid,
+    )
+    return lines.withColumnRenamed("record_key", "login")
+
+
 def deposit_sync_report_job(spark: SparkSession, base: str) -> DataFrame:
     """Each bill a deposit sync changes: login, uid, bill id and the new deposit."""
     _, changes = sync_deposits(_landing(spark, base), table(spark, base, "target_users"), table(spark, base, "target_bills"))

@@ -16,8 +16,8 @@ MIGRATION_NOTE = "Migration"
 EXT_ID_PREFIX = "migrate: "
 
 
-def migrate_payments(pays: DataFrame, users: DataFrame, target_users: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """(ext_id, uid, bill_id, sum, date, matched) for each real payment of a known subscriber.
+def payments_with_login(pays: DataFrame, users: DataFrame, target_users: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """(ext_id, login, uid, bill_id, sum, date, matched) for each real payment of a known subscriber.
 
     The subscriber side is resolved to (id, uid, bill_id) first, so the ledger
     joins a table with one row per subscriber; a subscriber owning a large
@@ -25,11 +25,12 @@ def migrate_payments(pays: DataFrame, users: DataFrame, target_users: DataFrame,
     With ``existing`` (target payments with an ext_id column), payments
     already loaded are left out, so a rerun adds nothing.
     """
-    owners = resolve_logins(users, target_users).select(F.col("id").alias("_mid"), "target_uid", "bill_id", "matched")
+    owners = resolve_logins(users, target_users).select(F.col("id").alias("_mid"), F.col("name").alias("login"), "target_uid", "bill_id", "matched")
     rows = distinct_ledger(payment_rows(pays), ["mid", "cash", "time"])
     joined = rows.join(owners, rows["mid"] == owners["_mid"], "inner")
     out = joined.select(
         F.concat(F.lit(EXT_ID_PREFIX), F.col("id").cast("string")).alias("ext_id"),
+        "login",
         F.col("target_uid").alias("uid"),
         "bill_id",
         F.col("cash").cast(MONEY).alias("sum"),
@@ -41,6 +42,11 @@ def migrate_payments(pays: DataFrame, users: DataFrame, target_users: DataFrame,
     return out
 
 
+def migrate_payments(pays: DataFrame, users: DataFrame, target_users: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Target payment rows of :func:`payments_with_login`, without the login."""
+    return payments_with_login(pays, users, target_users, existing).drop("login")
+
+
 def migrate_payments_job(spark: SparkSession, base: str) -> DataFrame:
     """Source ledger payments as target payments, by login."""
     return migrate_payments(table(spark, base, "pays"), table(spark, base, "users"), table(spark, base, "target_users"))
@@ -54,6 +60,25 @@ FROM p JOIN users u ON u.id = p.mid LEFT JOIN target_users t ON t.id = u.name
 """
 
 
+def mikbill_payments(pays: DataFrame, users: DataFrame, target_users: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Payments of active MikBill users; blocked, frozen and deleted ones live in other state tables and are left out."""
+    active = users.filter(F.col("state_table") == "users").select(F.col("uid").alias("id"), F.col("user").alias("name"))
+    return payments_with_login(pays, active, target_users, existing)
+
+
+def mikbill_payments_job(spark: SparkSession, base: str) -> DataFrame:
+    """Payments of a MikBill-style source as target payments, by login."""
+    return mikbill_payments(table(spark, base, "pays"), table(spark, base, "mikbill_users"), table(spark, base, "target_users"))
+
+
+MIKBILL_PAYMENTS_SQL = """
+WITH p AS (SELECT DISTINCT id, mid, cash, time FROM pays WHERE cash <> 0 AND type NOT IN (1, 2, 9, 20, 21, 22))
+SELECT 'migrate: ' || p.id::VARCHAR AS ext_id, m."user" AS login, coalesce(t.uid, 0) AS uid, coalesce(t.bill_id, 0) AS bill_id,
+  p.cash AS sum, to_timestamp(p.time) AS date, t.id IS NOT NULL AS matched
+FROM p JOIN mikbill_users m ON m.uid = p.mid AND m.state_table = 'users' LEFT JOIN target_users t ON t.id = m."user"
+"""
+
+
 def migration_money_check(payments: DataFrame) -> DataFrame:
     """(matched, payments, total) for both values of matched, from migrated payments."""
     spark = payments.sparkSession

@@ -6,9 +6,9 @@ import duckdb
 import pytest
 from util import rows, same
 
-from billshift.plans import attributes, checks, files, ledger, nodeny, payments, subscribers
+from billshift.plans import attributes, checks, files, ledger, nodeny, payments, subscribers, target_accounts
 
-TABLES = ("users", "dopvalues", "pays", "tariff_log", "plans2", "plans3", "user_grp", "p_street", "landing_lines", "target_users", "target_bills")
+TABLES = ("users", "dopvalues", "pays", "tariff_log", "plans2", "plans3", "user_grp", "p_street", "landing_lines", "target_users", "target_bills", "mikbill_users")
 
 CASES = {
     "ints_to_ips": (subscribers.ints_to_ips_job, subscribers.INTS_TO_IPS_SQL),
@@ -45,6 +45,9 @@ CASES = {
     "remap_tariffs": (ledger.remap_tariffs_job, ledger.REMAP_TARIFFS_SQL),
     "tariff_map_coverage": (ledger.tariff_map_coverage_job, ledger.TARIFF_MAP_COVERAGE_SQL),
     "migrate_payments": (payments.migrate_payments_job, payments.MIGRATE_PAYMENTS_SQL),
+    "mikbill_payments": (payments.mikbill_payments_job, payments.MIKBILL_PAYMENTS_SQL),
+    "load_new_subscribers": (target_accounts.load_new_subscribers_job, target_accounts.LOAD_NEW_SUBSCRIBERS_SQL),
+    "loaded_accounts_audit": (target_accounts.loaded_accounts_audit_job, target_accounts.LOADED_ACCOUNTS_AUDIT_SQL),
     "migration_money_check": (payments.migration_money_check_job, payments.MIGRATION_MONEY_CHECK_SQL),
     "opening_payments": (payments.opening_payments_job, payments.OPENING_PAYMENTS_SQL),
     "ip_conflicts": (checks.ip_conflicts_job, checks.IP_CONFLICTS_SQL),
