@@ -149,7 +149,10 @@ def repeated_windows(documents: DataFrame, kind: Repeats) -> DataFrame:
     that agree in doc_id and text count as one occurrence if the first one is
     kept, and as copies of each other otherwise.
     """
-    filed = stored(documents.mapInArrow(_file_windows(kind), "anchor long, content long, doc long, place long, windows long"), "windows")
+    every_window = stored(documents.mapInArrow(_file_windows(kind), "anchor long, content long, doc long, place long, windows long"), "windows")
+    # Most anchors occur once. Counting them moves 8 bytes a segment, and only the others are kept for what follows.
+    again = every_window.groupBy("anchor").agg(F.count(F.lit(1)).alias("segments")).filter("segments > 1")
+    filed = stored(every_window.join(again, "anchor", "left_semi"), "repeated-windows")
     groups = filed.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "place")).alias("first"), F.first("windows").alias("windows"))
     shared = groups.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"), F.sum(F.col("windows") + kind.window - 1).alias("symbols")).filter("contents > 1")
     wanted = stored(groups.join(shared, "anchor").select("anchor", "first.*", "copies", "windows", "symbols"), "segments")
@@ -164,8 +167,8 @@ def repeated_windows(documents: DataFrame, kind: Repeats) -> DataFrame:
     if wanted.filter(F.col("symbols") > kind.shard_symbols).limit(1).count():
         single = stored(pieces.filter("shard < 0").select("hash", "doc", "place", "copies"), "split")
         totals = single.groupBy("hash").agg(F.sum("copies").alias("total"), F.min(F.struct("doc", "place")).alias("first")).filter("total > 1")
-        again = single.join(totals, "hash").filter(F.struct("doc", "place") != F.col("first") if kind.keep_first else F.lit(True))
-        found = found.union(again.select("doc", "place", F.lit(1).cast("long")))
+        split = single.join(totals, "hash").filter(F.struct("doc", "place") != F.col("first") if kind.keep_first else F.lit(True))
+        found = found.union(split.select("doc", "place", F.lit(1).cast("long")))
 
     copied = groups.filter("copies > 1").select("anchor", "content", "first")
     copies = filed.join(copied, ["anchor", "content"])
