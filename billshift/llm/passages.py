@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billshift.llm.arrays import run_hashes, sliding_min, text_chunks, window_hashes
@@ -151,24 +151,31 @@ def repeated_windows(documents: DataFrame, kind: Repeats) -> DataFrame:
     """
     every_window = stored(documents.mapInArrow(_file_windows(kind), "anchor long, content long, doc long, place long, windows long"), "windows")
     # Most anchors occur once. Counting them moves 8 bytes a segment, and only the others are kept for what follows.
-    again = every_window.groupBy("anchor").agg(F.count(F.lit(1)).alias("segments")).filter("segments > 1")
+    # Counts are stored before they are joined, so that Spark can split the rows of a very frequent anchor.
+    again = stored(every_window.groupBy("anchor").agg(F.count(F.lit(1)).alias("segments")).filter("segments > 1").select("anchor"), "repeated-anchors")
     filed = stored(every_window.join(again, "anchor", "left_semi"), "repeated-windows")
-    groups = filed.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "place")).alias("first"), F.first("windows").alias("windows"))
+    groups = stored(
+        filed.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "place")).alias("first"), F.first("windows").alias("windows")), "contents"
+    )
     shared = groups.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"), F.sum(F.col("windows") + kind.window - 1).alias("symbols")).filter("contents > 1")
     wanted = stored(groups.join(shared, "anchor").select("anchor", "first.*", "copies", "windows", "symbols"), "segments")
 
+    def cut(segments: DataFrame, shard: Column) -> DataFrame:
+        """The wanted pieces of the texts; all calls in one plan share one shuffle of the texts."""
+        lists = segments.groupBy("doc", F.col("place").bitwiseAND(F.lit(2**31 - 1)).alias("mark")).agg(
+            F.collect_list(F.struct(shard.cast("long").alias("shard"), "place", "windows", "copies")).alias("wanted")
+        )
+        return documents.join(lists, ["doc", "mark"]).mapInArrow(_cut_segments(kind), "shard long, doc long, place long, copies long, piece binary, hash long")
+
     shards = (wanted.agg(F.sum(F.col("windows") + kind.window - 1)).first()[0] or 0) // kind.shard_symbols + 1
-    shard = F.when(F.col("symbols") > kind.shard_symbols, F.lit(-1)).otherwise(F.pmod("anchor", F.lit(shards))).cast("long")
-    lists = wanted.groupBy("doc", F.col("place").bitwiseAND(F.lit(2**31 - 1)).alias("mark")).agg(F.collect_list(F.struct(shard.alias("shard"), "place", "windows", "copies")).alias("wanted"))
-    pieces = documents.join(lists, ["doc", "mark"]).mapInArrow(_cut_segments(kind), "shard long, doc long, place long, copies long, piece binary, hash long")
-    whole = pieces.filter("shard >= 0").repartition(min(shards, SHARD_TASKS), "shard")
+    too_large = F.col("symbols") > kind.shard_symbols
+    whole = cut(wanted.filter(~too_large), F.pmod("anchor", F.lit(shards))).repartition(min(shards, SHARD_TASKS), "shard")
     found = whole.groupBy("shard").applyInArrow(_search_shard(kind), "doc long, place long, windows long")
 
-    if wanted.filter(F.col("symbols") > kind.shard_symbols).limit(1).count():
-        single = stored(pieces.filter("shard < 0").select("hash", "doc", "place", "copies"), "split")
-        totals = single.groupBy("hash").agg(F.sum("copies").alias("total"), F.min(F.struct("doc", "place")).alias("first")).filter("total > 1")
-        split = single.join(totals, "hash").filter(F.struct("doc", "place") != F.col("first") if kind.keep_first else F.lit(True))
-        found = found.union(split.select("doc", "place", F.lit(1).cast("long")))
+    single = cut(wanted.filter(too_large), F.lit(-1)).select("hash", "doc", "place", "copies")
+    totals = single.groupBy("hash").agg(F.sum("copies").alias("total"), F.min(F.struct("doc", "place")).alias("first")).filter("total > 1")
+    split = single.join(totals, "hash").filter(F.struct("doc", "place") != F.col("first") if kind.keep_first else F.lit(True))
+    found = found.union(split.select("doc", "place", F.lit(1).cast("long")))
 
     copied = groups.filter("copies > 1").select("anchor", "content", "first")
     copies = filed.join(copied, ["anchor", "content"])
