@@ -165,7 +165,8 @@ def repeated_windows(documents: DataFrame, kind: Repeats) -> DataFrame:
         lists = segments.groupBy("doc", F.col("place").bitwiseAND(F.lit(2**31 - 1)).alias("mark")).agg(
             F.collect_list(F.struct(shard.cast("long").alias("shard"), "place", "windows", "copies")).alias("wanted")
         )
-        return documents.join(lists, ["doc", "mark"]).mapInArrow(_cut_segments(kind), "shard long, doc long, place long, copies long, piece binary, hash long")
+        # Repeated rows hold the same segments, so one of them stands for all.
+        return documents.join(lists, ["doc", "mark"]).dropDuplicates(["doc", "mark"]).mapInArrow(_cut_segments(kind), "shard long, doc long, place long, copies long, piece binary, hash long")
 
     shards = (wanted.agg(F.sum(F.col("windows") + kind.window - 1)).first()[0] or 0) // kind.shard_symbols + 1
     too_large = F.col("symbols") > kind.shard_symbols

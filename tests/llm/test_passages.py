@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tests.llm.conftest import table
+from tests.llm.conftest import prose, table
 
 from billshift.llm import substrings, suffixes
 
@@ -70,6 +70,16 @@ def test_empty_table_and_repeated_rows(spark, corpus):
     assert kept == {(None, 0), (1, 200)}
 
 
+@pytest.mark.parametrize("split", [False, True])
+def test_repeated_row_beside_a_text_that_shares_a_part(spark, monkeypatch, split):
+    if split:
+        monkeypatch.setattr(substrings, "REPEATS", replace(substrings.REPEATS, shard_symbols=1))
+    words = prose(70, 200).split()
+    texts = {1: " ".join(words), 2: " ".join(words[60:110]) + " " + prose(71, 80)}
+    out = substrings.without_earlier_passages(table(spark, [(1, texts[1]), *texts.items()])).drop("kept")
+    assert {tuple(r) for r in out.collect()} == set(without_earlier_words(texts))
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(1, 3), min_size=1, max_size=80), st.integers(1, 9))
 def test_suffix_ranks_and_backward_search(values, depth):
