@@ -1,9 +1,11 @@
 """Main text of web pages as the best-scoring stretch of the page.
 
-Words score positive and tags negative; words in menus, adverts and the like
-count slightly against a stretch. One linear scan finds the contiguous
-stretch with the largest sum, and its content words are the main text. The
-weights come from pages that label their own article with an element.
+Words score positive; tags in menus, adverts and the like score negative, and
+words there count slightly against a stretch. Within an article element
+nothing counts against it, so lists and tables at its ends stay. One linear
+scan finds the contiguous stretch with the largest sum, and its content words
+are the main text. The weights come from pages that label their own article
+with an element.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ SAMPLE_PAGES = 2000
 KNOWN, UNKNOWN = 1000, 20
 OTHER_WORD = -0.2
 MOST_FOR_TAG, MOST_FOR_ARTICLE = 3.0, 30.0
+#: Tags outside menus and the like cost next to nothing; links cost more there, as a row of bare ones may be a menu without a name.
+PLAIN_TAG, PLAIN_LINK = -0.05, -1.0
 
 Event = tuple[str, str, frozenset]  # (tag as "p" or "/p", or empty for text), text, names of the containers around it
 
@@ -69,6 +73,8 @@ def events(page: str) -> Iterator[Event]:
             own = {word for m in NAMES.finditer(found[4]) for word in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()) if word}
             # A heading belongs to what it heads: only a header outside an article is the page's own.
             own |= {name} & (OTHER | ARTICLE) | ({"page header"} if name == "header" and not around & ARTICLE else set())
+            if name in ARTICLE:
+                own.add(name + " element")
             open_elements.append((name, around))
             around = around | own if own else around
     if at < len(page):
@@ -101,18 +107,20 @@ class Weights:
     def is_other(self, name: str) -> bool:
         """Whether words in containers of this name are more often outside articles than inside."""
         if name not in self.names:
-            inside = self.seen.get((name, True), 0) + (KNOWN if name in ARTICLE else UNKNOWN)
+            inside = self.seen.get((name, True), 0) + (KNOWN if name.removesuffix(" element") in ARTICLE else UNKNOWN)
             outside = self.seen.get((name, False), 0) + (KNOWN if name in OTHER or name == "page header" else 0)
             self.names[name] = log(inside / max(outside, 1)) < 0
         return self.names[name]
 
-    def of_tag(self, tag: str) -> float:
+    def of_tag(self, tag: str, in_other: bool) -> float:
+        """Score of a tag, which depends on whether it stands in a menu or the like."""
+        if tag.strip("/") in ARTICLE:
+            return -MOST_FOR_ARTICLE
+        if not in_other:
+            return PLAIN_LINK if tag.strip("/") == "a" else PLAIN_TAG
         if tag not in self.tags:
-            if tag.strip("/") in ARTICLE:
-                self.tags[tag] = -MOST_FOR_ARTICLE
-            else:
-                inside, outside = (self.seen.get(("<" + tag, side), 0) + 5 for side in (True, False))
-                self.tags[tag] = -0.1 if tag.strip("/") in INLINE - {"a"} else -max(0.2, MOST_FOR_TAG * outside / (inside + outside))
+            inside, outside = (self.seen.get(("<" + tag, side), 0) + 5 for side in (True, False))
+            self.tags[tag] = -0.1 if tag.strip("/") in INLINE - {"a"} else -max(0.2, MOST_FOR_TAG * outside / (inside + outside))
         return self.tags[tag]
 
 
@@ -121,13 +129,19 @@ def main_text(page: str, weights: Weights) -> str:
     blocks: list[list[str]] = [[]]
     best, best_range, total, begin = 0.0, (0, 0), 0.0, 0
     pieces: list[tuple[int, str]] = []
+    marked = "article element" if re.search(r"<article\b", page, re.I) else "main element"
+    others: dict[frozenset, bool] = {}
     for tag, text, around in events(page):
+        if around not in others:
+            others[around] = any(map(weights.is_other, around))
         if tag:
-            total += weights.of_tag(tag)
+            if marked not in around:
+                total += weights.of_tag(tag, others[around])
             if tag.strip("/") not in INLINE:
                 blocks.append([])
-        elif any(map(weights.is_other, around)):
-            total += OTHER_WORD * len(text.split())
+        elif others[around]:
+            if marked not in around:
+                total += OTHER_WORD * len(text.split())
         else:
             pieces.append((len(blocks) - 1, text))
             total += len(text.split())

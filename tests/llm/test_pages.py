@@ -24,6 +24,21 @@ def test_main_text_with_and_without_labels(spark):
     assert maintext.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_lists_and_tables_at_the_ends_of_an_article_stay(spark):
+    menu = "<nav><ul>" + "<li><a href=/>Some page</a></li>" * 6 + "</ul></nav>"
+    page = menu + "<{0}><h1>Title</h1><ul><li>First</li><li>Second point</li></ul><p>{1}</p>{2}</{0}>" + menu
+    middle = "The words between the two lists. " * 5
+    table = "<table><tr><td>Size</td><td>5</td></tr></table><ol><li>One</li><li>Two</li></ol>"
+    links = "<ul><li><a href=/a>Source</a></li><li><a href=/b>Other source</a></li></ul>"
+    known = [(i, "u", page.format("article", middle, "")) for i in range(30)]
+    rows = [(100, "u", page.format("article", middle, table)), (101, "u", page.format("div", middle, table)), (102, "u", page.format("article", middle, "<aside>" + "More to read. " * 40 + "</aside>" + links))]
+    schema = "page_id long, url string, html string"
+    weights = maintext.learn_weights(spark.createDataFrame([(i, u, h.replace("<ul><li>First</li><li>Second point</li></ul>", "")) for i, u, h in known], schema))
+    out = {r.page_id: r.text for r in maintext.extract_main_text(spark.createDataFrame(rows, schema), weights).collect()}
+    start = f"Title\nFirst\nSecond point\n{middle.strip()}\n"
+    assert out == {100: start + "Size\n5\nOne\nTwo", 101: start + "Size\n5\nOne\nTwo", 102: start + "Source\nOther source"}
+
+
 def test_audit_finds_exactly_the_damage(spark):
     rows = [(f"a{i % 3}.warc", i * 9000, f"record {i}".encode()) for i in range(900)]
     damaged = [(a, o, b"x" if o == 90_000 else r) for a, o, r in rows if o != 45_000] + [("new.warc", 5, None)]
