@@ -31,6 +31,15 @@ NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 #: Tags that stand inside a line of text; every other tag ends a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+LISTS = frozenset("ul ol menu dir".split())
+#: Start tags that close an open paragraph.
+BLOCKS = LISTS | frozenset(
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main nav p pre search section summary table".split()
+)
+#: Elements within which a paragraph or list item is looked for.
+SCOPES = frozenset("body button caption html object td th".split())
+#: Elements at which the search for an open p or li ends.
+BOUNDS = {"p": BLOCKS | SCOPES, "li": LISTS | SCOPES}
 #: Elements and class, id or role words that mark what is not the article.
 OTHER = frozenset(
     "nav footer aside form button menu dialog ad ads advert advertisement sponsored promo banner sidebar breadcrumb breadcrumbs navigation navbar comment comments "
@@ -48,11 +57,30 @@ PLAIN_TAG, PLAIN_LINK = -0.05, -1.0
 Event = tuple[str, str, frozenset]  # (tag as "p" or "/p", or empty for text), text, names of the containers around it
 
 
+def _innermost(name: str, open_elements: list[tuple[str, frozenset]]) -> int:
+    """Place of the innermost open element of this name that an end tag may close, or the number of open elements."""
+    bounds = BOUNDS.get(name, ())
+    for i in range(len(open_elements) - 1, -1, -1):
+        if open_elements[i][0] == name:
+            return i
+        if open_elements[i][0] in bounds:
+            break
+    return len(open_elements)
+
+
 def events(page: str) -> Iterator[Event]:
     """Tags and texts in page order; comments, scripts, styles and form fields are left out."""
     open_elements: list[tuple[str, frozenset]] = []
     around: frozenset = frozenset()
     at = 0
+
+    def close(name: str) -> None:
+        nonlocal around
+        i = _innermost(name, open_elements)
+        if i < len(open_elements):
+            around = open_elements[i][1]
+            del open_elements[i:]
+
     for found in TOKEN.finditer(page):
         if found.start() > at:
             yield "", html.unescape(page[at : found.start()]), around
@@ -61,15 +89,16 @@ def events(page: str) -> Iterator[Event]:
         if not name:
             continue
         if found[2]:
-            for i in range(len(open_elements) - 1, -1, -1):
-                if open_elements[i][0] == name:
-                    around = open_elements[i][1]
-                    del open_elements[i:]
-                    break
+            close(name)
             yield "/" + name, "", around
             continue
+        # Paragraphs and list items may have no end tag.
+        if name == "li":
+            close("li")
+        if name in BLOCKS:
+            close("p")
         yield name, "", around
-        if name not in VOID and name not in ("p", "li") and not found[4].endswith("/"):
+        if name not in VOID and not found[4].endswith("/"):
             own = {word for m in NAMES.finditer(found[4]) for word in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()) if word}
             # A heading belongs to what it heads: only a header outside an article is the page's own.
             own |= {name} & (OTHER | ARTICLE) | ({"page header"} if name == "header" and not around & ARTICLE else set())

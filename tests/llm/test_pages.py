@@ -39,6 +39,13 @@ def test_lists_and_tables_at_the_ends_of_an_article_stay(spark):
     assert out == {100: start + "Size\n5\nOne\nTwo", 101: start + "Size\n5\nOne\nTwo", 102: start + "Source\nOther source"}
 
 
+def test_names_of_paragraphs_and_list_items_count(spark):
+    page = """<div><p>The first part of the text.<p class="ad">Buy this now<p>The second part of it.</p><p class=notice>Read the terms</p>
+<ul><li>One point<li class="comment">I agree<ul><li>So do I</li></ul>indeed<li>Another point</ul><li class="share">Send it</li><p id=ads>Buy more<div>The end of it, in a sentence that is long enough to outweigh the comments before it.</div></div>"""
+    out = maintext.extract_main_text(spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")).first()
+    assert out.text.split("\n") == ["The first part of the text.", "The second part of it.", "One point", "Another point", "The end of it, in a sentence that is long enough to outweigh the comments before it."]
+
+
 def test_audit_finds_exactly_the_damage(spark):
     rows = [(f"a{i % 3}.warc", i * 9000, f"record {i}".encode()) for i in range(900)]
     damaged = [(a, o, b"x" if o == 90_000 else r) for a, o, r in rows if o != 45_000] + [("new.warc", 5, None)]
