@@ -34,6 +34,8 @@ BANDS, BAND_ROWS = 40, 3
 BLOCK_SHINGLES = 2_000_000
 #: One in so many members of a block is a pivot, so pivots add that share to the work, however many blocks there are.
 PIVOT_SHARE = 8
+#: What tells rows apart: their doc_id (null ones come last) and a hash of their text.
+KEY = ["_missing", "_doc", "_mark"]
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -54,8 +56,14 @@ def set_hashes(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return run_hashes(values, first[:-1], first[1:]).view(np.int64)
 
 
+def with_key(documents: DataFrame) -> DataFrame:
+    """``documents`` with the columns of KEY, none of them null; rows that agree in doc_id and text have one key."""
+    number = F.col("doc_id").cast("long")
+    return documents.withColumns({"_missing": number.isNull(), "_doc": F.coalesce(number, F.lit(0)), "_mark": F.xxhash64(F.coalesce("text", F.lit("")))})
+
+
 def signatures(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, node (a hash of the whole shingle set) and the band keys of every document."""
+    """KEY, n_shingles, node (a hash of the whole shingle set) and the band keys of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_chunks(batches, "text"):
@@ -70,11 +78,10 @@ def signatures(documents: DataFrame) -> DataFrame:
             ends[filled + 1] = BANDS
             bands = pa.ListArray.from_arrays(pa.array(np.cumsum(ends, dtype=np.int32)), pa.array(keys.ravel().view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(first)), pa.array(set_hashes(values, first)), bands], ["doc_id", "n_shingles", "node", "bands"]
+                [*map(part.column, KEY), pa.array(np.diff(first)), pa.array(set_hashes(values, first)), bands], [*KEY, "n_shingles", "node", "bands"]
             )
 
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
-    return documents.mapInArrow(run, "doc_id long, n_shingles long, node long, bands array<long>")
+    return with_key(documents).select(*KEY, "text").mapInArrow(run, "_missing boolean, _doc long, _mark long, n_shingles long, node long, bands array<long>")
 
 
 def link_sets(values: np.ndarray, first: np.ndarray, label: np.ndarray) -> list[tuple[int, int]]:
@@ -123,8 +130,7 @@ def _links_of_block(table: pa.Table) -> pa.Table:
         for part, data, offsets in text_chunks(iter(table.combine_chunks().to_batches()), "text"):
             values, first = shingle_sets(data, offsets)
             node, label = part.column("node").to_numpy(), part.column("class").to_numpy()
-            # A repeated doc_id may bring a text that isn't the one the node stands for.
-            for i in np.flatnonzero(set_hashes(values, first) == node):
+            for i in range(len(node)):
                 nodes.append(node[i])
                 sets.append(values[first[i] : first[i + 1]])
                 labels.append(label[i])
@@ -135,8 +141,8 @@ def _links_of_block(table: pa.Table) -> pa.Table:
 
 
 def _classes_in_blocks(documents: DataFrame, placed: DataFrame) -> DataFrame:
-    """(class, merged) for every class linked to another one in a block; ``placed`` has doc_id, node, class, component, low and high."""
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(placed, "doc_id")
+    """(class, merged) for every class linked to another one in a block; ``placed`` has KEY, node, class, component, low and high."""
+    texts = with_key(documents).select(*KEY, "text").join(placed, KEY).drop(*KEY)
     links = texts.groupBy("component", "low", "high").applyInArrow(_links_of_block, "node long, near long")
     return components(links).toDF("class", "merged")
 
@@ -165,37 +171,44 @@ def _across_blocks(members: DataFrame, keys: DataFrame) -> DataFrame:
     inside, part = F.col("class") == F.col("largest"), F.xxhash64("node")
     own = F.when(inside, F.col("rest") + F.pmod(part, "inner")).otherwise(F.pmod(part, "rest")).cast("int")
     last = F.when(inside, F.col("rest")).otherwise(F.col("rest") + F.col("inner")) - 1
-    placed = members.join(sizes, "component").select("doc_id", "node", "class", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
-    return placed.select("doc_id", "node", "class", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-
+    placed = members.join(sizes, "component").select(*KEY, "node", "class", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    return placed.select(*KEY, "node", "class", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
-def similar_documents(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row of ``documents`` (doc_id, text).
 
-    Two documents are linked when their sets of lower-cased five-word shingles
-    have a Jaccard similarity of 0.75 or more; component_id is the smallest
-    doc_id reachable over links. A text of one to four words is one shingle; a
-    null text or one without words is linked with nothing and keeps its own
-    doc_id. A null doc_id stays null unless a linked document has an id.
-    """
+def first_of_classes(documents: DataFrame) -> DataFrame:
+    """KEY, n_shingles and first (the smallest KEY of its class) of every row of ``documents`` (doc_id, text)."""
     found = stored(signatures(documents), "signatures")
-    sets = found.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
+    sets = found.filter("n_shingles > 0").groupBy("node").agg(F.min(F.struct(*KEY)).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
     keys = sets.select("node", F.posexplode("bands").alias("band", "key"))
     hubs = keys.groupBy("band", "key").agg(F.min("node").alias("near"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     candidates = components(keys.join(hubs, ["band", "key"]).select("node", "near"))
 
-    members = stored(candidates.join(sets.drop("bands"), "node").withColumn("class", F.col("node")), "members")
+    members = stored(candidates.join(sets, "node").select("node", "component", "first.*", "n_shingles", F.col("node").alias("class")), "members")
     members = members.join(members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")), "component")
     pivot = F.pmod(F.xxhash64("node", F.lit("pivot")), F.col("blocks") * PIVOT_SHARE) == 0
     own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     places = F.explode(F.when(pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own))
-    within = _classes_in_blocks(documents, members.select("doc_id", "node", "class", "component", places.alias("low"), F.lit(0).alias("high")))
+    within = _classes_in_blocks(documents, members.select(*KEY, "node", "class", "component", places.alias("low"), F.lit(0).alias("high")))
     across = _classes_in_blocks(documents, _across_blocks(_with_class(members.filter("blocks > 1"), within), keys))
 
-    classes = _with_class(_with_class(sets.select("node", "doc_id", F.col("node").alias("class")), within), across)
-    least = classes.groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    own_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.drop("bands").join(classes.join(least, "class").select("node", "component_id"), "node", "left").select("doc_id", "n_shingles", own_id.alias("component_id"))
+    classes = _with_class(_with_class(sets.select("node", "first", F.col("node").alias("class")), within), across)
+    least = classes.groupBy("class").agg(F.min("first").alias("first"))
+    firsts = classes.select("node", "class").join(least, "class").select("node", "first")
+    # A text without words has no node in ``firsts`` and is a class of its own.
+    return found.drop("bands").join(firsts, "node", "left").select(*KEY, "n_shingles", F.coalesce("first", F.struct(*KEY)).alias("first"))
+
+
+def similar_documents(documents: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id of every row of ``documents`` (doc_id, text).
+
+    Two documents are linked when their sets of lower-cased five-word shingles
+    have a Jaccard similarity of 0.75 or more; component_id is the smallest
+    doc_id reachable over links. A text of one to four words is one shingle; a
+    null text or one without words is linked with nothing and keeps its own
+    doc_id. A null doc_id stays null unless a linked document has an id.
+    """
+    number = lambda missing, doc: F.when(~F.col(missing), F.col(doc))
+    return first_of_classes(documents).select(number("_missing", "_doc").alias("doc_id"), "n_shingles", number("first._missing", "first._doc").alias("component_id"))
 
 
 def document_classes(spark: SparkSession, base: str) -> DataFrame:
@@ -204,6 +217,11 @@ def document_classes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document with the smallest doc_id of every class; repeated rows of it stay once."""
-    later = similar_documents(docs).filter("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """One row of every class: the one with the smallest doc_id, and the only one of those that agree in doc_id and text."""
+    rows = first_of_classes(docs).groupBy(*KEY).agg(F.first("first").alias("first"), F.count(F.lit(1)).alias("rows"))
+    rows = rows.select(*KEY, (F.struct(*KEY) == F.col("first")).alias("stays"), "rows")
+    # Most rows are alone in their class, so only the others are stored and looked up.
+    others = stored(rows.filter("not stays or rows > 1").drop("rows"), "copies")
+    alone = with_key(docs).join(others, KEY, "left_anti")
+    repeated = with_key(docs).join(others.filter("stays"), KEY, "left_semi").dropDuplicates(KEY)
+    return alone.select(docs.columns).union(repeated.select(docs.columns))
