@@ -1,10 +1,11 @@
 """Secrets in documents: credential patterns, and unlabelled tokens that look random.
 
 Patterns find assigned passwords, access keys and long hex strings. Other
-tokens with digits go through a test battery for the encoding they seem to
-use: chi-squared uniformity of the alphabet and serial correlation rule out
-tokens that no random source would make, and a runs test tells how unlikely
-ordinary text is to switch between letters, capitals and digits that often.
+tokens go through three tests for the encoding they seem to use: how evenly
+they use its alphabet, how their vowels and consonants follow each other, and
+how often they switch between letters, capitals and digits. Each compares the
+probability in ordinary text with that in a random token, and their product
+decides. Tokens that no random source would make are ruled out.
 A false-discovery bound for each length decides which tokens count.
 Everything is a column expression.
 """
@@ -20,12 +21,18 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[
 ASSIGN_HINT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
-TOKEN = "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+TOKEN = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 #: Share of falsely reported tokens that is accepted.
 FALSE_SHARE = 0.01
 #: How often ordinary text and identifiers switch the class of character, at most.
 SWITCH_RATE = 0.15
+#: Shares of the letters a to z in ordinary text, in percent.
+LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.8, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.15, 2.0, 0.07)
+#: How much likelier a vowel or consonant is in ordinary text after a consonant or vowel than anywhere.
+SAME, VOWEL_TWICE, OTHER_KIND = 0.8, 0.45, 1.35
+#: Encodings by their characters, the narrowest first, and the size of their alphabets; all other tokens count as base64.
+ENCODINGS = (("[0-9]+", 10), ("[0-9a-f]+|[0-9A-F]+", 16), ("[a-z]+|[A-Z]+", 26), ("[a-z2-7]+|[A-Z2-7]+", 32), ("[0-9a-z]+|[0-9A-Z]+", 36), ("[0-9A-Za-z]+", 62))
 #: Standard deviations from randomness at which a test rules a token out.
 TOO_FAR = 4.0
 REPLACEMENT = "[SECRET]"
@@ -56,10 +63,30 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(assign, matches(text, ACCESS, ACCESS, 1), matches(text, HEX, HEX, 2)))
 
 
+def _kind(code: int) -> int:
+    """0 and 1: small consonant and vowel, 2 and 3: capital ones, 4: digit, 5: other sign."""
+    sign = chr(code)
+    return 4 if sign.isdigit() else 5 if not sign.isalpha() else 2 * sign.isupper() + (sign.lower() in "aeiou")
+
+
+def _pair(before: int, after: int) -> tuple[float, float]:
+    """-log10 of what two neighbouring kinds add to the probability of ordinary text: by their switch, and by their order."""
+    if before // 2 != after // 2 or 5 in (before, after) and before != after:
+        return -math.log10(SWITCH_RATE), 0.0
+    order = 1.0 if before > 3 else OTHER_KIND if before != after else VOWEL_TWICE if before % 2 else SAME
+    return -math.log10(1 - SWITCH_RATE), -math.log10(order)
+
+
+#: -log10 of a character's probability in ordinary text, given its kind, by ASCII code; and the sum of _pair by 6 * kind + next kind.
+_RARITY = [-math.log10(LETTERS[ord(chr(c).lower()) - 97] / 100) if chr(c).isalpha() else 1.0 if chr(c).isdigit() else 0.5 for c in range(128)]
+_KINDS = [_kind(c) for c in range(128)]
+_PAIRS = [sum(_pair(a, b)) for a in range(6) for b in range(6)]
+
+
 def surprise(token: Column) -> Column:
     """How unlikely ordinary text is to look like ``token``: -log10 of a bound of the probability; 0 if it isn't random."""
     length = F.length(token).cast("double")
-    alphabet = F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16.0).when(token.rlike("^[0-9]+$"), 10.0).when(token.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 36.0).otherwise(64.0)
+    alphabet = F.coalesce(*(F.when(token.rlike(f"^({signs})$"), F.lit(float(size))) for signs, size in ENCODINGS), F.lit(64.0))
     squares = F.aggregate(
         F.array_distinct(F.split(token, "")), F.lit(0.0), lambda total, c: total + F.pow(length - F.length(F.replace(token, c, F.lit(""))), F.lit(2))
     )
@@ -69,12 +96,15 @@ def surprise(token: Column) -> Column:
     centred = F.transform(codes, lambda x: x - mean)
     product = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * F.coalesce(y, F.lit(0.0))), F.lit(0.0), lambda total, x: total + x)
     correlation = product(centred, F.slice(centred, 2, F.greatest(F.size(centred) - 1, F.lit(1)))) / F.greatest(product(centred, centred), F.lit(1e-9)) * F.sqrt(length)
-    switches = (F.size(F.regexp_extract_all(token, F.lit("[0-9]+|[a-z]+|[A-Z]+|[^0-9A-Za-z]+"), F.lit(0))) - 1) / (length - 1)
-    rate = F.least(F.greatest(switches, F.lit(SWITCH_RATE)), F.lit(0.999))
-    # Chernoff's bound for so many switches in a row of independent ones.
-    bound = (length - 1) * (rate * F.log(rate / SWITCH_RATE) + (1 - rate) * F.log((1 - rate) / (1 - SWITCH_RATE))) / math.log(10)
+    table = lambda values: F.array(*map(F.lit, values))
+    plain = F.transform(F.split(token, ""), lambda c: F.ascii(c))
+    rarity = F.aggregate(plain, F.lit(0.0), lambda total, c: total + F.get(table(_RARITY), c))
+    kinds = F.transform(plain, lambda c: F.get(table(_KINDS), c))
+    pairs = F.zip_with(F.slice(kinds, 1, F.size(kinds) - 1), F.slice(kinds, 2, F.size(kinds) - 1), lambda a, b: F.get(table(_PAIRS), 6 * a + b))
+    # Ordinary text fits a random source t times better than its own with a probability of 1 / t at most, for each encoding tried.
+    bound = rarity + F.aggregate(pairs, F.lit(0.0), lambda total, x: total + x) - length * F.log10(alphabet) - math.log10(len(ENCODINGS) + 1)
     random = (uniformity < TOO_FAR) & (F.abs(correlation) < TOO_FAR) & token.rlike("[A-Za-z]")
-    return F.when(random, bound).otherwise(0.0)
+    return F.when(random, F.greatest(bound, F.lit(0.0))).otherwise(0.0)
 
 
 def _length_class(token: Column) -> Column:
