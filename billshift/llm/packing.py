@@ -8,9 +8,6 @@ the best remaining fit. Only the histogram is ever gathered in one place.
 
 from __future__ import annotations
 
-import base64
-import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -19,80 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billshift.llm.arrays import WORD_CLASSES, byte_symbols, run_hashes, text_chunks
+from billshift.llm.arrays import text_chunks
 from billshift.llm.storage import stored
+from billshift.llm.vocabularies import BYTE_FILE, SPECIAL, ByteEncoder, vocabulary_file
 
 LENGTH = 2048
 END_ID = 0
-TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
-#: How the vocabulary splits a text into words before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces that are numbered together within one length.
 NUMBERED = 2000
-#: White space beyond ASCII can join with a following blank, so texts near it are encoded whole.
-OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-_encoders: dict[str, Encoder] = {}
-
-
-class Encoder:
-    """Token ids of many texts, encoding each different word (with the white space before it) once a batch."""
-
-    def __init__(self, path: str):
-        import tiktoken
-
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-        for token, rank in ranks.items():
-            self.sizes[rank] = len(token)
-
-    def _encode(self, raw: bytes) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(raw.decode()), np.uint32)
-
-    def _by_word(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and the number of ids before each text. Tokens never reach over the white space before a word."""
-        filled = WORD_CLASSES[data] > 0
-        begins = np.zeros(len(data) + 1, bool)
-        begins[1:-1] = filled[:-1] & ~filled[1:]
-        begins[offsets] = True
-        edges = np.flatnonzero(begins)
-        _, at, which = np.unique(run_hashes(byte_symbols(data), edges[:-1], edges[1:]), return_index=True, return_inverse=True)
-        start, end = edges[at], edges[at + 1]
-        # Words that follow white space can stand in one text; the few others are encoded alone.
-        joined = ~filled[start] & filled[end - 1]
-        order = np.argsort(~joined, kind="stable")
-        start, end, many = start[order], end[order], int(joined.sum())
-        size = end - start
-        before = np.cumsum(size) - size
-        together = data[np.repeat(start[:many] - before[:many], size[:many]) + np.arange(size[:many].sum())]
-        ids = self._encode(together.tobytes())
-        first = np.searchsorted(np.cumsum(self.sizes[ids]) - self.sizes[ids], before[:many])
-        count = np.diff(np.append(first, len(ids)))
-        alone = [self._encode(data[a:b].tobytes()) for a, b in zip(start[many:], end[many:])]
-        ids = np.concatenate([ids, *alone])
-        count = np.concatenate([count, np.array([len(x) for x in alone], np.int64)])
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        word = place[which]
-        total = np.concatenate([[0], np.cumsum(count[word])])
-        source = (np.cumsum(count) - count)[word] - total[:-1]
-        return ids[np.repeat(source, count[word]) + np.arange(total[-1])], total[np.searchsorted(edges, offsets)]
-
-    def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, each text followed by END_ID, and where each text begins."""
-        if not len(data):
-            ids, first = np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        elif OTHER_SPACE.search(data.tobytes().decode()):
-            texts = [self._encode(data[a:b].tobytes()) for a, b in zip(offsets, offsets[1:])]
-            ids, first = np.concatenate(texts), np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-        else:
-            ids, first = self._by_word(data, offsets)
-        return np.insert(ids, first[1:], END_ID), first + np.arange(len(first))
+_encoders: dict[str, ByteEncoder] = {}
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
-    """doc_id, piece, start, length and ids_crc32 of every document's pieces.
+    """doc_id, piece, start, length and ids_crc32 of every document's pieces; each document ends with END_ID.
 
     Documents over ``length`` tokens are cut into pieces of exactly that many,
     but for the first one. ids_crc32 is the checksum of the ids as
@@ -100,9 +36,10 @@ def token_pieces(documents: DataFrame, tokenizer: str, length: int = LENGTH) ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders[tokenizer] = _encoders.get(tokenizer) or Encoder(tokenizer)
-        for part, data, offsets in text_chunks(batches, "text", 6 << 20):
+        encoder = _encoders[tokenizer] = _encoders.get(tokenizer) or ByteEncoder(tokenizer, SPECIAL)
+        for part, data, offsets in text_chunks(batches, "text"):
             ids, first = encoder.ids(data, offsets)
+            ids, first = np.insert(ids, first[1:], END_ID), first + np.arange(len(first))
             total = np.diff(first)
             count = -(-total // length)
             text = np.repeat(np.arange(len(total)), count)
@@ -225,10 +162,11 @@ def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
 def packed_documents(documents: DataFrame, tokenizer: str | None = None, length: int = LENGTH) -> DataFrame:
     """Tokenise and pack all ``documents`` (doc_id, text); every token of every text is kept.
 
-    ``tokenizer`` is a file of base64 tokens and ranks, by default TOKENIZER_FILE in the
-    folder that TOKENIZER_DIR names. Null and empty texts are one end token.
+    ``tokenizer`` is a file of base64 tokens and ranks, by default BYTE_FILE in the
+    folder that TOKENIZER_DIR names. ``<|endoftext|>`` in a text is one token, as
+    the vocabulary has it. Null and empty texts are one end token.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer = tokenizer or vocabulary_file(BYTE_FILE)
     return pack(stored(token_pieces(documents, tokenizer, length), "pieces"), length)
 
 
