@@ -2,8 +2,8 @@
 
 Both vocabularies encode the whole text. Where a token of each begins at the
 same byte with a blank, the text is cut into windows of token ids. Windows
-repeat all the time, so each different pair of id tuples is aligned once and
-remembered. Inside a window, every byte at which tokens of both end closes a
+repeat all the time, so each different pair of id runs is aligned once a chunk
+and looked up wherever it stands. Inside a window, every byte at which tokens of both end closes a
 group, and all tokens of a group are linked with each other.
 
 How many documents hold a linked pair of ids is counted over all documents.
@@ -14,7 +14,6 @@ so the counting moves far fewer rows than there are links.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,49 +28,69 @@ from billshift.llm.vocabularies import BYTE_FILE, PIECE_FILE, ByteEncoder, Piece
 CHUNK_BYTES = 1 << 20
 #: Bits of a pair that hold the second id.
 SECOND_BITS = 15
-#: Aligned windows that a worker remembers before it starts anew.
-REMEMBERED = 200_000
 _aligners: dict[tuple[str, str], Aligner] = {}
-#: A window's groups as text, their number, and a number for the ids of each link.
-Aligned = tuple[str, int, list[int]]
-
-
-def align_window(a: tuple[int, ...], b: tuple[int, ...], a_sizes: np.ndarray, b_sizes: np.ndarray) -> Aligned:
-    """Align the ids of one window; both spell the same bytes."""
-    groups, links, count = [], [], 0
-    a_end = b_end = a_from = b_from = b_to = 0
-    for a_to, token in enumerate(a, 1):
-        a_end += a_sizes[token]
-        while b_end < a_end:
-            b_end += b_sizes[b[b_to]]
-            b_to += 1
-        if a_end == b_end:
-            left, right = a[a_from:a_to], b[b_from:b_to]
-            groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-            links += [x << SECOND_BITS | y for x in left for y in right]
-            count += 1
-            a_from, b_from = a_to, b_to
-    return ";".join(groups), count, links
+#: The decimal digits of every id, and how many it has.
+_DIGITS = np.char.mod("%-5d", np.arange(1 << 16)).astype("S5").view(np.uint8).reshape(-1, 5)
+_LENGTHS = (_DIGITS != 32).sum(axis=1)
+
+
+def spread(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers begin, begin + 1, ... of every run, ``count`` of each, one run after the other."""
+    return np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def _starts(count: np.ndarray) -> np.ndarray:
+    """Where runs of these lengths begin, and the end of the last one."""
+    return np.concatenate([[0], np.cumsum(count)])
+
+
+class Windows:
+    """Aligned windows, from the ids of both sides one window after the other. Both sides of a window spell the same bytes.
+
+    ``links`` has a number for the ids of each link, ``text`` the groups, each
+    ending with a semicolon. Window i has n_groups[i] groups, and its links and
+    text begin at link_start[i] and text_start[i].
+    """
+
+    def __init__(self, a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray, a_count: np.ndarray):
+        a_end, b_end = np.cumsum(a_sizes), np.cumsum(b_sizes)
+        at = np.searchsorted(b_end, a_end)
+        closing = np.flatnonzero(b_end[at] == a_end) if len(a) else np.zeros(0, np.int64)
+        a_edges, b_edges = np.append(0, closing + 1), np.append(0, at[closing] + 1)
+        n_a, n_b = np.diff(a_edges), np.diff(b_edges)
+        group_start = np.searchsorted(a_edges, _starts(a_count))
+        self.n_groups = np.diff(group_start)
+
+        links = n_a * n_b
+        group, step = np.repeat(np.arange(len(links)), links), spread(np.zeros(len(links), np.int64), links)
+        self.links = a[a_edges[group] + step // n_b[group]].astype(np.int64) << SECOND_BITS | b[b_edges[group] + step % n_b[group]]
+        self.link_start = _starts(links)[group_start]
+
+        # In the text, the ids of a group's second side follow those of its first one.
+        ids, signs = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+        ids[np.arange(len(a)) + np.repeat(b_edges[:-1], n_a)] = a
+        ids[np.arange(len(b)) + np.repeat(a_edges[1:], n_b)] = b
+        signs[a_edges[1:] + b_edges[:-1] - 1], signs[a_edges[1:] + b_edges[1:] - 1] = ord("|"), ord(";")
+        begin = _starts(_LENGTHS[ids] + 1)
+        self.text = np.empty(begin[-1], np.uint8)
+        for digit in range(5):
+            long = np.flatnonzero(_LENGTHS[ids] > digit)
+            self.text[begin[long] + digit] = _DIGITS[ids[long], digit]
+        self.text[begin[1:] - 1] = signs
+        self.text_start = begin[(a_edges + b_edges)[group_start]]
 
 
 class Aligner:
     def __init__(self, byte_file: str, piece_file: str):
         self.a, self.b = ByteEncoder(byte_file), PieceEncoder(piece_file)
-        self.known: dict[tuple[bytes, bytes], Aligned] = {}
 
-    def _windows(self, a: np.ndarray, b: np.ndarray, a_edges: np.ndarray, b_edges: np.ndarray) -> tuple[list[Aligned], np.ndarray]:
-        """The different windows of a chunk, aligned, and which one stands at each place."""
+    def _windows(self, a: np.ndarray, b: np.ndarray, a_edges: np.ndarray, b_edges: np.ndarray) -> tuple[Windows, np.ndarray]:
+        """The different windows of a chunk, each aligned once, and which one stands at each place."""
         hashes = mix(run_hashes(mix(a.astype(np.uint64)), a_edges[:-1], a_edges[1:])) + run_hashes(mix(b.astype(np.uint64)), b_edges[:-1], b_edges[1:])
         _, at, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        out = []
-        for i, j, k, m in zip(a_edges[at].tolist(), a_edges[at + 1].tolist(), b_edges[at].tolist(), b_edges[at + 1].tolist()):
-            key = a[i:j].tobytes(), b[k:m].tobytes()
-            if key not in self.known:
-                self.known[key] = align_window(tuple(a[i:j].tolist()), tuple(b[k:m].tolist()), self.a.sizes, self.b.sizes)
-            out.append(self.known[key])
-        return out, which
+        count = np.diff(a_edges)[at]
+        a, b = a[spread(a_edges[at], count)], b[spread(b_edges[at], np.diff(b_edges)[at])]
+        return Windows(a, b, self.a.sizes[a], self.b.sizes[b], count), which
 
     def align(self, data: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
         """The columns of ``token_groups`` for the texts of a chunk."""
@@ -88,25 +107,24 @@ class Aligner:
         a_marked, b_marked = np.flatnonzero(self.a.blank[a]), np.flatnonzero(self.b.blank[b])
         _, i, j = np.intersect1d(a_begin[a_marked], b_begin[b_marked], assume_unique=True, return_indices=True)
         a_edges, b_edges = np.append(a_marked[i], len(a)), np.append(b_marked[j], len(b))
-        aligned, which = self._windows(a, b, a_edges, b_edges)
+        known, which = self._windows(a, b, a_edges, b_edges)
 
-        first = np.searchsorted(a_edges[:-1], np.concatenate([[0], np.cumsum(n_a)]))
+        first = np.searchsorted(a_edges[:-1], _starts(n_a))
         text = np.repeat(np.arange(len(used)), np.diff(first))
-        count = np.array([len(window[2]) for window in aligned], np.int64)
-        links = np.fromiter(chain.from_iterable(window[2] for window in aligned), np.int64, count.sum())
-        total = np.cumsum(count[which])
-        place = np.repeat((np.cumsum(count) - count)[which] - total + count[which], count[which]) + np.arange(total[-1] if len(total) else 0)
-        pairs, times = np.unique(np.repeat(text, count[which]) << 32 | links[place], return_counts=True)
+        links, letters = np.diff(known.link_start)[which], np.diff(known.text_start)[which]
+        pairs, times = np.unique(np.repeat(text, links) << 32 | known.links[spread(known.link_start[which], links)], return_counts=True)
         lists = pa.array(np.searchsorted(pairs, np.arange(len(used) + 1) << 32).astype(np.int32))
-        numbers = np.array([window[1] for window in aligned], np.int64)[which]
-        words = [window[0] for window in aligned]
-        groups = [";".join([words[w] for w in which[x:y].tolist()]) for x, y in zip(first.tolist(), first[1:].tolist())]
+        groups, ends = known.text[spread(known.text_start[which], letters)], _starts(letters)[first]
+        # The last group of a text has no semicolon.
+        groups = np.delete(groups, ends[1:][used] - 1)
+        ends = (ends - np.append(0, np.cumsum(used))).astype(np.int64)
+        total = lambda values: pa.array(np.diff(_starts(values)[first]))
         return {
             "n_a": pa.array(n_a),
             "n_b": pa.array(n_b),
-            "n_groups": pa.array(np.bincount(text, numbers, len(used)).astype(np.int64)),
-            "n_links": pa.array(np.bincount(text, count[which], len(used)).astype(np.int64)),
-            "groups": pa.array(groups, pa.string()),
+            "n_groups": total(known.n_groups[which]),
+            "n_links": total(links),
+            "groups": pa.LargeStringArray.from_buffers(len(used), pa.py_buffer(ends), pa.py_buffer(groups)).cast(pa.string()),
             "pairs": pa.ListArray.from_arrays(lists, pa.array(pairs.astype(np.int32))),
             "times": pa.ListArray.from_arrays(lists, pa.array(times.astype(np.int32))),
         }

@@ -22,6 +22,8 @@ from billshift.llm.vocabularies import BYTE_FILE, SPECIAL, ByteEncoder, vocabula
 
 LENGTH = 2048
 END_ID = 0
+#: Text that is encoded at once; a worker needs about a hundred times as much memory for it.
+CHUNK_BYTES = 1 << 20
 #: Pieces that are numbered together within one length.
 NUMBERED = 2000
 _encoders: dict[str, ByteEncoder] = {}
@@ -37,7 +39,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, length: int = LENGTH) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoders[tokenizer] = _encoders.get(tokenizer) or ByteEncoder(tokenizer, SPECIAL)
-        for part, data, offsets in text_chunks(batches, "text"):
+        for part, data, offsets in text_chunks(batches, "text", CHUNK_BYTES):
             ids, first = encoder.ids(data, offsets)
             ids, first = np.insert(ids, first[1:], END_ID), first + np.arange(len(first))
             total = np.diff(first)
