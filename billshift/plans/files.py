@@ -12,7 +12,8 @@ from billshift.functions.dates import export_date, first_dmy_date, legacy_date
 from billshift.functions.money import parse_decimal
 from billshift.functions.net import ip_to_int
 from billshift.functions.text import remove_null_text, truthy
-from billshift.operators.ranking import ordinal, rank_within
+from billshift.operators.devices import import_nas
+from billshift.operators.ranking import ordinal
 from billshift.plans.common import DEFAULT_LOAD_TIME, table
 from billshift.sources import files
 from billshift.sources.landing import decode_lines, lines_of_kind
@@ -55,10 +56,13 @@ def tariff_numbers(cleaned: DataFrame) -> DataFrame:
 
 
 def account_records(landing: DataFrame, exchange_rate: float | None = None) -> DataFrame:
-    """One cleaned account row per login from the subscriber import files; the last line wins."""
+    """One cleaned account row per login from the subscriber import files; the last line wins.
+
+    Lines whose login is missing, empty or 0 are dropped, but their tariff names are numbered.
+    """
     cleaned = files.clean_account_cells(files.account_file_cells(landing), exchange_rate)
     numbers = tariff_numbers(cleaned)
-    kept = cleaned.filter(F.col("login").isNotNull() & (F.col("login") != ""))
+    kept = cleaned.filter(truthy("login"))
     rest = [c for c in ACCOUNT_RECORD_COLUMNS if c not in ("login", "tp_num")]
     last = kept.groupBy("login").agg(F.max_by(F.struct(*rest), F.struct("file_name", "line_no")).alias("_r"))
     out = last.select("login", "_r.*").join(numbers, "tp_name", "left")
@@ -149,36 +153,6 @@ def import_cards_job(spark: SparkSession, base: str, load_time=DEFAULT_LOAD_TIME
     return import_cards(_landing(spark, base), load_time)
 
 
-def import_nas(landing: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Accepted devices from the device files, with identifiers numbered per shared IP.
-
-    A line equal (after MAC normalisation) to an earlier line is skipped. The
-    n-th accepted device on an IP (n > 1) gets the identifier NAS_n. Numbering
-    runs over all landed lines in (file_name, line_no) order, so it is the same
-    on every run; devices already in ``existing`` (same final values) are then
-    left out, which makes a rerun add nothing.
-    """
-    rows = files.nas_rows(landing).withColumn("mac", files.normalize_nas_mac("mac"))
-    value_cols = list(files.NAS_FILE_LAYOUT)
-    first = rows.groupBy(*value_cols).agg(F.min(F.struct("file_name", "line_no")).alias("_at"))
-    first = first.withColumn("_ip", F.when(F.col("nas_ip") == "", F.lit("0.0.0.0")).otherwise(F.col("nas_ip")))
-    ranked = rank_within(first, ["_ip"], ["_at"], rank_col="_n")
-    ident = F.when(F.col("_n") > 1, F.concat(F.lit("NAS_"), F.col("_n").cast("string"))).otherwise(F.col("nas_identifier"))
-    accepted = ranked.select(
-        F.col("_at.file_name").alias("file_name"),
-        F.col("_at.line_no").alias("line_no"),
-        "nas_name",
-        "nas_ip",
-        "mac",
-        ident.alias("nas_identifier"),
-        "nas_describe",
-    )
-    if existing is not None:
-        present = existing.select(*value_cols)
-        accepted = accepted.join(present, [accepted[c].eqNullSafe(present[c]) for c in value_cols], "left_anti")
-    return accepted
-
-
 def import_nas_job(spark: SparkSession, base: str) -> DataFrame:
     """Network access servers from the device files."""
     return import_nas(_landing(spark, base))
@@ -275,10 +249,16 @@ def import_file_with_options_job(
     from billshift.sources.vendors.fieldmap import with_static_fields
 
     landing = _landing(spark, base)
+    tariff_map = read_tariff_map(landing)
+    if "4.TP_ID" in static_fields:
+        # One tariff for all accounts is looked up once; a join on it would have no key.
+        fixed = str(static_fields["4.TP_ID"])
+        new = tariff_map.filter((F.col("old") == fixed) & truthy("new")).agg(F.max("new")).scalar()
+        static_fields, tariff_map = {**static_fields, "4.TP_ID": F.coalesce(new, F.lit(fixed))}, None
     lines = to_import_lines(
         with_static_fields(file_accounts(landing), static_fields),
         skip_fields=skip_fields,
-        tariff_map=read_tariff_map(landing),
+        tariff_map=tariff_map,
         skip_errors=skip_errors,
         add_params=add_params.split(",") if add_params else (),
         login_to_uid=login_to_uid,
@@ -466,7 +446,7 @@ r AS (
     CASE WHEN strpos(nas_port, '#') > 0 THEN string_split(nas_port, '#')[1] END AS nas_ip,
     CASE WHEN strpos(nas_port, '#') > 0 THEN string_split(nas_port, '#')[2] END AS port,
     row_number() OVER (PARTITION BY regexp_replace(login, '\s', '', 'g') ORDER BY file_name DESC, line_no DESC) AS rn
-  FROM q WHERE login IS NOT NULL AND regexp_replace(login, '\s', '', 'g') <> '')
+  FROM q WHERE login IS NOT NULL AND regexp_replace(login, '\s', '', 'g') NOT IN ('', '0'))
 SELECT r.login, r.password, r.contract_id, r.fio, r.street, r.ip_addr AS ip,
   CASE WHEN n BETWEEN 0 AND 32 THEN concat_ws('.', ({_MASK} // 16777216)::VARCHAR, ({_MASK} // 65536 % 256)::VARCHAR, ({_MASK} // 256 % 256)::VARCHAR, ({_MASK} % 256)::VARCHAR) END AS netmask,
   r.comments, r.sum, r.tp_name, t.tp_num, r.phone, r.cel_phone, r.registration, r.nas_port, r.nas_ip, r.port

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from billshift.plans.common import table
 from billshift.sources.tables import table_path
 from billshift.streaming.attributes import read_latest_attributes, start_attribute_upsert
+from billshift.streaming.devices import read_registered_devices, start_device_load
 from billshift.streaming.payments import read_loaded_payments, start_payment_load
 from billshift.workdir import new_work_dir
 
@@ -44,3 +45,11 @@ def attributes_incremental_upsert_job(spark: SparkSession, base: str) -> DataFra
     q = start_attribute_upsert(spark, folder, f"{work}/latest", f"{work}/checkpoint", file_glob=glob)
     q.awaitTermination()
     return read_latest_attributes(spark, f"{work}/latest")
+
+
+def nas_incremental_load_job(spark: SparkSession, base: str) -> DataFrame:
+    """Network access servers registered by the streaming load of the landed device files."""
+    work = new_work_dir(spark, "device-load")
+    folder, glob = _stream_source(base, "landing_lines")
+    start_device_load(spark, folder, f"{work}/devices", f"{work}/checkpoint", file_glob=glob).awaitTermination()
+    return read_registered_devices(spark, f"{work}/devices")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billshift.operators import ledger, tariffs
+from billshift.operators import ledger, tariffs, timeline
 from billshift.plans.common import DEFAULT_AS_OF, sql_timestamp, table
 from billshift.sources.landing import read_tariff_map
 
@@ -199,3 +199,34 @@ TARIFF_HISTORY_CONFLICTS_SQL = """
 SELECT account_id, datetime, count(*) AS n, list_sort(list(DISTINCT tarif_id)) AS tariffs
 FROM tariff_log GROUP BY account_id, datetime HAVING count(DISTINCT tarif_id) > 1
 """
+
+
+def payment_tariffs_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every ledger row with the tariff its subscriber had at that moment."""
+    return timeline.tariff_at_each_payment(table(spark, base, "pays"), table(spark, base, "tariff_log"), table(spark, base, "plans2"))
+
+
+PAYMENT_TARIFFS_SQL = """
+WITH p AS (SELECT DISTINCT id, mid, cash, to_timestamp(time) AS time FROM pays),
+t AS (SELECT l.id, l.account_id, l.tarif_id, l.datetime, n.name FROM tariff_log l JOIN plans2 n ON n.id = l.tarif_id),
+c AS (
+  SELECT p.id, t.tarif_id, t.name, t.datetime, row_number() OVER (PARTITION BY p.id ORDER BY t.datetime DESC, t.id) AS rn
+  FROM p JOIN t ON t.account_id = p.mid AND t.datetime < p.time)
+SELECT p.id, p.mid, p.cash, p.time, c.tarif_id AS tp_id, c.name AS tp_name, c.datetime AS since
+FROM p LEFT JOIN c ON c.id = p.id AND c.rn = 1
+"""
+
+
+def revenue_by_tariff_job(spark: SparkSession, base: str, types=(10,)) -> DataFrame:
+    """Payments received per month and tariff in force when they came in, to compare revenue before and after a migration."""
+    return timeline.revenue_by_tariff(table(spark, base, "pays"), table(spark, base, "tariff_log"), table(spark, base, "plans2"), types)
+
+
+REVENUE_BY_TARIFF_SQL = (
+    "WITH j AS ("
+    + PAYMENT_TARIFFS_SQL
+    + """), k AS (SELECT DISTINCT id FROM pays WHERE type = 10)
+SELECT strftime(j.time, '%Y-%m') AS month, j.tp_id, j.tp_name, count(*) AS payments, count(DISTINCT j.mid) AS payers, CAST(sum(j.cash) AS DECIMAL(20,6)) AS cash
+FROM j JOIN k ON k.id = j.id GROUP BY ALL
+"""
+)

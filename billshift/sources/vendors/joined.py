@@ -262,6 +262,22 @@ def extract_utm5(tables: Mapping[str, DataFrame], postgres: bool = False, countr
 MIKBILL_STATE_TABLES = {"active": "users", "blocked": "usersblok", "deleted": "usersdel", "frozen": "usersfreeze"}
 
 
+#: The lookup tables of a merged MikBill export and their columns.
+MIKBILL_LOOKUPS = {
+    "packets": ("gid", "packet", "fixed_cost", "do_fixed_credit_summa"),
+    "inetspeedlist": ("username", "user_speed_in"),
+    "usersadress": ("user", "lane", "house", "porches", "floors"),
+    "lanes_houses": ("houseid", "neighborhoodid", "house"),
+    "lanes_neighborhoods": ("neighborhoodid", "neighborhoodname"),
+}
+
+
+def mikbill_tables(users: DataFrame, lookups: DataFrame) -> dict[str, DataFrame]:
+    """The tables :func:`extract_mikbill` reads, from an export that keeps users of all states in one table and all lookups in another."""
+    tables = {name: users.filter(F.col("state_table") == name) for name in MIKBILL_STATE_TABLES.values()}
+    return tables | {name: lookups.filter(F.col("source_table") == name).select(*columns) for name, columns in MIKBILL_LOOKUPS.items()}
+
+
 def extract_mikbill(tables: Mapping[str, DataFrame], states: Sequence[str] = ("active",)) -> DataFrame:
     """MikBill users of the chosen states with tariff, speed, district and address.
 

@@ -65,9 +65,41 @@ def extract_mikrobill(tables: Mapping[str, DataFrame]) -> DataFrame:
     return key_records(map_fields(stat, fields), None).drop("_order")
 
 
+#: Source tables whose rows a merged LANBilling export holds, with the column that is their key if it isn't record_id.
+LANBILLING_TABLES = {
+    "agreements": None,
+    "usergroups_staff": None,
+    "accounts_addr": None,
+    "vgroups_addr": None,
+    "staff": None,
+    "ports": None,
+    "usergroups": None,
+    "tarifs": None,
+    "address_city": "city",
+    "address_street": "street",
+    "address_building": "building",
+    "address_flat": "flat",
+    "vlans": "vlan_id",
+    "devices_options": None,
+}
+
+
+def lanbilling_tables(accounts: DataFrame, vgroups: DataFrame, records: DataFrame) -> dict[str, DataFrame]:
+    """The tables :func:`extract_lanbilling` reads, from an export that keeps all but the first two in one table (``source_table`` tells them apart)."""
+    tables = {"accounts": accounts, "vgroups": vgroups}
+    for name, key in LANBILLING_TABLES.items():
+        rows = records.filter(F.col("source_table") == name)
+        tables[name] = rows.withColumn("record_id", F.col(key)) if key else rows
+    return tables
+
+
 def _address_chain(addr: DataFrame, key: str, dims: Mapping[str, DataFrame], prefix: str) -> DataFrame:
-    """Resolve one address table's ids to names: (key, full, city, street, building, zip, flat)."""
-    a = addr.select(F.col(key).alias(f"{prefix}key"), F.col("address").alias(f"{prefix}full"), "city", "street", "building", "flat")
+    """Resolve one address table's ids to names: (key, full, city, street, building, zip, flat).
+
+    An owner with several addresses has one row: the one with the lowest city, street, building and flat.
+    """
+    first = addr.groupBy(F.col(key).alias(f"{prefix}key")).agg(F.min(F.struct("city", "street", "building", "flat", "address")).alias("_a"))
+    a = first.select(f"{prefix}key", F.col("_a.address").alias(f"{prefix}full"), "_a.city", "_a.street", "_a.building", "_a.flat")
     for dim, col in (("address_city", "city"), ("address_street", "street"), ("address_flat", "flat")):
         d = dims[dim].select(F.col("record_id").alias(f"{prefix}{col}_id"), F.col("name").alias(f"{prefix}{col}"))
         a = a.join(d, a[col] == d[f"{prefix}{col}_id"], "left").drop(f"{prefix}{col}_id")
@@ -95,8 +127,8 @@ def extract_lanbilling(
     """One row per LANBilling account and unarchived service.
 
     Companies (type 1) take login, password, address and description from the
-    service; people from the account, with the login lower-cased and cut to 20
-    characters. Repeated logins stay whole as login__2, login__3...
+    service; people from the account, with the login lower-cased. Logins keep
+    their length; repeated ones become login__2, login__3...
     """
     acc, vg = tables["accounts"], tables["vgroups"].filter(F.col("archive") == 0)
     if login_like is not None:

@@ -103,7 +103,7 @@ def file_account_records(base: str):
                     v = f"{m.group(4)}-{m.group(3)}-{m.group(1)}"
             d[k] = v
         login = re.sub(r"\s", "", d["login"]) if d["login"] is not None else None
-        if not login:
+        if login in (None, "", "0"):
             continue
         ip, netmask = d["ip"], None
         if ip is not None:

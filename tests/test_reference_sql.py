@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from util import rows, same
 
-from billshift.plans import attributes, checks, files, ledger, nodeny, payments, subscribers, target_accounts
+from billshift.plans import attributes, checks, files, ledger, matching, nodeny, payments, subscribers, target_accounts
 
 TABLES = ("users", "dopvalues", "pays", "tariff_log", "plans2", "plans3", "user_grp", "p_street", "landing_lines", "target_users", "target_bills", "mikbill_users")
 
@@ -69,6 +69,9 @@ CASES = {
     "normalize_speeds": (attributes.normalize_speeds_job, attributes.NORMALIZE_SPEEDS_SQL),
     "orphan_ledger_rows": (ledger.orphan_ledger_rows_job, ledger.ORPHAN_LEDGER_ROWS_SQL),
     "ledger_monthly_totals": (ledger.ledger_monthly_totals_job, ledger.LEDGER_MONTHLY_TOTALS_SQL),
+    "payment_tariffs": (ledger.payment_tariffs_job, ledger.PAYMENT_TARIFFS_SQL),
+    "revenue_by_tariff": (ledger.revenue_by_tariff_job, ledger.REVENUE_BY_TARIFF_SQL),
+    "registration_street_matches": (matching.registration_street_matches_job, matching.REGISTRATION_STREET_MATCHES_SQL),
     "tariff_history_conflicts": (ledger.tariff_history_conflicts_job, ledger.TARIFF_HISTORY_CONFLICTS_SQL),
 }
 

@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 from util import rows
 
 from billshift.operators.attributes import latest_attribute_version
+from billshift.operators.devices import import_nas
 from billshift.plans.payments import migrate_payments
 from billshift.streaming.attributes import read_latest_attributes, start_attribute_upsert
+from billshift.streaming.devices import read_registered_devices, start_device_load
 from billshift.streaming.payments import read_loaded_payments, start_payment_load
 
 
@@ -99,3 +101,28 @@ def test_read_delimited_mixed_encodings(spark, tmp_path):
     (folder / "s.tsv").write_bytes(data)
     got = sorted(tuple(r) for r in read_delimited(spark, str(folder), ["login", "fio", "sum"]).select("line_no", "login", "fio", "sum").collect())
     assert got == [(1, "u1", "Іван", "10"), (2, "u2", "Петро", "20"), (3, "u3", "x", None)]
+
+
+def test_device_load_numbers_on_after_a_restart(spark, base, tmp_path):
+    lines = pq.read_table(f"{base}/landing_lines.parquet").sort_by([("file_name", "ascending"), ("line_no", "ascending")])
+    src = tmp_path / "landed"
+    src.mkdir()
+    target, ckpt = str(tmp_path / "devices"), str(tmp_path / "ckpt")
+    cuts = _split(lines, 5)
+    for i, part in enumerate(cuts[:2]):
+        pq.write_table(part, src / f"part-{i}.parquet")
+        start_device_load(spark, str(src), target, ckpt).awaitTermination()
+    for i, part in enumerate(cuts[2:], 2):
+        pq.write_table(part, src / f"part-{i}.parquet")
+    start_device_load(spark, str(src), target, ckpt, max_files_per_trigger=3).awaitTermination()
+    assert rows(read_registered_devices(spark, target)) == rows(import_nas(spark.read.parquet(f"{base}/landing_lines.parquet")))
+
+
+def test_devices_already_in_the_target_count(spark):
+    # Made-up device lines; two other devices of the first address are registered already.
+    text = ["a\t10.0.0.1\t\tid-a\tone", "b\t10.0.0.1\t\tid-b\ttwo", "a\t10.0.0.1\t\tid-a\tone", "c\t\t\tid-c\t", "d\t10.0.0.2\t\tid-d\t"]
+    landing = spark.createDataFrame([("f", i, "nas", bytearray(t.encode())) for i, t in enumerate(text, 1)], "file_name string, line_no long, kind string, line binary")
+    known = spark.createDataFrame([("x", "10.0.0.1", "", "id-x", ""), ("y", "10.0.0.1", "", "NAS_2", ""), ("z", "0.0.0.0", "", "id-z", "")], "nas_name string, nas_ip string, mac string, nas_identifier string, nas_describe string")
+    added = import_nas(landing, known)
+    assert {(r.line_no, r.nas_identifier) for r in added.collect()} == {(1, "NAS_3"), (2, "NAS_4"), (4, "NAS_2"), (5, "id-d")}
+    assert import_nas(landing, known.union(added.select(known.columns))).count() == 0
