@@ -5,7 +5,8 @@ words there count slightly against a stretch. Within an article element
 nothing counts against it, so lists and tables at its ends stay. One linear
 scan finds the contiguous stretch with the largest sum, and its content words
 are the main text. The weights come from pages that label their own article
-with an element.
+with an element. A container around the article or nearly the whole page can't
+be a menu or the like, whatever its names say.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import log
 
 import pyarrow as pa
@@ -46,6 +47,10 @@ OTHER = frozenset(
     "disqus cookie cookies consent notice newsletter subscribe related share sharing social popup modal pagination pager toolbar search login widget complementary contentinfo".split()
 )
 ARTICLE = frozenset(("article", "main"))
+#: A class that begins so tells what else is on the page, such as has-sidebar.
+ELSEWHERE = frozenset("has with no without show hide".split())
+#: Share of a page's words from which a container is a wrapper.
+WRAPPER_SHARE = 2 / 3
 SAMPLE_PAGES = 2000
 #: Words seen before any page: how sure the lists above are, and how sure nothing is.
 KNOWN, UNKNOWN = 1000, 20
@@ -57,7 +62,7 @@ PLAIN_TAG, PLAIN_LINK = -0.05, -1.0
 Event = tuple[str, str, frozenset]  # (tag as "p" or "/p", or empty for text), text, names of the containers around it
 
 
-def _innermost(name: str, open_elements: list[tuple[str, frozenset]]) -> int:
+def _innermost(name: str, open_elements: list[tuple[str, frozenset, int]]) -> int:
     """Place of the innermost open element of this name that an end tag may close, or the number of open elements."""
     bounds = BOUNDS.get(name, ())
     for i in range(len(open_elements) - 1, -1, -1):
@@ -68,22 +73,43 @@ def _innermost(name: str, open_elements: list[tuple[str, frozenset]]) -> int:
     return len(open_elements)
 
 
-def events(page: str) -> Iterator[Event]:
-    """Tags and texts in page order; comments, scripts, styles and form fields are left out."""
-    open_elements: list[tuple[str, frozenset]] = []
+def _container_names(attributes: str) -> set[str]:
+    """The words of an element's class, id and role."""
+    names = (name for m in NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split())
+    words = (re.split("[_-]+", name) for name in names)
+    return {word for parts in words if len(parts) == 1 or parts[0] not in ELSEWHERE for word in parts if word}
+
+
+def events(page: str, wrappers: frozenset = frozenset(), held: dict[int, list] | None = None) -> Iterator[Event]:
+    """Tags and texts in page order; comments, scripts, styles and form fields are left out.
+
+    The names of the elements that start at ``wrappers`` don't count. ``held``
+    gets the names of elements, how many words and articles they hold, and
+    whether they are one.
+    """
+    open_elements: list[tuple[str, frozenset, int]] = []
     around: frozenset = frozenset()
-    at = 0
+    at = words = articles = 0
 
     def close(name: str) -> None:
         nonlocal around
         i = _innermost(name, open_elements)
         if i < len(open_elements):
             around = open_elements[i][1]
-            del open_elements[i:]
+            end(i)
+
+    def end(i: int) -> None:
+        for *_, start in open_elements[i:]:
+            if held and start in held:
+                held[start][1:3] = words - held[start][1], articles - held[start][2]
+        del open_elements[i:]
 
     for found in TOKEN.finditer(page):
         if found.start() > at:
-            yield "", html.unescape(page[at : found.start()]), around
+            text = html.unescape(page[at : found.start()])
+            if held is not None:
+                words += len(text.split())
+            yield "", text, around
         at = found.end()
         name = (found[3] or "").lower()
         if not name:
@@ -99,15 +125,33 @@ def events(page: str) -> Iterator[Event]:
             close("p")
         yield name, "", around
         if name not in VOID and not found[4].endswith("/"):
-            own = {word for m in NAMES.finditer(found[4]) for word in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()) if word}
+            start = found.start()
             # A heading belongs to what it heads: only a header outside an article is the page's own.
-            own |= {name} & (OTHER | ARTICLE) | ({"page header"} if name == "header" and not around & ARTICLE else set())
+            own = _container_names(found[4]) | {name} & OTHER | ({"page header"} if name == "header" and not around & ARTICLE else set())
+            if start in wrappers:
+                own = set()
+            articles += name in ARTICLE
+            if held is not None and (own or name in ARTICLE):
+                held[start] = [own, words, articles, name in ARTICLE]
             if name in ARTICLE:
-                own.add(name + " element")
-            open_elements.append((name, around))
+                own = own | {name, name + " element"}
+            open_elements.append((name, around, start))
             around = around | own if own else around
     if at < len(page):
-        yield "", html.unescape(page[at:]), around
+        text = html.unescape(page[at:])
+        words += len(text.split())
+        yield "", text, around
+    end(0)
+
+
+def page_events(page: str, is_other: Callable[[str], bool]) -> list[Event]:
+    """The events of a page; names by which a wrapper or the longest article would pass for a menu or the like are ignored."""
+    held: dict[int, list] = {}
+    found = list(events(page, held=held))
+    enough = WRAPPER_SHARE * sum(len(text.split()) for tag, text, _ in found if not tag)
+    longest = max((start for start, element in held.items() if element[3]), key=lambda start: held[start][1], default=None)
+    wrappers = frozenset(start for start, (own, words, articles, _) in held.items() if (articles or words > enough or start == longest) and any(map(is_other, own)))
+    return list(events(page, wrappers)) if wrappers else found
 
 
 def count_names(page: str) -> Counter:
@@ -115,7 +159,7 @@ def count_names(page: str) -> Counter:
     seen: Counter = Counter()
     if len(re.findall(r"<article\b", page, re.I)) != 1:
         return seen
-    for tag, text, around in events(page):
+    for tag, text, around in page_events(page, OTHER.__contains__):
         inside = "article" in around
         if tag:
             seen["<" + tag, inside] += 1
@@ -160,7 +204,7 @@ def main_text(page: str, weights: Weights) -> str:
     pieces: list[tuple[int, str]] = []
     marked = "article element" if re.search(r"<article\b", page, re.I) else "main element"
     others: dict[frozenset, bool] = {}
-    for tag, text, around in events(page):
+    for tag, text, around in page_events(page, weights.is_other):
         if around not in others:
             others[around] = any(map(weights.is_other, around))
         if tag:

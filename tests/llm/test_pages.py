@@ -24,6 +24,19 @@ def test_main_text_with_and_without_labels(spark):
     assert maintext.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_wrappers_keep_their_article(spark):
+    layouts = {
+        "body class": PAGE.replace("<body>", '<body class="post has-sidebar sidebar-right">'),
+        "form around all": PAGE.replace("<body>", "<body><form id=page>").replace("<footer>", "</form><footer>"),
+        "wrapper": PAGE.replace("<body>", '<body><div class="content-sidebar-wrap">').replace("<footer>", "</div><footer>"),
+        "article class": PAGE.replace("<{0}>", '<{0} class="with-comments social-post">'),
+    }
+    rows = [(10 * i + k, "u", layout.format(tag)) for i, layout in enumerate(layouts.values()) for k, tag in enumerate(("article", "main"))]
+    known = [(1000 + i, "u", PAGE.format("article")) for i in range(30)]
+    out = {r.page_id: r.text for r in maintext.extract_main_text(spark.createDataFrame(rows + known, "page_id long, url string, html string")).collect()}
+    assert set(out.values()) == {TEXT}
+
+
 def test_lists_and_tables_at_the_ends_of_an_article_stay(spark):
     menu = "<nav><ul>" + "<li><a href=/>Some page</a></li>" * 6 + "</ul></nav>"
     page = menu + "<{0}><h1>Title</h1><ul><li>First</li><li>Second point</li></ul><p>{1}</p>{2}</{0}>" + menu
