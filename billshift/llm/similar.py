@@ -220,8 +220,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, base: str) -> D
     """One row of every class: the one with the smallest doc_id, and the only one of those that agree in doc_id and text."""
     rows = first_of_classes(docs).groupBy(*KEY).agg(F.first("first").alias("first"), F.count(F.lit(1)).alias("rows"))
     rows = rows.select(*KEY, (F.struct(*KEY) == F.col("first")).alias("stays"), "rows")
-    # Most rows are alone in their class, so only the others are stored and looked up.
+    # Most rows are alone in their class, so only the others are stored and looked up. Rows with one key agree in doc_id and text.
     others = stored(rows.filter("not stays or rows > 1").drop("rows"), "copies")
-    alone = with_key(docs).join(others, KEY, "left_anti")
-    repeated = with_key(docs).join(others.filter("stays"), KEY, "left_semi").dropDuplicates(KEY)
-    return alone.select(docs.columns).union(repeated.select(docs.columns))
+    kept = with_key(docs).join(others, KEY, "left").filter(F.coalesce("stays", F.lit(True)))
+    return kept.dropDuplicates(KEY).select(docs.columns)
