@@ -20,14 +20,19 @@ DOTTED_QUAD = r"([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})"
 ZERO_MAC = "00:00:00:00:00:00"
 
 
+def unsigned_ip(c: Column | str) -> Column:
+    """A signed or unsigned 32-bit address modulo 2^32; NULL when it is NULL or outside -2^31 .. 2^32-1."""
+    v = col_(c).cast("long")
+    return F.when((v >= F.lit(-TWO_31)) & (v < F.lit(TWO_32)), F.pmod(v, F.lit(TWO_32)))
+
+
 def int_to_ip(c: Column | str) -> Column:
     """Dotted quad of a signed or unsigned 32-bit integer.
 
     The value is taken modulo 2^32, so -1062731519 and 3232235777 both give
     192.168.1.1. NULL when the input is NULL or outside -2^31 .. 2^32-1.
     """
-    v = col_(c).cast("long")
-    u = F.when((v >= F.lit(-TWO_31)) & (v < F.lit(TWO_32)), F.pmod(v, F.lit(TWO_32)))
+    u = unsigned_ip(c)
     octets = [F.shiftright(u, s).bitwiseAND(F.lit(255)).cast("string") for s in (24, 16, 8, 0)]
     return F.when(u.isNotNull(), F.concat_ws(".", *octets))
 

@@ -31,7 +31,7 @@ def append_new(rows: DataFrame, target: str, key: Sequence[str]) -> DataFrame:
     the write would find them already present).
     """
     existing = read_if_present(rows.sparkSession, target)
-    new = rows if existing is None else rows.join(existing.select(*key).distinct(), list(key), "left_anti")
+    new = rows if existing is None else rows.join(existing.select(*key).distinct(), list(key), "left_anti").select(*rows.columns)
     new.write.mode("append").parquet(target)
     return new
 

@@ -117,6 +117,7 @@ def extract_carbon5(tables: Mapping[str, DataFrame], as_of, default_password: st
     u = u.join(service, u["ID"] == service["_svc_ab"], "left").join(wide, u["ID"] == wide["parent_id"], "left")
     u = u.join(loyalty, u["LOYALTY_ID"] == F.col("_loy"), "left").join(h, u["HOME_ID"] == F.col("_home"), "left")
     u = u.join(acc, u["ACCOUNT_ID"] == F.col("_acc"), "left")
+    u = u.join(tables["TARIF"].select(F.col("ID").alias("_tarif")), u["TARIF_ID"] == F.col("_tarif"), "left")
     login = F.col("_inet.LOGIN")
     password = fill_password(F.col("_inet.GEN_PWD"), default_password, all_nul=True)
     fields = {
@@ -136,10 +137,10 @@ def extract_carbon5(tables: Mapping[str, DataFrame], as_of, default_password: st
         "3.EMAIL": "EMAIL",
         "3.PASPORT_NUM": lambda: F.concat("_pasport_series", "_pasport_number"),
         "3.PASPORT_GRANT": "`3.PASPORT_GRANT`",
-        "3.PASPORT_DATE": "`3.PASPORT_DATE`",
+        "3.PASPORT_DATE": lambda: legacy_date(F.col("`3.PASPORT_DATE`")),
         "4.LOGIN": lambda: login,
         "4.PASSWORD": lambda: password,
-        "4.TP_NUM": "TARIF_ID",
+        "4.TP_NUM": "_tarif",
         "4.IP": lambda: int_to_ip(F.col("_inet.IP")),
         "4.IP_POOL": "_pool_name",
         "5.SUM": lambda: scale_fixed_point("_raw_sum"),

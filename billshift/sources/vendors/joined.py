@@ -91,7 +91,7 @@ def extract_target_kind(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def extract_ebs(tables: Mapping[str, DataFrame], as_of, excluded_tariff: int | None = None) -> DataFrame:
-    """Undeleted accounts with status 1 or 4 that once had a tariff (other than ``excluded_tariff``).
+    """Undeleted accounts with status 1 or 4 that once had an existing tariff (other than ``excluded_tariff``).
 
     Adds the current tariff (latest assignment before ``as_of`` whose tariff
     exists), the next one (earliest after it), the sub-account credentials and
@@ -101,13 +101,10 @@ def extract_ebs(tables: Mapping[str, DataFrame], as_of, excluded_tariff: int | N
 
     acc, hist, tariffs = tables["account"], tables["accounttarif"], tables["tariff"]
     t = as_of_literal(as_of)
-    counted = F.lit(True) if excluded_tariff is None else F.col("tarif_id") != excluded_tariff
-    eligible = hist.filter((F.col("datetime") < t) & counted).select(F.col("account_id").alias("_eid")).distinct()
-    accounts = acc.filter(F.col("deleted").isNull() & F.col("status").isin(1, 4))
-    accounts = accounts.join(eligible, accounts["id"] == eligible["_eid"], "left_semi")
-
     names = tariffs.select(F.col("id").alias("tarif_id"), F.col("name").alias("_tname"))
     past = hist.filter(F.col("datetime") < t).join(names, "tarif_id", "inner")
+    eligible = (past if excluded_tariff is None else past.filter(F.col("tarif_id") != excluded_tariff)).select(F.col("account_id").alias("_eid")).distinct()
+    accounts = acc.filter(F.col("deleted").isNull() & F.col("status").isin(1, 4)).join(eligible, F.col("id") == F.col("_eid"), "left_semi")
     current = past.groupBy("account_id").agg(F.max(F.struct("datetime", "tarif_id", "_tname")).alias("_cur"))
     future = hist.filter(F.col("datetime") > t).join(names, "tarif_id", "left")
     upcoming = future.groupBy("account_id").agg(F.min(F.struct("datetime", "tarif_id", "_tname")).alias("_next"))
@@ -182,7 +179,7 @@ def extract_utm5(tables: Mapping[str, DataFrame], postgres: bool = False, countr
     """UTM5 users with accounts, group, live tariff link, billing period, IP/MAC and house.
 
     The MySQL variant keeps only undeleted accounts and takes the block flag
-    from the account; the PostgreSQL variant keeps deleted accounts, takes the
+    from the account, where any kind of block counts as 1; the PostgreSQL variant keeps deleted accounts, takes the
     flag from the user, and has no IP or house joins.
     """
     users, links, accounts = tables["users"], tables["users_accounts"], tables["accounts"]
@@ -196,7 +193,7 @@ def extract_utm5(tables: Mapping[str, DataFrame], postgres: bool = False, countr
     groups = tables["users_groups_link"].join(tables["groups"].select(F.col("id").alias("group_id"), "group_name"), "group_id", "left")
     grp = _first_per(groups, "user_id", ["group_id"], ["group_id", "group_name"], "_g_")
     tl = tables["account_tariff_link"].filter(F.col("is_deleted") == 0)
-    tariffs = tables["tariffs"].select(F.col("id").alias("tariff_id"), F.col("name").alias("_tname"))
+    tariffs = tables["tariffs"].filter(F.col("is_deleted") == 0).select(F.col("id").alias("tariff_id"), F.col("name").alias("_tname"))
     tl = tl.join(tariffs, "tariff_id", "left").join(
         tables["discount_periods"].select(F.col("id").alias("discount_period_id"), "start_date", "end_date"), "discount_period_id", "left"
     )
@@ -211,7 +208,7 @@ def extract_utm5(tables: Mapping[str, DataFrame], postgres: bool = False, countr
         "1.CREDIT": "_a_credit",
         "1.GID": lambda: F.coalesce(F.col("_g_group_id"), F.lit(0)),
         "1.REGISTRATION": lambda: epoch_to_iso_date("create_date"),
-        "1.DISABLE": "is_blocked" if postgres else "_a__acc_blocked",
+        "1.DISABLE": lambda: F.coalesce(F.col("is_blocked"), F.lit(0)) if postgres else F.when(F.col("_a__acc_blocked") != 0, 1).otherwise(0),
         "3.ADDRESS_FLAT": "flat_number",
         "3.COMMENTS": "_a__acc_comments",
         "3.EMAIL": "email",

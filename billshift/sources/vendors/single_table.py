@@ -142,14 +142,15 @@ def extract_utm4(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def extract_freenibs(tables: Mapping[str, DataFrame], mabill: bool = False, email_domain: int = 1) -> DataFrame:
-    """FreeNIBS-style users table; Mabill adds speed and the mailbox, with the mail password for crypt method 1."""
+    """FreeNIBS-style users table; Mabill adds speed and the mailbox, whose password is also the account's for crypt method 1."""
     users = tables["users"]
     fields = dict(FREENIBS_FIELDS)
     if mabill:
         fields["4.SPEED"] = "speed"
         fields["6.USERNAME"] = lambda: mailbox_name(F.col("email"))
         fields["6.DOMAINS_SEL"] = Const(email_domain)
-        fields["6.PASSWORD"] = lambda: F.when(F.col("crypt_method") == 1, F.col("email_pass")).otherwise(F.col("password"))
+        fields["PASSWORD"] = lambda: F.when(F.col("crypt_method") == 1, F.col("email_pass")).otherwise(F.col("password"))
+        fields["6.PASSWORD"] = "email_pass"
     return _keyed(map_fields(users, {**fields, "_order": "uid"}), "_order")
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from billshift.plans import files
 from billshift.plans.common import table
+from billshift.plans.details import append_subscriber_details, place_ids
 from billshift.plans.target_accounts import loaded_accounts_audit, new_subscribers, target_rows
+from util import rows
 
 
 def test_second_load_adds_nobody(spark, base):
@@ -30,3 +32,23 @@ def test_export_options(spark, base):
         assert line.endswith("\tSKIP_ERRORS=1\t4.INTERNET_SKIP_FEE=1\t9.SKIP_FEE\t1.GID=1000\t5.STATUS=5\t")
         assert '\t5.DESCRIBE="Migration"\t' in line and "3.COMMENTS=" not in line and "\t4.TP_ID=" in line
         assert (f'\t1.UID="{login}"\t' in line) == (login.isascii() and login.isdigit())
+
+
+def test_details_load_once(spark, base, tmp_path):
+    target = str(tmp_path)
+    append_subscriber_details(spark, base, target)
+    tables = ("streets", "builds", "users_pi", "internet_main")
+    first = {name: rows(spark.read.parquet(f"{target}/{name}")) for name in tables}
+    append_subscriber_details(spark, base, target)
+    assert {name: rows(spark.read.parquet(f"{target}/{name}")) for name in tables} == first
+    people = spark.read.parquet(f"{target}/users_pi").filter("location_id > 0")
+    builds = spark.read.parquet(f"{target}/builds")
+    assert first["builds"] and builds.select("id").distinct().count() == builds.count() == people.select("location_id").distinct().count()
+    assert builds.join(spark.read.parquet(f"{target}/streets").withColumnRenamed("id", "street_id"), "street_id").count() == builds.count()
+
+
+def test_new_places_get_unused_ids(spark):
+    people = spark.createDataFrame([("A", 5), ("A", 2), ("B", 1), ("C", 3)], "street string, number long")
+    known = spark.createDataFrame([("B", 2), ("D", 7)], "street string, place_id long")
+    assert dict(map(tuple, place_ids(people, ["street"]).collect())) == {"A": 2, "B": 1, "C": 3}
+    assert dict(map(tuple, place_ids(people, ["street"], known).collect())) == {"A": 9, "B": 2, "C": 10}

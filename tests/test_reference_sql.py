@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from util import rows, same
 
-from billshift.plans import attributes, checks, files, ledger, matching, nodeny, payments, subscribers, target_accounts
+from billshift.plans import attributes, checks, details, files, ledger, matching, nodeny, payments, subscribers, target_accounts
 
 TABLES = ("users", "dopvalues", "pays", "tariff_log", "plans2", "plans3", "user_grp", "p_street", "landing_lines", "target_users", "target_bills", "mikbill_users")
 
@@ -47,6 +47,7 @@ CASES = {
     "migrate_payments": (payments.migrate_payments_job, payments.MIGRATE_PAYMENTS_SQL),
     "mikbill_payments": (payments.mikbill_payments_job, payments.MIKBILL_PAYMENTS_SQL),
     "load_new_subscribers": (target_accounts.load_new_subscribers_job, target_accounts.LOAD_NEW_SUBSCRIBERS_SQL),
+    "load_subscriber_details": (details.load_subscriber_details_job, details.LOAD_SUBSCRIBER_DETAILS_SQL),
     "loaded_accounts_audit": (target_accounts.loaded_accounts_audit_job, target_accounts.LOADED_ACCOUNTS_AUDIT_SQL),
     "migration_money_check": (payments.migration_money_check_job, payments.MIGRATION_MONEY_CHECK_SQL),
     "opening_payments": (payments.opening_payments_job, payments.OPENING_PAYMENTS_SQL),
