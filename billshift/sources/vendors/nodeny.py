@@ -263,13 +263,14 @@ def extract_nodeny_plus(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Temporary credit counts every category 1000 ledger row (no type check).
     The first service and pool address by id are taken when there are several.
+    A city in front of the street's marker replaces the address table's city.
     """
     users = tables["users"]
     credit = temporary_credit(users, tables["pays"], require_type=False).select(F.col("id").alias("_cid"), "credit", "credit_date", "sum")
     titles = tables["users_services"].join(tables["services"], "service_id", "left")
     service = titles.groupBy("uid").agg(F.min(F.struct("service_id", "title")).alias("_svc"))
     pool = tables["ip_pool"].groupBy(F.col("uid").alias("_pool_uid")).agg(F.min("ip").alias("_pool_ip"))
-    addr = tables["data0"].withColumnRenamed("uid", "_a_uid")
+    addr = split_city_street(tables["data0"].withColumnRenamed("uid", "_a_uid"), "_adr_street")
     u = users.join(credit, users["id"] == credit["_cid"], "left").join(service, users["id"] == service["uid"], "left")
     u = u.join(pool, u["id"] == pool["_pool_uid"], "left").join(addr, u["id"] == addr["_a_uid"], "left")
     return u.select(
@@ -286,8 +287,8 @@ def extract_nodeny_plus(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.col("comment").alias("3.COMMENTS"),
         F.col("balance").cast("string").alias("3._SUM1"),
         F.col("credit").cast("string").alias("3._SUM2"),
-        F.col("_adr_city").alias("3.CITY"),
-        F.col("_adr_street").alias("3.ADDRESS_STREET"),
+        F.coalesce("city", "_adr_city").alias("3.CITY"),
+        F.col("street_name").alias("3.ADDRESS_STREET"),
         F.col("_adr_house").alias("3.ADDRESS_BUILD"),
         F.col("_adr_room").alias("3.ADDRESS_FLAT"),
         F.col("_adr_telefon").alias("3.PHONE"),

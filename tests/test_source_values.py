@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billshift.operators import loads
-from billshift.sources.vendors import carbon, joined, single_table
+from billshift.sources.vendors import carbon, joined, nodeny, single_table
 
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -276,6 +276,28 @@ def test_carbon5(spark):
     assert set(got) == {"net", "plain"} and "4.TP_NUM" not in got["plain"] and got["plain"]["password"] == "xxxx"
 
 
+def test_nodeny_plus(spark):
+    users = named(spark, "passwd contract fio comment").select("*", F.explode(F.array(F.lit(1), F.lit(2))).alias("id"))
+    users = users.select("*", F.concat(F.lit("u"), "id").alias("name"), F.lit(3).alias("grp"), F.lit(10).alias("discount"), F.lit(86400).alias("contract_date"))
+    tables = {
+        "users": users.withColumn("balance", F.lit("20").cast("decimal(20,6)")),
+        "pays": table(spark, "id:long mid:int cash:int time:int type:int category:int", (1, 1, 5, 86400, 10, 1000), (2, 1, 2, 172800, 20, 1000), (3, 1, 99, 0, 10, 1)),
+        "users_services": table(spark, "uid:int service_id:int", (1, 8), (1, 7)),
+        "services": table(spark, "service_id:int title", (7, "Seven"), (8, "Eight")),
+        "ip_pool": table(spark, "uid:int ip:long", (1, 167772162), (1, 167772161)),
+        "data0": table(spark, "uid:int _adr_city _adr_street _adr_house _adr_room _adr_telefon", (1, "Old", "м. Нове вул. Садова", "5", "6", "050"), (2, "Old", "Lane", "7", "8", "051")),
+    }
+    got = {r["login"]: r.asDict() for r in nodeny.extract_nodeny_plus(tables).collect()}
+    money = {k: float(got["u1"].pop(k)) for k in ("1.CREDIT", "3._SUM1", "3._SUM2", "5.SUM")}
+    assert money == {"1.CREDIT": 7, "3._SUM1": 20, "3._SUM2": 7, "5.SUM": 13}
+    assert got["u1"] == {
+        "login": "u1", "password": "passwd", "1.UID": "1", "1.GID": "3", "1.REDUCTION": "10", "1.CREDIT_DATE": "1970-01-03 00:00:00", "3.CONTRACT_DATE": "1970-01-02",
+        "3.CONTRACT_ID": "contract", "3.FIO": "fio", "3.COMMENTS": "comment", "3.CITY": "м. Нове", "3.ADDRESS_STREET": "Садова", "3.ADDRESS_BUILD": "5", "3.ADDRESS_FLAT": "6",
+        "3.PHONE": "050", "4.IP": "10.0.0.1", "4.TP_NAME": "Seven",
+    }
+    assert (got["u2"]["3.CITY"], got["u2"]["3.ADDRESS_STREET"], float(got["u2"]["5.SUM"]), got["u2"]["4.IP"]) == ("Old", "Lane", 20, None)
+
+
 def test_target_loads(spark):
     text = "login groups password depozit datetime first_name second_name third_name email comment pass_data pass apartment house actual category killed"
     abon = named(spark, text).withColumn("depozit", F.lit("2.5")).select("*", F.lit(5).alias("id"), F.lit(1).alias("state"), F.lit(3).alias("street"), F.lit(8).alias("tarif"))
