@@ -216,7 +216,9 @@ def extract_nodeny_extended(tables: Mapping[str, DataFrame], as_of=None, attribu
         F.col("switch").alias("_sw"), F.col("ip").alias("_sw_ip"), F.col("name").alias("_sw_name"), "bras", F.col("mac").alias("_sw_mac"), "serial"
     )
     regions = tables["regions"].select(F.col("id").alias("_rid"), F.col("name").alias("_region"))
-    streets = tables["p_street"].select(F.col("street").alias("_sid"), F.col("region").alias("_street_region"))
+    streets = split_city_street(tables["p_street"].select("street", "name_street", "region"), "name_street").select(
+        F.col("street").alias("_sid"), F.col("region").alias("_street_region"), F.col("city").alias("_city"), F.col("street_name").alias("_street")
+    )
     devices = tables["hlstv_device"].groupBy("mid").agg(F.min(F.struct("uuid", "url")).alias("_dev"))
 
     u = users.join(groups, users["grp"] == groups["_gid"], "left").join(iptv, F.col("paket3") == F.col("_p3id"), "left")
@@ -228,7 +230,7 @@ def extract_nodeny_extended(tables: Mapping[str, DataFrame], as_of=None, attribu
     if as_of is not None and "usrvs" in tables:
         tv = active_subscription(users, tables["plans3"], tables["usrvs"], as_of).select(F.col("id").alias("_tv_id"), F.col("tp_name").alias("_tv_name"))
         u = u.join(tv, u["id"] == tv["_tv_id"], "left").withColumn("_iptv_name", F.col("_tv_name"))
-    attr_cols = sorted(set(attributes.values()))
+    attr_cols = sorted(set(attributes.values()) - {street_field})
     return u.select(
         F.col("name").alias("login"),
         F.col("passwd").alias("password"),
@@ -241,6 +243,8 @@ def extract_nodeny_extended(tables: Mapping[str, DataFrame], as_of=None, attribu
         F.col("fio").alias("3.FIO"),
         F.col("comment").alias("3.COMMENTS"),
         F.col("_region").alias("3._DISTRICT"),
+        F.col("_city").alias("3.CITY"),
+        F.col("_street").alias("3.ADDRESS_STREET"),
         *[F.col(f"`{c}`") for c in attr_cols],
         int_to_ip("ip").alias("4.IP"),
         F.col("high_vlan").cast("string").alias("4.SERVER_VLAN"),

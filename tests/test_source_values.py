@@ -276,6 +276,32 @@ def test_carbon5(spark):
     assert set(got) == {"net", "plain"} and "4.TP_NUM" not in got["plain"] and got["plain"]["password"] == "xxxx"
 
 
+def test_nodeny_extended(spark):
+    users = named(spark, "name passwd contract fio comment").select(
+        "*", *[F.lit(n).alias(c) for c, n in {"id": 1, "grp": 3, "discount": 10, "contract_date": 86400, "paket3": 4, "switch": 5, "ip": 167772161, "balance": 20}.items()]
+    )
+    attributes = nodeny.NODENY_EXTENDED_ATTRIBUTES
+    values = [(1, a, 1, "old") for a in attributes] + [(1, a, 2, "37" if a == 21 else f"value {a}") for a in attributes]
+    tables = {
+        "users": users,
+        "dopvalues": table(spark, "parent_id:int dopfield_id:int line_id:int field_value", *values),
+        "user_grp": table(spark, "grp_id:int grp_name", (3, "Group")),
+        "plans3": table(spark, "id:int name", (4, "TV")),
+        "vlan2user": table(spark, "id:int high_vlan:int low_vlan:int", (1, 100, 7)),
+        "p_switch_f": table(spark, "switch:int ip name bras mac serial", (5, "10.0.0.5", "sw", "bras", "mac", "serial")),
+        "regions": table(spark, "id:int name", (9, "North")),
+        "p_street": table(spark, "street:int name_street region:int", (37, "м. Нове вул. Садова", 9), (38, "Other", 8)),
+        "hlstv_device": table(spark, "mid:int uuid url", (1, "dev", "list")),
+    }
+    expected = {name: f"value {a}" for a, name in attributes.items()} | {
+        "login": "name", "password": "passwd", "1.UID": "1", "1.GID": "3", "1.GID_NAME": "Group", "1.REDUCTION": "10", "3.CONTRACT_DATE": "1970-01-02", "3.CONTRACT_ID": "contract",
+        "3.FIO": "fio", "3.COMMENTS": "comment", "3._DISTRICT": "North", "3.CITY": "м. Нове", "3.ADDRESS_STREET": "Садова", "4.IP": "10.0.0.1", "4.SERVER_VLAN": "100", "4.VLAN": "7",
+        "4.NAS_IP": "10.0.0.5", "4.NAS_NAME": "sw", "4.NAS_DESCRIBE": "bras", "4.NAS_MAC": "mac", "4.NAS_IDENTIFIER": "serial", "5.SUM": "20", "11.TP_ID": "4", "11.TP_NAME": "TV",
+        "11.SUBSCRIBE_ID": "dev", "11.PLAYLIST": "list",
+    }
+    assert [r.asDict() for r in nodeny.extract_nodeny_extended(tables).collect()] == [expected]
+
+
 def test_nodeny_plus(spark):
     users = named(spark, "passwd contract fio comment").select("*", F.explode(F.array(F.lit(1), F.lit(2))).alias("id"))
     users = users.select("*", F.concat(F.lit("u"), "id").alias("name"), F.lit(3).alias("grp"), F.lit(10).alias("discount"), F.lit(86400).alias("contract_date"))
