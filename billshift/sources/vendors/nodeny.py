@@ -203,14 +203,17 @@ def extract_nodeny(tables: Mapping[str, DataFrame], as_of, attributes: Mapping[i
 def extract_nodeny_extended(tables: Mapping[str, DataFrame], as_of=None, attributes: Mapping[int, str] = NODENY_EXTENDED_ATTRIBUTES) -> DataFrame:
     """Second NoDeny site profile: other attribute ids plus switch, VLAN, region and IPTV device.
 
-    The raw balance is the sum; there are no ledger fields. With ``as_of`` and
-    a ``usrvs`` table, a subscriber without an IPTV plan gets the name of a
+    The raw balance is the sum; there are no ledger fields. A chosen next
+    tariff starts with the month after ``as_of``. With ``as_of`` and a
+    ``usrvs`` table, a subscriber without an IPTV plan gets the name of a
     subscription that has not expired.
     """
     users = tables["users"]
     wide = pivot_attributes(tables["dopvalues"], attributes)
     groups = _names(tables["user_grp"], "grp_id", "grp_name", "_gid", "_grp_name")
     iptv = _names(tables["plans3"], "id", "name", "_p3id", "_iptv_name")
+    plans = _names(tables["plans2"], "id", "name", "_pid", "_tp_name")
+    next_plans = _names(tables["plans2"], "id", "name", "_npid", "_next_name")
     vlans = tables["vlan2user"].select(F.col("id").alias("_vid"), "high_vlan", "low_vlan")
     switches = tables["p_switch_f"].select(
         F.col("switch").alias("_sw"), F.col("ip").alias("_sw_ip"), F.col("name").alias("_sw_name"), "bras", F.col("mac").alias("_sw_mac"), "serial"
@@ -222,6 +225,7 @@ def extract_nodeny_extended(tables: Mapping[str, DataFrame], as_of=None, attribu
     devices = tables["hlstv_device"].groupBy("mid").agg(F.min(F.struct("uuid", "url")).alias("_dev"))
 
     u = users.join(groups, users["grp"] == groups["_gid"], "left").join(iptv, F.col("paket3") == F.col("_p3id"), "left")
+    u = u.join(plans, F.col("paket") == F.col("_pid"), "left").join(next_plans, F.col("next_paket") == F.col("_npid"), "left")
     u = u.join(wide, u["id"] == wide["parent_id"], "left")
     u = u.join(vlans, u["id"] == vlans["_vid"], "left").join(switches, u["switch"] == switches["_sw"], "left")
     street_field = attributes.get(21, "3.ADDRESS_STREET")
@@ -231,6 +235,7 @@ def extract_nodeny_extended(tables: Mapping[str, DataFrame], as_of=None, attribu
         tv = active_subscription(users, tables["plans3"], tables["usrvs"], as_of).select(F.col("id").alias("_tv_id"), F.col("tp_name").alias("_tv_name"))
         u = u.join(tv, u["id"] == tv["_tv_id"], "left").withColumn("_iptv_name", F.col("_tv_name"))
     attr_cols = sorted(set(attributes.values()) - {street_field})
+    next_month = None if as_of is None else f"{as_of.year + as_of.month // 12}-{as_of.month % 12 + 1:02d}-01"
     return u.select(
         F.col("name").alias("login"),
         F.col("passwd").alias("password"),
@@ -242,11 +247,14 @@ def extract_nodeny_extended(tables: Mapping[str, DataFrame], as_of=None, attribu
         F.col("contract").alias("3.CONTRACT_ID"),
         F.col("fio").alias("3.FIO"),
         F.col("comment").alias("3.COMMENTS"),
+        F.col("srvs").cast("string").alias("3._EXTRA_SERVICE"),
+        F.col("next_paket").cast("string").alias("3._NEXT_PAKET"),
         F.col("_region").alias("3._DISTRICT"),
         F.col("_city").alias("3.CITY"),
         F.col("_street").alias("3.ADDRESS_STREET"),
         *[F.col(f"`{c}`") for c in attr_cols],
         int_to_ip("ip").alias("4.IP"),
+        F.col("_tp_name").alias("4.TP_NAME"),
         F.col("high_vlan").cast("string").alias("4.SERVER_VLAN"),
         F.col("low_vlan").cast("string").alias("4.VLAN"),
         F.col("_sw_ip").alias("4.NAS_IP"),
@@ -259,6 +267,9 @@ def extract_nodeny_extended(tables: Mapping[str, DataFrame], as_of=None, attribu
         F.col("_iptv_name").alias("11.TP_NAME"),
         F.col("_dev.uuid").alias("11.SUBSCRIBE_ID"),
         F.col("_dev.url").alias("11.PLAYLIST"),
+        F.col("next_paket3").cast("string").alias("11.CHANGE_TP_NAME"),
+        F.when(F.col("next_paket") > 0, F.lit(next_month).cast("string")).alias("13.DATE"),
+        F.when(F.col("next_paket") > 0, F.col("_next_name")).alias("13.TP_NAME"),
     )
 
 

@@ -278,7 +278,7 @@ def test_carbon5(spark):
 
 def test_nodeny_extended(spark):
     users = named(spark, "name passwd contract fio comment").select(
-        "*", *[F.lit(n).alias(c) for c, n in {"id": 1, "grp": 3, "discount": 10, "contract_date": 86400, "paket3": 4, "switch": 5, "ip": 167772161, "balance": 20}.items()]
+        "*", *[F.lit(n).alias(c) for c, n in {"id": 1, "grp": 3, "discount": 10, "contract_date": 86400, "paket": 6, "next_paket": 7, "srvs": 5, "paket3": 4, "next_paket3": 8, "switch": 5, "ip": 167772161, "balance": 20}.items()]
     )
     attributes = nodeny.NODENY_EXTENDED_ATTRIBUTES
     values = [(1, a, 1, "old") for a in attributes] + [(1, a, 2, "37" if a == 21 else f"value {a}") for a in attributes]
@@ -286,6 +286,7 @@ def test_nodeny_extended(spark):
         "users": users,
         "dopvalues": table(spark, "parent_id:int dopfield_id:int line_id:int field_value", *values),
         "user_grp": table(spark, "grp_id:int grp_name", (3, "Group")),
+        "plans2": table(spark, "id:int name", (6, "Six"), (7, "Seven")),
         "plans3": table(spark, "id:int name", (4, "TV")),
         "vlan2user": table(spark, "id:int high_vlan:int low_vlan:int", (1, 100, 7)),
         "p_switch_f": table(spark, "switch:int ip name bras mac serial", (5, "10.0.0.5", "sw", "bras", "mac", "serial")),
@@ -297,9 +298,10 @@ def test_nodeny_extended(spark):
         "login": "name", "password": "passwd", "1.UID": "1", "1.GID": "3", "1.GID_NAME": "Group", "1.REDUCTION": "10", "3.CONTRACT_DATE": "1970-01-02", "3.CONTRACT_ID": "contract",
         "3.FIO": "fio", "3.COMMENTS": "comment", "3._DISTRICT": "North", "3.CITY": "м. Нове", "3.ADDRESS_STREET": "Садова", "4.IP": "10.0.0.1", "4.SERVER_VLAN": "100", "4.VLAN": "7",
         "4.NAS_IP": "10.0.0.5", "4.NAS_NAME": "sw", "4.NAS_DESCRIBE": "bras", "4.NAS_MAC": "mac", "4.NAS_IDENTIFIER": "serial", "5.SUM": "20", "11.TP_ID": "4", "11.TP_NAME": "TV",
-        "11.SUBSCRIBE_ID": "dev", "11.PLAYLIST": "list",
+        "11.SUBSCRIBE_ID": "dev", "11.PLAYLIST": "list", "11.CHANGE_TP_NAME": "8", "3._EXTRA_SERVICE": "5", "3._NEXT_PAKET": "7", "4.TP_NAME": "Six",
+        "13.DATE": "2026-01-01", "13.TP_NAME": "Seven",
     }
-    assert [r.asDict() for r in nodeny.extract_nodeny_extended(tables).collect()] == [expected]
+    assert [r.asDict() for r in nodeny.extract_nodeny_extended(tables, at(2025, 12, 31)).collect()] == [expected]
 
 
 def test_nodeny_plus(spark):
