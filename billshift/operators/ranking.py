@@ -3,34 +3,30 @@
 ``row_number() OVER (PARTITION BY k ORDER BY o)`` places every row of a key in
 one task, so a key that holds a third of the data stalls the job. Here:
 
-1. Rows are counted per key (pre-aggregated in each task). Keys with more
-   rows than the group limit are hot; there are at most ``MAX_BUCKETS`` of
-   them, because the limit grows with the total row count.
-2. For the hot keys a small sample of order values is collected once, and
-   split points are chosen so that each hot key falls into sub-buckets of
-   about the group limit. The split points become a small broadcast table.
-3. Each row's sub-bucket is the number of its key's split points not above
+1. A fixed share of the rows, chosen by a hash of their order values, is
+   sorted per key. A key with more rows than the group limit gets split points
+   from its sample, so that it falls into sub-buckets of about that size.
+2. Each row's sub-bucket is the number of its key's split points not above
    its order value: a pure function of the row, so every re-evaluation of
    the plan (after a lost executor, or in two branches of one query) agrees.
-4. Rows are numbered within (key, sub-bucket), and a per-(key, sub-bucket)
-   count table gives each sub-bucket the number of earlier rows of its key.
+3. Rows are numbered within (key, sub-bucket), and the sizes of a key's earlier
+   sub-buckets are added.
 
-When no key is hot, this is a plain window.
+All of this is part of the plan: building it starts no job. When no key is that
+large, adaptive execution finds the split points empty, drops the joins with
+them, and a plain window remains.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DEFAULT_GROUP_LIMIT = 1_000_000
-MAX_BUCKETS = 4096
+#: Sampled rows for each sub-bucket.
 SAMPLES_PER_BUCKET = 64
-SAMPLE_SEED = 17
 
 
 def _q(name: str) -> str:
@@ -38,11 +34,15 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _null_first(v):
-    """Sort key matching Spark's ascending order with NULLs first."""
-    if isinstance(v, tuple):
-        return tuple(_null_first(x) for x in v)
-    return (0,) if v is None else (1, v)
+def _split_points(rows: DataFrame, keys: Sequence[Column], group_limit: int) -> DataFrame:
+    """(keys, _splits): ascending order values that cut each key of over ``group_limit`` rows; for other keys NULL."""
+    step = max(1, group_limit // SAMPLES_PER_BUCKET)
+    sample = rows.filter(F.pmod(F.xxhash64("_o"), F.lit(step)) == 0)
+    sorted_sample = sample.groupBy(*keys).agg(F.array_sort(F.collect_list("_o")).alias("_sample"))
+    size = F.size("_sample").cast("long")
+    buckets = F.ceil(size * step / group_limit)
+    cuts = F.transform(F.sequence(F.lit(1).cast("long"), buckets - 1), lambda i: F.get("_sample", F.floor(i * size / buckets).cast("int")))
+    return sorted_sample.withColumn("_splits", F.when(buckets > 1, F.array_distinct(cuts))).drop("_sample")
 
 
 def rank_within(
@@ -56,79 +56,30 @@ def rank_within(
 
     ``order`` must be a total order within a key (ties get distinct numbers
     in an arbitrary order). With ``keys=[]`` the numbering is global. The
-    result does not depend on partitioning. One aggregation runs when the plan
-    is built (group sizes); only when a group is hot do two more run (the hot
-    keys and the split-point sample).
+    result does not depend on partitioning. One task sorts 64 sampled order
+    values for every ``group_limit`` rows of a key.
     """
-    keys = list(keys)
     key_cols = [F.col(_q(k)) for k in keys]
     order_cols = [F.col(_q(o)) if isinstance(o, str) else o for o in order]
-    spark = df.sparkSession
-
-    counts = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
-    stats = counts.agg(F.sum("_n").alias("total"), F.max("_n").alias("largest")).first()
-    total, largest = stats["total"] or 0, stats["largest"] or 0
-    limit = max(group_limit, math.ceil(total / MAX_BUCKETS))
-    hot = counts.filter(F.col("_n") > limit).collect() if largest > limit else []
-    if not hot:
-        w = Window.partitionBy(*key_cols).orderBy(*order_cols)
-        return df.withColumn(rank_col, F.row_number().over(w).cast("int"))
-
     tagged = df.withColumn("_o", F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order_cols)]))
-    key_names = [f"_k{i}" for i in range(len(keys))]
-    key_schema = counts.select(*key_cols).schema
-    if keys:
-        hot_keys = F.broadcast(spark.createDataFrame([tuple(r[: len(keys)]) for r in hot], key_schema))
-        sample_src = tagged.join(hot_keys, [tagged[_q(k)].eqNullSafe(hot_keys[_q(k)]) for k in keys], "left_semi")
-    else:
-        sample_src = tagged
-    fraction = min(1.0, SAMPLES_PER_BUCKET / limit)
-    sample = sample_src.sample(False, fraction, seed=SAMPLE_SEED).select(*key_cols, "_o").collect()
-
-    by_key: dict[tuple, list] = {}
-    for r in sample:
-        by_key.setdefault(tuple(r[: len(keys)]), []).append(r["_o"])
-    split_rows = []
-    for r in hot:
-        key = tuple(r[: len(keys)])
-        values = sorted(by_key.get(key, []), key=lambda v: _null_first(tuple(v)))
-        buckets = math.ceil(r["_n"] / limit)
-        splits: list = []
-        for b in range(1, buckets):
-            if values:
-                v = values[min(len(values) - 1, (b * len(values)) // buckets)]
-                if not splits or tuple(v) != tuple(splits[-1]):
-                    splits.append(v)
-        split_rows.append((*key, splits))
-    order_type = tagged.schema["_o"].dataType
-    split_schema = T.StructType(
-        [T.StructField(n, f.dataType, True) for n, f in zip(key_names, key_schema.fields)] + [T.StructField("_splits", T.ArrayType(order_type), True)]
-    )
-    # At most MAX_BUCKETS keys, each with fewer split points than its sub-buckets.
-    splits_df = F.broadcast(spark.createDataFrame(split_rows, split_schema)) if keys else None
-
+    names = [f"_k{i}" for i in range(len(keys))]
+    splits = _split_points(tagged, [c.alias(n) for c, n in zip(key_cols, names)], group_limit)
     if keys:
-        cond = [tagged[_q(k)].eqNullSafe(splits_df[n]) for k, n in zip(keys, key_names)]
-        joined = tagged.join(splits_df, cond, "left").drop(*key_names)
+        # At most one row, and one split point, for every group_limit rows: small enough to broadcast.
+        same_key = [c.eqNullSafe(F.col(n)) for c, n in zip(key_cols, names)]
+        tagged = tagged.join(F.broadcast(splits.filter("_splits IS NOT NULL")), same_key, "left")
     else:
-        # One group: its split points go into the plan as a literal array.
-        fields = order_type.fields
-        points = [F.struct(*[F.lit(v[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)]) for v in split_rows[0][-1]]
-        joined = tagged.withColumn("_splits", F.array(*points) if points else F.array().cast(T.ArrayType(order_type)))
+        tagged = tagged.withColumn("_splits", splits.scalar())
     sub = F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(F.size(F.filter("_splits", lambda s: s <= F.col("_o"))))
-    bucketed = joined.withColumn("_sub", sub).drop("_splits", "_o")
+    bucketed = tagged.withColumn("_sub", sub)
 
+    sizes = bucketed.filter("_splits IS NOT NULL").groupBy(*names, "_sub").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*names).orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*[F.col(n).alias(f"{n}_of") for n in names], F.col("_sub").alias("_sub_of"), F.sum("_size").over(before).alias("_offset"))
     local = bucketed.withColumn("_local", F.row_number().over(Window.partitionBy(*key_cols, "_sub").orderBy(*order_cols)))
-    sub_counts = bucketed.groupBy(*key_cols, "_sub").agg(F.count(F.lit(1)).alias("_m"))
-    before = Window.partitionBy(*key_cols).orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sub_counts.select(
-        *[F.col(_q(k)).alias(n) for k, n in zip(keys, key_names)],
-        F.col("_sub").alias("_osub"),
-        F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_offset"),
-    )
-    cond = [local["_sub"] == offsets["_osub"]] + [local[_q(k)].eqNullSafe(offsets[n]) for k, n in zip(keys, key_names)]
-    out = local.join(offsets, cond, "inner")
-    return out.select(*[local[_q(c)] for c in df.columns], (local["_local"] + offsets["_offset"]).cast("int").alias(rank_col))
+    same_bucket = [F.col("_sub") == F.col("_sub_of")] + [c.eqNullSafe(F.col(f"{n}_of")) for c, n in zip(key_cols, names)]
+    out = local.join(F.broadcast(offsets), same_bucket, "left")
+    return out.select(*[F.col(_q(c)) for c in df.columns], (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("int").alias(rank_col))
 
 
 def ordinal(df: DataFrame, order: Sequence[str | Column], col: str = "ordinal", group_limit: int = DEFAULT_GROUP_LIMIT) -> DataFrame:
