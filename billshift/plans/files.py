@@ -15,8 +15,10 @@ from billshift.functions.text import remove_null_text, truthy
 from billshift.operators.devices import import_nas
 from billshift.operators.ranking import ordinal
 from billshift.plans.common import DEFAULT_LOAD_TIME, table
+from billshift.sinks.parts import PART_KEYS, create_parts, read_parts, update_parts
 from billshift.sources import files
 from billshift.sources.landing import decode_lines, lines_of_kind
+from billshift.workdir import new_work_dir
 
 ACCOUNT_RECORD_COLUMNS = (
     "login",
@@ -131,6 +133,20 @@ def sync_deposits_job(spark: SparkSession, base: str) -> DataFrame:
     return bills
 
 
+def sync_stored_deposits(landing: DataFrame, target_users: DataFrame, bills: str) -> list[int]:
+    """Set the listed logins' deposits in the bills table stored in parts at ``bills``; returns the parts that were written."""
+    _, changes = sync_deposits(landing, target_users, read_parts(landing.sparkSession, bills))
+    return update_parts(changes.select(F.col("bill_id").alias("id"), "deposit"), bills, "id")
+
+
+def stored_deposit_sync_job(spark: SparkSession, base: str, part_keys: int = PART_KEYS) -> DataFrame:
+    """The target's bills, stored in parts, after a deposit sync that wrote only the parts with changed deposits."""
+    bills = f"{new_work_dir(spark, 'deposit-sync')}/bills"
+    create_parts(table(spark, base, "target_bills"), bills, "id", part_keys)
+    sync_stored_deposits(_landing(spark, base), table(spark, base, "target_users"), bills)
+    return read_parts(spark, bills)
+
+
 def import_cards(landing: DataFrame, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
     """Target card rows from the card files."""
     rows = files.card_rows(landing)
@@ -349,6 +365,8 @@ FROM target_bills b LEFT JOIN (
 """
 )
 
+STORED_DEPOSIT_SYNC_SQL = f"SELECT id, uid, deposit, registration FROM ({SYNC_DEPOSITS_SQL})"
+
 
 # Code points of the Windows-1251 characters for bytes 0x80..0xFF, from Python's codec.
 _CP1251_POINTS = [ord(c) for c in bytes(range(0x80, 0x100)).decode("cp1251", errors="replace")]

@@ -130,6 +130,22 @@ def test_rank_within_splits_hot_key(spark):
     assert sorted((r["o"], r["n"]) for r in numbered) == [(-999 + i, i + 1) for i in range(1000)]
 
 
+def test_numbering_starts_no_job_before_its_result_is_read(spark):
+    from billshift.operators.accounts import suffix_duplicate_logins
+    from billshift.operators.address import split_full_address as split
+
+    users = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "id long, name string")
+    spark.sparkContext.setJobGroup("numbering", "plans only")
+    try:
+        keys, places = suffix_duplicate_logins(users), ordinal(split(users, "name"), ["id"])
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("numbering")
+        assert sorted(r["record_key"] for r in keys.collect()) == ["a", "a__2", "b"]
+        assert sorted(r["ordinal"] for r in places.collect()) == [1, 2, 3]
+        assert spark.sparkContext.statusTracker().getJobIdsForGroup("numbering")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_primary_group(spark):
     df = spark.createDataFrame([(1, 5), (1, 7), (2, 12), (3, None)], "uid long, group_id long")
     got = {r["uid"]: (r["_gids"], r["_primary"]) for r in primary_group(df).collect()}
@@ -164,7 +180,8 @@ def test_html_rows(spark):
     df = spark.createDataFrame([("u<1", None, "0", None), ("u2", "pw", None, "2020-01-02 03:04")], "login string, password string, `1.GID` string, `3.EMPTY` string")
     pieces = sorted(to_html_rows(df).collect(), key=lambda r: (r["seq"], r["record_key"]))
     rows = {r["record_key"]: r["html"] for r in pieces if r["seq"] == 1}
-    assert pieces[0]["html"].endswith("<th>1.GID</th><th>3.EMPTY</th></tr>\n")
+    assert "<caption>2 accounts " in pieces[0]["html"] and pieces[0]["html"].endswith('<th scope="col">1.GID</th><th scope="col">3.EMPTY</th></tr>\n</thead>\n')
+    assert '<th scope="colgroup" colspan="1">Account</th><th scope="colgroup" colspan="1">Personal data</th>' in pieces[0]["html"]
     assert rows["u<1"] == "<tr><td>u&lt;1</td><td>-</td><td>0</td><td></td></tr>\n"
     assert rows["u2"] == "<tr><td>u2</td><td>pw</td><td></td><td>2020-01-02 03:04</td></tr>\n"
     assert pieces[-1]["html"] == "</table>\n"
@@ -290,7 +307,7 @@ def test_written_files_keep_order(spark, tmp_path):
     page = str(tmp_path / "page")
     write_html(to_html_rows(df), page)
     text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{page}/part-*")))
-    assert text.startswith("<table border=1>") and text.endswith("</table>\n")
+    assert text.startswith("<table>") and text.endswith("</table>\n")
     assert text.index("<td>10</td>") < text.index("<td>9</td>") < text.index("<td>A</td>")
 
 

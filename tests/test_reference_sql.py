@@ -60,6 +60,7 @@ CASES = {
     "export_dates": (files.export_dates_job, files.EXPORT_DATES_SQL),
     "export_values": (files.export_values_job, files.EXPORT_VALUES_SQL),
     "sync_deposits": (files.sync_deposits_job, files.SYNC_DEPOSITS_SQL),
+    "stored_deposit_sync": (files.stored_deposit_sync_job, files.STORED_DEPOSIT_SYNC_SQL),
     "ips_to_ints": (files.ips_to_ints_job, files.IPS_TO_INTS_SQL),
     "mikrotik_secrets": (files.mikrotik_secrets_job, files.MIKROTIK_SECRETS_SQL),
     "split_full_address": (attributes.split_full_address_job, attributes.SPLIT_FULL_ADDRESS_SQL),
