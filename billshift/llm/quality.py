@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from billshift.llm.arrays import PUNCTUATED_CLASSES, run_hashes, text_chunks, word_hashes
+from billshift.llm.storage import by_position
 
 BITS = 18
 SCALE = 20.0  # of the mean weight, so that one update moves a score enough
@@ -136,4 +137,5 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The documents whose quality score reaches MIN_SCORE, unchanged."""
     model = train(docs, training_labels(spark.read.parquet(f"{base}/labels.parquet")))
-    return score(spark, docs, model).filter(F.col("quality_score") >= MIN_SCORE).drop("quality_score")
+    scored = score(spark, by_position(docs, "text"), model)
+    return scored.filter(F.col("quality_score") >= MIN_SCORE).drop("quality_score").toDF(*docs.columns)

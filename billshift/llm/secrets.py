@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billshift.llm.storage import by_position
+
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+"""
 ASSIGN_HINT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
 ACCESS = "AKIA[A-Z0-9]{16,}"
@@ -139,9 +141,11 @@ def with_secrets(documents: DataFrame, false_share: float = FALSE_SHARE, name: s
     empty texts have no spans. A column of the same name is replaced.
     """
     limits = cutoffs(documents, false_share)
+    names = documents.drop(name).columns
+    documents = by_position(documents.drop(name), "text")
     text = F.coalesce("text", F.lit(""))
     if not limits:
-        return documents.withColumn(name, base_spans(text))
+        return documents.withColumn("_base", base_spans(text)).toDF(*names, name)
 
     def counts_as_random(span: Column) -> Column:
         token = span["found"]
@@ -151,7 +155,7 @@ def with_secrets(documents: DataFrame, false_share: float = FALSE_SHARE, name: s
         return passes & ~F.exists(F.col("_base"), lambda known: (known["start"] < span["end"]) & (span["start"] < known["end"]))
 
     out = documents.withColumn("_base", base_spans(text)).withColumn("_random", matches(text, TOKEN, TOKEN, 3))
-    return out.withColumn(name, F.array_sort(F.concat("_base", F.filter("_random", counts_as_random)))).drop("_base", "_random")
+    return out.withColumn("_secrets", F.array_sort(F.concat("_base", F.filter("_random", counts_as_random)))).drop("_base", "_random").toDF(*names, name)
 
 
 def spans_text(spans: Column) -> Column:
@@ -162,7 +166,7 @@ def spans_text(spans: Column) -> Column:
 
 def redact(documents: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
     """``documents`` with every secret replaced by REPLACEMENT, overlapping ones by a single one; n_chars follows the text."""
-    found = with_secrets(documents, false_share, "_secrets")
+    found = with_secrets(by_position(documents, "text", "n_chars"), false_share, "_secrets")
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
 
     def add(so_far: Column, span: Column) -> Column:
@@ -171,7 +175,7 @@ def redact(documents: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
         return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), text.alias("text"))
 
     clean = F.aggregate("_secrets", start, add, lambda x: F.concat(x["text"], F.substr(F.col("text"), (x["at"] + 1).cast("int"))))
-    out = found.withColumn("text", F.when(F.size("_secrets") > 0, clean).otherwise(F.col("text"))).drop("_secrets")
+    out = found.withColumn("text", F.when(F.size("_secrets") > 0, clean).otherwise(F.col("text"))).drop("_secrets").toDF(*documents.columns)
     return out.withColumn("n_chars", F.length("text").cast(dict(documents.dtypes)["n_chars"])) if "n_chars" in documents.columns else out
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from billshift.llm.arrays import mix, run_hashes, shingles, text_chunks, word_hashes
 from billshift.llm.graph import components
-from billshift.llm.storage import stored
+from billshift.llm.storage import by_position, stored
 
 WORDS = 5
 PERCENT = 75
@@ -222,5 +222,6 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, base: str) -> D
     rows = rows.select(*KEY, (F.struct(*KEY) == F.col("first")).alias("stays"), "rows")
     # Most rows are alone in their class, so only the others are stored and looked up. Rows with one key agree in doc_id and text.
     others = stored(rows.filter("not stays or rows > 1").drop("rows"), "copies")
-    kept = with_key(docs).join(others, KEY, "left").filter(F.coalesce("stays", F.lit(True)))
-    return kept.dropDuplicates(KEY).select(docs.columns)
+    plain = by_position(docs, "doc_id", "text")
+    kept = with_key(plain).join(others, KEY, "left").filter(F.coalesce("stays", F.lit(True)))
+    return kept.dropDuplicates(KEY).select(plain.columns).toDF(*docs.columns)

@@ -12,3 +12,8 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(table.sparkSession, name)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def by_position(documents: DataFrame, *used: str) -> DataFrame:
+    """``documents`` with all columns but ``used`` named by their position, so that no helper column can clash with them."""
+    return documents.toDF(*[c if c in used else f"column_{i}" for i, c in enumerate(documents.columns)])
